@@ -13,7 +13,7 @@ from tickloom.operators.conform import accepted, to_stored_types, with_reject_re
 from tickloom.operators.indicators import with_rsi
 from tickloom.operators.merge import merge_rows
 from tickloom.operators.ordering import last_per_key
-from tickloom.session import cached
+from tickloom.session import cached, checkpointed
 from tickloom.sources.quotes import ARRIVAL_ORDER
 from tickloom.store import LoadResult, Store
 from tickloom.tables import MARKET_DATA, RSI_CURRENT
@@ -25,22 +25,25 @@ def apply_corrections(store: Store, quotes: DataFrame, rule: RsiRule = DEFAULT_R
     A quote that repeats a stored close affects nothing. The weeks are written first: once the bars are merged,
     a job that was started again could no longer tell which of them had changed.
     """
-    closes = ["ticker", "date", "close"]
-    with cached(with_reject_reason(quotes, MARKET_DATA)) as checked:
-        stored = store[MARKET_DATA].read().select(*closes)
-        winners = last_per_key(accepted(checked), MARKET_DATA.key, ARRIVAL_ORDER).select(*closes)
-        with cached(to_stored_types(winners, MARKET_DATA).join(stored, closes, "left_anti")) as touched:
-            since = touched.groupBy("ticker").agg(week_ending(F.min("date")).alias("since"))
-            history = merge_rows(stored.join(since, "ticker", "left_semi"), touched, MARKET_DATA.key)
-            _rewrite_from(store, weekly_closes(history), since, rule)
-        return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER)
+    bar = ["ticker", "date", "close"]
+    checked = with_reject_reason(quotes, MARKET_DATA)
+    stored = store[MARKET_DATA].read().select(*bar)
+    winners = last_per_key(accepted(checked), MARKET_DATA.key, ARRIVAL_ORDER).select(*bar)
+    with cached(to_stored_types(winners, MARKET_DATA)) as winners:
+        # With the large table on the left of a semi join, Spark can broadcast a small batch and not shuffle it.
+        touched = checkpointed(winners.join(stored.join(winners, bar, "left_semi"), bar, "left_anti"))
+
+    since = touched.groupBy("ticker").agg(week_ending(F.min("date")).alias("since"))
+    untouched = stored.join(since, "ticker", "left_semi").join(touched, list(MARKET_DATA.key), "left_anti")
+    _rewrite_from(store, weekly_closes(untouched.unionByName(touched)), since, rule)
+    return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER)
 
 
 def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE) -> None:
     """Bring `rsi_current` up to date after the bars with the tickers and dates of `touched` have been merged.
 
     Only the touched weeks are read from the daily table. All other closes come from `rsi_current` itself, which
-    must have been complete before; see `rebuild_current_rsi`.
+    must have been complete before; see `ensure_current_rsi`.
     """
     with cached(touched.select("ticker", week_ending("date").alias("week_start")).distinct()) as weeks:
         first, last = weeks.agg(F.date_sub(F.min("week_start"), 6), F.max("week_start")).first()
@@ -53,9 +56,10 @@ def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE
         _rewrite_from(store, merge_rows(known, fresh, RSI_CURRENT.key), since, rule)
 
 
-def rebuild_current_rsi(store: Store, rule: RsiRule = DEFAULT_RULE) -> int:
-    """Compute `rsi_current` afresh from the whole daily table, and return its number of rows."""
-    return store[RSI_CURRENT].overwrite(with_rsi(weekly_closes(store[MARKET_DATA].read()), "week_start", rule))
+def ensure_current_rsi(store: Store, rule: RsiRule = DEFAULT_RULE) -> None:
+    """Compute `rsi_current` from the whole daily table, if there are bars and it has never been written."""
+    if store[MARKET_DATA].exists() and not store[RSI_CURRENT].exists():
+        store[RSI_CURRENT].overwrite(with_rsi(weekly_closes(store[MARKET_DATA].read()), "week_start", rule))
 
 
 def _rewrite_from(store: Store, closes: DataFrame, since: DataFrame, rule: RsiRule) -> None:

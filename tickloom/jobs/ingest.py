@@ -1,5 +1,6 @@
 """Getting daily bars into the store."""
 
+from contextlib import ExitStack
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tickloom.errors import NoDataError
 from tickloom.functions.dates import ingest_range
 from tickloom.jobs.runlog import run_logged
 from tickloom.operators.conform import REJECT_REASON, with_reject_reason
-from tickloom.operators.filters import Tickers, for_tickers, tickers_without_rows
+from tickloom.operators.filters import Tickers, log_for_tickers, tickers_without_rows
 from tickloom.session import cached
 from tickloom.sources.json_records import parse_batches, unreadable_batches
 from tickloom.sources.quotes import ARRIVAL_ORDER, csv_quotes, fallback_downloads, feed_quotes, json_quotes
@@ -43,16 +44,16 @@ def ingest_quotes(
     days = ingest_range(run_date, backfill)
 
     def attempt() -> LoadResult:
+        quotes = log_for_tickers(feed_quotes(feed).where(days.covers("date")), tickers)
         problems = []
-        quotes = for_tickers(feed_quotes(feed).where(days.covers("date")), tickers, skewed=True)
-        if downloads is not None:
-            needed = fallback_downloads(for_tickers(downloads, tickers, skewed=True), quotes)
-            quotes = quotes.unionByName(csv_quotes(parse_downloads(needed)).where(days.covers("date")))
-            problems.append((VENDOR_FILES.name, skipped_downloads(needed)))
-
-        with cached(with_reject_reason(quotes.withColumn("run_date", F.lit(run_date)), MARKET_DATA)) as checked:
-            result = store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER)
-            silent = tickers_without_rows(checked, tickers).withColumn("run_date", F.lit(run_date))
+        with ExitStack() as caches:
+            if downloads is not None:
+                needed = caches.enter_context(cached(fallback_downloads(log_for_tickers(downloads, tickers), quotes)))
+                parsed = caches.enter_context(cached(csv_quotes(parse_downloads(needed)).where(days.covers("date"))))
+                quotes = quotes.unionByName(parsed)
+                problems.append((VENDOR_FILES.name, skipped_downloads(needed)))
+            result = merge_quotes(store, quotes.withColumn("run_date", F.lit(run_date)))
+            silent = tickers_without_rows(quotes, tickers).withColumn("run_date", F.lit(run_date))
             store.quarantine(*problems, (WATCHLIST.name, silent.withColumn(REJECT_REASON, F.lit("no_data"))))
         if not result.total:
             raise NoDataError(f"no quote is dated from {days.first} to {days.last}")
@@ -73,7 +74,8 @@ def load_record_batches(store: Store, batches: DataFrame) -> LoadResult:
         NoDataError: if no batch holds a record.
     """
     store.quarantine((RECORD_BATCHES.name, unreadable_batches(batches)))
-    result = merge_quotes(store, json_quotes(parse_batches(batches)))
+    with cached(json_quotes(parse_batches(batches))) as quotes:
+        result = merge_quotes(store, quotes)
     if not result.total:
         raise NoDataError("no batch holds a record")
     return result

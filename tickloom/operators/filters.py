@@ -11,18 +11,29 @@ from tickloom.session import small_frame
 
 Tickers = DataFrame | Collection[str] | None
 
+# A broadcast of this many tickers takes some tens of megabytes.
+MAX_BROADCAST_TICKERS = 1_000_000
 
-def for_tickers(rows: DataFrame, tickers: Tickers, skewed: bool = False) -> DataFrame:
-    """The rows of some tickers, matched verbatim: one name, a list, a table with a `ticker` column, or None for all.
 
-    Pass `skewed=True` for a log, so that a hot ticker is split if the table is too large to broadcast.
-    """
+def for_tickers(series: DataFrame, tickers: Tickers) -> DataFrame:
+    """The rows of some tickers, matched verbatim: one name, a list, a table with a `ticker` column, or None for all."""
     if tickers is None:
-        return rows
+        return series
+    if isinstance(tickers, DataFrame):
+        return series.join(distinct_tickers(tickers), "ticker", "left_semi")
+    return series.where(F.col("ticker").isin(_names(tickers)))
+
+
+def log_for_tickers(log: DataFrame, tickers: Tickers, max_broadcast: int = MAX_BROADCAST_TICKERS) -> DataFrame:
+    """As `for_tickers`, for rows among which one ticker may be hot.
+
+    A table of tickers is counted. A small one is broadcast; for a larger one the hot tickers are split.
+    """
     if not isinstance(tickers, DataFrame):
-        return rows.where(F.col("ticker").isin(_names(tickers)))
-    wanted = distinct_tickers(tickers)
-    return lookup_join(rows, wanted, ["ticker"], "left_semi") if skewed else rows.join(wanted, "ticker", "left_semi")
+        return for_tickers(log, tickers)
+    if tickers.count() <= max_broadcast:
+        return log.join(F.broadcast(tickers.select("ticker")), "ticker", "left_semi")
+    return lookup_join(log, distinct_tickers(tickers), ["ticker"], "left_semi")
 
 
 def tickers_without_rows(rows: DataFrame, tickers: Tickers) -> DataFrame:

@@ -14,22 +14,24 @@ from tickloom.functions.dates import LOOKBACK_DAYS, lookback_range, week_ending
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule, gain_and_loss, rsi_from_averages
 from tickloom.operators.candles import weekly_candles, weekly_closes
 from tickloom.operators.joins import asof_join
+from tickloom.operators.ordering import series_window
 from tickloom.operators.smoothing import Average, with_recursive_averages
 
+_MOVES = ("gain", "loss")
+
 
 def with_rsi(
     closes: DataFrame, time_column: str, rule: RsiRule = DEFAULT_RULE, keys: Sequence[str] = ("ticker",)
 ) -> DataFrame:
     """Add `avg_gain`, `avg_loss`, `rsi` and `signal` to series that have a `close`."""
-    averages = {f"avg_{move}": Average(f"_{move}", 1 / rule.period) for move in ("gain", "loss")}
-    smoothed = with_recursive_averages(_with_moves(closes, time_column, keys), averages, time_column, keys)
-    return with_rsi_of_averages(smoothed.drop("_gain", "_loss"), rule)
+    return _index_of_moves(_with_moves(closes, time_column, keys), time_column, rule, keys)
 
 
-def with_rsi_of_averages(averages: DataFrame, rule: RsiRule = DEFAULT_RULE) -> DataFrame:
-    """Add `rsi` and `signal` to rows that have `avg_gain` and `avg_loss`. The signal sees the exact index."""
-    indexed = averages.withColumn("rsi", rsi_from_averages(F.col("avg_gain"), F.col("avg_loss")))
-    return indexed.withColumn("signal", rule.signal(F.col("rsi")))
+def resume_rsi(closes: DataFrame, time_column: str, rule: RsiRule = DEFAULT_RULE) -> DataFrame:
+    """As `with_rsi`, but a series whose first row already has its `avg_gain` and `avg_loss` goes on from those."""
+    moves = _with_moves(closes, time_column, ["ticker"])
+    seeded = moves.withColumns({f"_{move}": F.coalesce(f"avg_{move}", f"_{move}") for move in _MOVES})
+    return _index_of_moves(seeded, time_column, rule, ["ticker"])
 
 
 def weekly_rsi(bars: DataFrame, rule: RsiRule = DEFAULT_RULE, keys: Sequence[str] = ("ticker",)) -> DataFrame:
@@ -40,7 +42,7 @@ def weekly_rsi(bars: DataFrame, rule: RsiRule = DEFAULT_RULE, keys: Sequence[str
 def rsi_by_period(bars: DataFrame, periods: Sequence[int], rule: RsiRule = DEFAULT_RULE) -> DataFrame:
     """Weekly RSI and signal for several periods. All share one pass, and rows multiply only at the very end."""
     moves = _with_moves(weekly_closes(bars), "week_start", ["ticker"])
-    averages = {f"{move}_{period}": Average(f"_{move}", 1 / period) for period in periods for move in ("gain", "loss")}
+    averages = {f"{move}_{period}": Average(f"_{move}", 1 / period) for period in periods for move in _MOVES}
     variants = [
         F.struct(
             F.lit(period).alias("period"),
@@ -100,16 +102,20 @@ def provisional_rsi(quotes: DataFrame, states: DataFrame, rule: RsiRule = DEFAUL
         for name, move in zip(("avg_gain", "avg_loss"), moves)
     }
     averages = asof_join(dated, history, "week_before", "last_week").withColumns(advanced)
-    return with_rsi_of_averages(averages, rule).select(*quotes.columns, "week_start", "rsi", "signal")
+    return _index_of_averages(averages, rule).select(*quotes.columns, "week_start", "rsi", "signal")
 
 
 def with_macd(closes: DataFrame, time_column: str, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Add `ema_fast`, `ema_slow`, their difference `macd`, and its own average `macd_signal`."""
-    lines = {"ema_fast": Average("close", 2 / (fast + 1)), "ema_slow": Average("close", 2 / (slow + 1))}
-    spread = with_recursive_averages(closes, lines, time_column).withColumn(
-        "macd", F.col("ema_fast") - F.col("ema_slow")
+    # Measured from its first close, a flat series is all zeros, and its MACD is exactly 0.
+    first = F.first("close").over(series_window(time_column))
+    moves = closes.withColumn("_first", first.cast("double")).withColumn("_move", F.col("close") - F.col("_first"))
+    lines = {"ema_fast": Average("_move", 2 / (fast + 1)), "ema_slow": Average("_move", 2 / (slow + 1))}
+    spread = with_recursive_averages(moves, lines, time_column).withColumns(
+        {"macd": F.col("ema_fast") - F.col("ema_slow"), **{name: F.col("_first") + F.col(name) for name in lines}}
     )
-    return with_recursive_averages(spread, {"macd_signal": Average("macd", 2 / (signal + 1))}, time_column)
+    trigger = {"macd_signal": Average("macd", 2 / (signal + 1))}
+    return with_recursive_averages(spread.drop("_first", "_move"), trigger, time_column)
 
 
 def _with_moves(closes: DataFrame, time_column: str, keys: Sequence[str]) -> DataFrame:
@@ -117,3 +123,13 @@ def _with_moves(closes: DataFrame, time_column: str, keys: Sequence[str]) -> Dat
     changes = closes.withColumn("_change", close - F.lag(close).over(Window.partitionBy(*keys).orderBy(time_column)))
     gain, loss = gain_and_loss(F.col("_change"))
     return changes.withColumns({"_gain": gain, "_loss": loss}).drop("_change")
+
+
+def _index_of_moves(moves: DataFrame, time_column: str, rule: RsiRule, keys: Sequence[str]) -> DataFrame:
+    averages = {f"avg_{move}": Average(f"_{move}", 1 / rule.period) for move in _MOVES}
+    return _index_of_averages(with_recursive_averages(moves, averages, time_column, keys).drop("_gain", "_loss"), rule)
+
+
+def _index_of_averages(averages: DataFrame, rule: RsiRule) -> DataFrame:
+    indexed = averages.withColumn("rsi", rsi_from_averages(F.col("avg_gain"), F.col("avg_loss")))
+    return indexed.withColumn("signal", rule.signal(F.col("rsi")))

@@ -1,7 +1,10 @@
 """The extension point for calculations that Spark's functions cannot express: pandas on one series at a time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, groupby
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +13,8 @@ from pyspark.sql.types import StructType
 
 SeriesFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, object]]
 
+_RESULTS_PER_BATCH = 256
+
 
 def apply_per_series(series: DataFrame, function: SeriesFunction, schema: str, time_column: str = "date") -> DataFrame:
     """Run `function` on each ticker's rows in time order. A ticker on which it fails does not stop the others.
@@ -18,16 +23,18 @@ def apply_per_series(series: DataFrame, function: SeriesFunction, schema: str, t
     `ticker`, `bars` (the length of the series), `failed`, those columns and `error_message`. A ticker whose call
     raises, or returns something that does not fit the schema, gets one row of nulls with the error.
 
-    One series is in memory at a time, so pass a table with one row per ticker and day or week, not a log.
+    A whole series is in memory during its call, so pass a table with one row per ticker and day or week, not a
+    log. Series are short and many, so they reach Python in sorted batches and not in one message each, as they
+    would with `applyInPandas`.
     """
     output = StructType.fromDDL(f"ticker string, bars bigint, failed boolean, {schema}, error_message string")
     arrow_output = to_arrow_schema(output)
     names = StructType.fromDDL(schema).names
 
-    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        status = {"ticker": key[0].as_py(), "bars": rows.num_rows, "failed": False, "error_message": None}
+    def call(ticker: str, rows: pd.DataFrame) -> pa.Table:
+        status = {"ticker": ticker, "bars": len(rows), "failed": False, "error_message": None}
         try:
-            result = function(rows.sort_by(time_column).to_pandas())
+            result = function(rows)
             if isinstance(result, Mapping):
                 return pa.Table.from_pylist([status | {name: result[name] for name in names}], arrow_output)
             return pa.Table.from_pandas(result.assign(**status), arrow_output, preserve_index=False)
@@ -35,13 +42,25 @@ def apply_per_series(series: DataFrame, function: SeriesFunction, schema: str, t
             failure = {"failed": True, "error_message": f"{type(error).__name__}: {error}"}
             return pa.Table.from_pylist([status | failure], arrow_output)
 
-    return series.groupBy("ticker").applyInArrow(run, output)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (call(ticker, rows) for ticker, rows in _whole_series(batches))
+        for group in batched(results, _RESULTS_PER_BATCH):
+            yield from pa.concat_tables(group).combine_chunks().to_batches()
+
+    return series.repartition("ticker").sortWithinPartitions("ticker", time_column).mapInArrow(run, output)
 
 
 def max_drawdown(series: pd.DataFrame) -> dict[str, float]:
     """The largest fall from a running peak, as a share of that peak. It is undefined unless all closes are positive."""
-    closes = series["close"].astype("float64")
+    closes = series["close"].to_numpy("float64")
     if (closes <= 0).any():
         raise ValueError("a close is zero or negative")
-    peaks = closes.cummax()
+    peaks = np.maximum.accumulate(closes)
     return {"max_drawdown": ((peaks - closes) / peaks).max()}
+
+
+def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pd.DataFrame]]:
+    """Each ticker's rows from batches that are sorted by ticker. A series may span several batches."""
+    pieces = (piece for batch in batches for piece in batch.to_pandas().groupby("ticker", sort=False))
+    for ticker, run in groupby(pieces, key=itemgetter(0)):
+        yield ticker, pd.concat([rows for _, rows in run], ignore_index=True)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.labels import is_actionable
+from tickloom.functions.labels import is_actionable, is_known
 from tickloom.functions.numbers import percent_change
 from tickloom.operators.ordering import last_per_key, series_window
 
@@ -36,6 +36,12 @@ def signal_rows(weeks: DataFrame, signal_date: date | Column, confidence: float
     )
 
 
+def signal_turns(weekly: DataFrame) -> DataFrame:
+    """The weeks in which a ticker turns BUY or SELL, with its `prev_signal`. Unlabelled weeks are passed over."""
+    followed = weekly.where(is_known()).withColumn("prev_signal", F.lag("signal").over(series_window()))
+    return followed.where(is_actionable() & ~F.col("signal").eqNullSafe(F.col("prev_signal")))
+
+
 def newest_signal_rows(signals: DataFrame) -> DataFrame:
     """Each ticker's newest row of the signal log. Among reruns of one day the last one written wins."""
     return last_per_key(signals, ["ticker"], by=["signal_date", "created_at", "id"])

@@ -3,11 +3,10 @@
 The average is y[0] = x[0], then y[t] = d * y[t-1] + (1 - d) * x[t] for a decay d. A window cannot read its
 own last output, but unrolled the recursion is a running sum:
 
-    y[t] = (1 - d) * d**t * sum(x[i] / d**i for i <= t)        when x[0] = 0
+    y[t] = d**t * sum(w[i] * x[i] / d**i for i <= t)        with w[0] = 1 and every other w[i] = 1 - d
 
-Measuring x from its first value makes that condition hold, and keeps a flat series exactly flat. Because
-1 / d**i overflows in the end, a series is cut into blocks of some thousand rows. The sum restarts in each block,
-and the blocks' closing values, one number each, are folded to give the average that the next one starts from.
+Because 1 / d**i overflows in the end, a series is cut into blocks of some thousand rows. The sum restarts in each
+block, and the blocks' closing sums, one number each, are folded to give the average that the next one starts from.
 
 The cost is linear, takes one shuffle, stays in the JVM, and spills like any other window.
 """
@@ -39,25 +38,24 @@ def with_recursive_averages(
     decays = {name: 1 - average.weight for name, average in averages.items()}
     block_rows = int(math.log(_MAX_SCALE) / -math.log(min(decays.values())))
 
-    series = Window.partitionBy(*keys).orderBy(time_column).rowsBetween(Window.unboundedPreceding, 0)
+    series = Window.partitionBy(*keys).orderBy(time_column)
     block = Window.partitionBy(*keys, "_block").orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("_block", "_step").rowsBetween(Window.unboundedPreceding, -1)
 
-    firsts, sums, results = {}, {}, {}
+    row = F.col("_row")
+    sums, results = {}, {}
     for name, (column, weight) in averages.items():
-        value, first = F.col(column).cast("double"), F.col(f"_first_{name}")
-        scale = F.pow(decays[name], "_step")
-        carried = _carried_in(F.col(f"_sum_{name}"), decays[name], block_rows, earlier)
-        firsts[f"_first_{name}"] = F.first(value).over(series)
-        sums[f"_sum_{name}"] = weight * scale * F.sum((value - first) / scale).over(block)
-        results[name] = first + F.col(f"_sum_{name}") + decays[name] * scale * carried
+        scale, block_sum = F.pow(decays[name], "_step"), F.col(f"_sum_{name}")
+        term = F.when(row == 0, 1.0).otherwise(weight) * F.col(column)
+        sums[f"_sum_{name}"] = scale * F.sum(term / scale).over(block)
+        results[name] = block_sum + decays[name] * scale * _carried_in(block_sum, decays[name], block_rows, earlier)
 
     return (
-        rows.withColumns({"_row": F.row_number().over(series) - 1, **firsts})
-        .withColumns({"_block": F.floor(F.col("_row") / block_rows), "_step": F.col("_row") % block_rows})
+        rows.withColumn("_row", F.row_number().over(series) - 1)
+        .withColumns({"_block": F.floor(row / block_rows), "_step": row % block_rows})
         .withColumns(sums)
         .withColumns(results)
-        .drop("_row", "_block", "_step", *firsts, *sums)
+        .drop("_row", "_block", "_step", *sums)
     )
 
 

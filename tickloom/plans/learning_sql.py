@@ -1,6 +1,17 @@
 """The parts of the learning plans' results that do not depend on a fitted model, in DuckDB SQL."""
 
-from tickloom.plans.common_sql import CLASSES, EXAMPLES, LABEL_CODE, SCORABLE_WEEKS
+from tickloom.plans.common_sql import (
+    CLASSES,
+    EXAMPLES,
+    FEED_QUOTES,
+    LABEL_CODE,
+    SCORABLE_WEEKS,
+    WATCHED,
+    as_printed,
+    candles,
+    winning_quotes,
+    with_rsi,
+)
 
 CLASS_BALANCE = f"""
     SELECT signal, {LABEL_CODE} AS label, count(*) AS examples, count(DISTINCT ticker) AS tickers,
@@ -21,3 +32,12 @@ FORECAST_CASES = f"""
                (SELECT count(*) FROM cases past WHERE past.week_start + 7 < due.quarter_start) AS train_rows, next_signal
         FROM cases due WHERE year(week_start) = 2021)
     WHERE train_rows > 0"""
+
+_RECENT_BARS = winning_quotes(f"{FEED_QUOTES} WHERE {WATCHED} AND date BETWEEN DATE '2021-07-13' AND DATE '2022-01-08'")
+
+NEWEST_WEEKS_FROM_QUOTES = f"""
+    WITH scorable AS (
+        SELECT * FROM ({with_rsi(candles(_RECENT_BARS))})
+        QUALIFY avg(volume) OVER (PARTITION BY ticker ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) <> 0)
+    SELECT ticker, week_start, close, {as_printed("rsi", "DECIMAL(5,2)")} AS rsi, signal AS actual_signal
+    FROM scorable QUALIFY week_start = max(week_start) OVER (PARTITION BY ticker)"""

@@ -117,3 +117,9 @@ JOB_HEALTH = """
            avg(execution_time_seconds) AS mean_seconds, max(day) FILTER (status = 'SUCCESS') AS last_success,
            last(status ORDER BY day, id) AS last_status
     FROM (SELECT *, CAST(run_date AS DATE) AS day FROM job_runs) GROUP BY job_name"""
+
+EXACT_FEED_SUMMARY = """
+    SELECT coalesce(month, 'all') AS period, count(*) AS deliveries, count(DISTINCT ticker) AS tickers,
+           count(DISTINCT (ticker, date)) AS bars
+    FROM (SELECT *, strftime(fetched_at, '%Y-%m') AS month FROM quote_feed)
+    WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY ROLLUP (month)"""

@@ -8,7 +8,7 @@ from tickloom.functions.dates import parse_leading_date
 from tickloom.functions.numbers import parse_number, parse_whole_number
 from tickloom.functions.payloads import parse_whole_json
 from tickloom.operators.conform import REJECT_REASON
-from tickloom.store.folders import Mode, OutputFolder, current_parts
+from tickloom.store.folders import Mode, OutputFolder
 from tickloom.tables import BAR_COLUMNS, MARKET_DATA, PRICE_COLUMNS, ddl
 
 # Fields are read as text and typed one by one, so that an unreadable one leaves its neighbours intact.
@@ -53,7 +53,7 @@ def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_export(exports: OutputFolder) -> str:
-    parts = current_parts(exports.writes())
+    parts = exports.parts(exports.writes())
     if not parts:
         raise NoDataError(f"{exports.path} holds no complete export")
     return parts[None][0]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import ALL_DAYS, DateRange
 from tickloom.operators.conform import REJECT_REASON
-from tickloom.operators.filters import Tickers, for_tickers
+from tickloom.operators.filters import Tickers, log_for_tickers
 from tickloom.session import small_frame
 from tickloom.tables import BAR_COLUMNS, QUOTE_FEED
 
@@ -17,7 +17,7 @@ def read_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_quotes(landed: DataFrame, tickers: Tickers = None, days: DateRange = ALL_DAYS) -> DataFrame:
     """The bars of some tickers and days exactly as they were delivered: unchecked, and with all repeats."""
-    return for_tickers(landed.where(days.covers("date")), tickers, skewed=True).select(*BAR_COLUMNS)
+    return log_for_tickers(landed.where(days.covers("date")), tickers).select(*BAR_COLUMNS)
 
 
 def skipped_files(landed: DataFrame) -> DataFrame:

@@ -49,9 +49,11 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     modified = F.col("_metadata.file_modification_time")
     tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1_000_000))
+    # Spark gives the name in URI escapes, among which a plus sign is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
         (F.unix_millis(modified) * 1_000_000 + tie_break).alias("file_id"),
-        F.url_decode(F.regexp_replace("_metadata.file_name", r"\.csv\z", "")).alias("ticker"),
+        F.regexp_replace(name, r"\.csv\z", "").alias("ticker"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("value").alias("body"),
         modified.cast(TIMESTAMP).alias("fetched_at"),

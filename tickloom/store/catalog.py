@@ -1,7 +1,7 @@
 """The store: all tables under one root, loads that quarantine what does not fit, and names for SQL."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -14,7 +14,7 @@ from tickloom.operators.conform import REJECT_REASON, accepted, rejected
 from tickloom.operators.merge import ReplaceRule
 from tickloom.operators.ordering import last_per_key
 from tickloom.operators.signals import latest_signals, weekly_performance
-from tickloom.session import cached, scratch_folder
+from tickloom.session import run_together, scratch_folder
 from tickloom.store.table import Table
 from tickloom.tables import QUARANTINE, RSI_WEEKLY, TRADING_SIGNALS, TableSpec
 
@@ -72,23 +72,20 @@ class Store:
 
         Of several valid rows for one key, the greatest in the columns `last_by` wins; an invalid row replaces
         nothing. Repeating a merge is harmless, and with the same `tag` it does not even repeat the quarantine.
+
+        `checked` is read up to three times. Cache it if it takes more than a Parquet scan, which is quicker to repeat.
         """
-        with cached(checked):
-            result, periods = self._screen(spec, checked, now, tag)
-            rows = last_per_key(accepted(checked), spec.key, last_by) if last_by else accepted(checked)
-            if result.accepted:
-                self[spec].upsert(rows, now, replaces, periods)
-        return result
+
+        def upsert(rows: DataFrame, periods: list[date]) -> None:
+            self[spec].upsert(last_per_key(rows, spec.key, last_by) if last_by else rows, now, replaces, periods)
+
+        return self._load(spec, checked, upsert, now, tag)
 
     def add(
         self, spec: TableSpec, checked: DataFrame, *, now: datetime | None = None, tag: str | None = None
     ) -> LoadResult:
-        """Append the rows of `checked` that have no reject reason, and quarantine the others."""
-        with cached(checked):
-            result, _ = self._screen(spec, checked, now, tag)
-            if result.accepted:
-                self[spec].append(accepted(checked), now, tag)
-        return result
+        """As `merge`, for a log: the valid rows are appended."""
+        return self._load(spec, checked, lambda rows, _periods: self[spec].append(rows, now, tag), now, tag)
 
     def quarantine(self, *problems: tuple[str, DataFrame], now: datetime | None = None, tag: str | None = None) -> int:
         """Keep what a job left out, each row as JSON beside its reject reason, and return the number of entries.
@@ -99,7 +96,7 @@ class Store:
         for origin, rows in problems:
             record = json_object(**{name: F.col(name) for name in rows.columns if name != REJECT_REASON})
             entries.append(rows.select(F.lit(origin), REJECT_REASON, record).toDF("origin", "reason", "record"))
-        count = self[QUARANTINE].append(reduce(DataFrame.union, entries), now, tag)
+        count = self[QUARANTINE].append(reduce(DataFrame.union, entries).hint("rebalance"), now, tag)
         if count:
             log.warning("quarantined %d entries of %s", count, ", ".join(sorted({origin for origin, _ in problems})))
         return count
@@ -121,15 +118,24 @@ class Store:
         if spec.name in self._published:
             self.publish(spec)
 
-    def _screen(
-        self, spec: TableSpec, checked: DataFrame, now: datetime | None, tag: str | None
-    ) -> tuple[LoadResult, list[date]]:
-        """Quarantine the rejects. Return the counts, and the partitions that the valid rows fall into."""
+    def _load(
+        self,
+        spec: TableSpec,
+        checked: DataFrame,
+        write: Callable[[DataFrame, list[date]], object],
+        now: datetime | None,
+        tag: str | None,
+    ) -> LoadResult:
+        """Count both kinds of row and find the valid ones' partitions in one pass. Then write both side by side."""
         valid = F.col(REJECT_REASON).isNull()
         good, bad, periods = checked.agg(
             F.count_if(valid), F.count_if(~valid), F.collect_set(F.when(valid, self[spec].period))
         ).first()
         log.info("%s: %d rows are valid and %d are not", spec.name, good, bad)
+        steps = []
+        if good:
+            steps.append(lambda: write(accepted(checked), periods))
         if bad:
-            self.quarantine((spec.name, rejected(checked)), now=now, tag=tag)
-        return LoadResult(good, bad), periods
+            steps.append(lambda: self.quarantine((spec.name, rejected(checked)), now=now, tag=tag))
+        run_together(self.spark, *steps)
+        return LoadResult(good, bad)

@@ -1,8 +1,9 @@
 """All-or-nothing output on a plain file system: each write gets a new folder, which counts once it is marked done.
 
     market_data/
-        000001-overwrite-5c1e09aa/  period=2021-11-01/  period=2021-12-01/  _DONE.213093
-        000002-replace-77b0d3f1/    period=2021-12-01/  period=2022-01-01/  _DONE.215871
+        000001-overwrite-5c1e09aa/  period=2021-11-01/  period=2021-12-01/
+        000002-replace-77b0d3f1/    period=2021-12-01/  period=2022-01-01/
+        _done/                      one empty file for each finished write
 
 Nothing is changed in place or deleted. A job that dies leaves an unmarked folder, which readers ignore, and a
 DataFrame that was opened before a write can still recompute lost partitions after it.
@@ -10,7 +11,6 @@ DataFrame that was opened before a write can still recompute lost partitions aft
 
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -22,8 +22,9 @@ from tickloom.errors import ConcurrentWriteError
 
 PERIOD = "period"
 
-_MARKER = "_DONE."
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<mode>[a-z]+)-[0-9a-f]+(-(?P<tag>.+))?")
+Parts = dict[date | None, list[str]]
+
+_MARKER = re.compile(r"(?P<name>(?P<number>\d+)-(?P<mode>[a-z]+)-[0-9a-f]+(-(?P<tag>.+))?)\.(?P<last_id>\d+)")
 
 
 class Mode(StrEnum):
@@ -34,15 +35,15 @@ class Mode(StrEnum):
     OVERWRITE = "overwrite"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Write:
-    """A finished write. `parts` maps each period to its folder, or None to the folder of unpartitioned rows."""
+    """A finished write. `last_id` is the highest row id up to it, which spares the next write a scan for it."""
 
     number: int
+    name: str
     mode: Mode
     tag: str | None
     last_id: int
-    parts: dict[date | None, str]
 
 
 class OutputFolder:
@@ -51,58 +52,55 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str, partitioned: bool = False):
         self.path = path.rstrip("/")
         self._partitioned = partitioned
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        last_ids, periods = {}, defaultdict(dict)
-        for entry in self._files.globStatus(self._hadoop_path(f"{self.path}/*/{{{_MARKER}*,{PERIOD}=*}}")) or ():
-            path = entry.getPath().toString()
-            folder, name = path.rsplit("/", 1)
-            if name.startswith(_MARKER):
-                last_ids[folder] = int(name.removeprefix(_MARKER))
-            else:
-                periods[folder][date.fromisoformat(name.removeprefix(f"{PERIOD}="))] = path
-        found = []
-        for folder, last_id in last_ids.items():
-            name = _FOLDER_NAME.fullmatch(folder.rsplit("/", 1)[1])
-            parts = periods[folder] if self._partitioned else {None: folder}
-            found.append(Write(int(name["number"]), Mode(name["mode"]), name["tag"], last_id, parts))
-        return sorted(found, key=lambda write: write.number)
+        markers = filter(None, map(_MARKER.fullmatch, self._names("_done/*")))
+        return sorted(
+            Write(int(found["number"]), found["name"], Mode(found["mode"]), found["tag"], int(found["last_id"]))
+            for found in markers
+        )
+
+    def parts(self, writes: list[Write]) -> Parts:
+        """The folders that hold each period's rows after `writes`. Unpartitioned rows are under the period None."""
+        start = max((index for index, write in enumerate(writes) if write.mode is Mode.OVERWRITE), default=0)
+        parts = {}
+        for write in writes[start:]:
+            for period, path in self._folders_of(write).items():
+                parts[period] = [*parts.get(period, ()), path] if write.mode is Mode.APPEND else [path]
+        return parts
 
     def write(self, after: list[Write], mode: Mode, save: Callable[[str], int | None], tag: str | None = None) -> None:
-        """Have `save` fill a new folder and mark it done, unless another write has finished since `after` was listed.
+        """Have `save` fill a new folder and return the last id, if rows have one. Then mark the folder done.
 
-        `save` returns the highest id given out so far, if rows have ids. The marker's name keeps it for the next
-        write, which spares that write a scan of the whole table.
+        Raises:
+            ConcurrentWriteError: if another write has finished since `after` was listed.
         """
-        if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
+        if tag is not None and not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag becomes part of a folder name, which rules out {tag!r}")
-        number = _newest(after) + 1
-        path = f"{self.path}/{number:06d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
-        last_id = save(path) or 0
-        if _newest(self.writes()) >= number:
+        number = after[-1].number + 1 if after else 1
+        name = f"{number:06d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+        last_id = save(f"{self.path}/{name}") or 0
+        if self.writes() != after:
             raise ConcurrentWriteError(f"another job wrote {self.path} meanwhile")
-        self._files.create(self._hadoop_path(f"{path}/{_MARKER}{last_id}")).close()
+        self._files.create(self._hadoop_path(f"{self.path}/_done/{name}.{last_id}")).close()
 
     def superseded(self) -> list[str]:
         """The data folders that later writes have replaced. They may be removed once no running job reads them."""
-        writes = self.writes()
-        current = {path for paths in current_parts(writes).values() for path in paths}
-        return [path for write in writes for path in write.parts.values() if path not in current]
-
-
-def current_parts(writes: list[Write]) -> dict[date | None, list[str]]:
-    """The folders that hold each period's rows after the given writes."""
-    parts = {}
-    for write in writes:
-        if write.mode is Mode.OVERWRITE:
-            parts.clear()
-        for period, path in write.parts.items():
-            parts[period] = [*parts.get(period, ()), path] if write.mode is Mode.APPEND else [path]
-    return parts
-
-
-def _newest(writes: list[Write]) -> int:
-    return writes[-1].number if writes else 0
+        writes, present = self.writes(), set(self._names("*"))
+        current = {path for paths in self.parts(writes).values() for path in paths}
+        written = [path for write in writes if write.name in present for path in self._folders_of(write).values()]
+        return [path for path in written if path not in current]
+
+    def _folders_of(self, write: Write) -> dict[date | None, str]:
+        folder = f"{self.path}/{write.name}"
+        if not self._partitioned:
+            return {None: folder}
+        names = self._names(f"{write.name}/{PERIOD}=*")
+        return {date.fromisoformat(name.removeprefix(f"{PERIOD}=")): f"{folder}/{name}" for name in names}
+
+    def _names(self, pattern: str) -> list[str]:
+        entries = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        return [entry.getPath().getName() for entry in entries or ()]

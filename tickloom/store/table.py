@@ -10,12 +10,15 @@ from tickloom.functions.dates import ALL_DAYS, DateRange, timestamp_literal, utc
 from tickloom.operators.conform import to_stored_types
 from tickloom.operators.merge import ReplaceRule, merge_rows
 from tickloom.session import small_frame
-from tickloom.store.folders import PERIOD, Mode, OutputFolder, Write, current_parts
+from tickloom.store.folders import PERIOD, Mode, OutputFolder, Parts, Write
 from tickloom.tables import AUDIT_TIMES, TableSpec, ddl
 
 
 class Table:
-    """A Parquet table. Every write is all-or-nothing, and a DataFrame once read is not affected by later writes."""
+    """A Parquet table. Every write is all-or-nothing, and a DataFrame once read is not affected by later writes.
+
+    A write may carry a `tag`, such as a stream's batch number. A second write with the same tag does nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_change: Callable[[], None] | None = None):
         self.spark = spark
@@ -35,9 +38,9 @@ class Table:
         """Whether any write has finished, even one without rows."""
         return bool(self.folder.writes())
 
-    def has_tag(self, tag: str | None) -> bool:
-        """Whether an append with this tag has finished."""
-        return tag is not None and any(write.tag == tag for write in self.folder.writes())
+    def has_tag(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return any(write.tag == tag for write in self.folder.writes())
 
     def last_id(self) -> int:
         """No stored id is higher than this, and every later one will be."""
@@ -45,7 +48,7 @@ class Table:
 
     def read(self, days: DateRange = ALL_DAYS, provenance: bool = False) -> DataFrame:
         """The table's rows. For a range of days, only the partitions that can hold them are opened."""
-        parts = current_parts(self.folder.writes())
+        parts = self.folder.parts(self.folder.writes())
         if days == ALL_DAYS:
             rows = self._scan(parts, parts)
         else:
@@ -56,16 +59,14 @@ class Table:
 
     def read_newest_period(self) -> DataFrame:
         """The rows of the last partition, which holds the greatest date."""
-        return self.read(DateRange(first=max(current_parts(self.folder.writes()), default=None)))
+        return self.read(DateRange(first=max(self.folder.parts(self.folder.writes()), default=None)))
 
-    def overwrite(self, rows: DataFrame, now: datetime | None = None) -> int:
-        """Make `rows` the table's whole content, and return their number."""
-        return self._write(self._complete(rows, now), Mode.OVERWRITE, self.folder.writes())
+    def overwrite(self, rows: DataFrame, now: datetime | None = None, tag: str | None = None) -> int:
+        """Make `rows` the table's whole content, and return the number written."""
+        return self._write(self._complete(rows, now), Mode.OVERWRITE, self.folder.writes(), tag)
 
     def append(self, rows: DataFrame, now: datetime | None = None, tag: str | None = None) -> int:
-        """Add `rows`, and return their number. An append with the `tag` of a finished one is a replay and adds none."""
-        if self.has_tag(tag):
-            return 0
+        """Add `rows`, and return the number written."""
         return self._write(self._complete(rows, now), Mode.APPEND, self.folder.writes(), tag)
 
     def upsert(
@@ -84,19 +85,21 @@ class Table:
             periods = [None]
         elif periods is None:
             periods = batch.agg(F.collect_set(self.period)).first()[0]
-        if periods:
-            writes = self.folder.writes()
-            stored = self._scan(current_parts(writes), periods)
-            merged = merge_rows(stored, batch, self.spec.key, self.spec.kept_on_update, replaces)
-            self._write(merged, Mode.REPLACE, writes)
+        if not periods:
+            return
+        writes = self.folder.writes()
+        parts = self.folder.parts(writes)
+        if any(period in parts for period in periods):
+            batch = merge_rows(self._scan(parts, periods), batch, self.spec.key, self.spec.kept_on_update, replaces)
+        self._write(batch, Mode.REPLACE, writes)
 
     def compact(self) -> None:
-        """Rewrite the table in well-sized files. Worth doing now and then for a log that gets many small appends."""
+        """Rewrite the table in well-sized files. Worth doing now and then for one that gets many small writes."""
         writes = self.folder.writes()
-        parts = current_parts(writes)
-        self._write(self._scan(parts, parts), Mode.OVERWRITE, writes)
+        parts = self.folder.parts(writes)
+        self._write(self._scan(parts, parts).hint("rebalance"), Mode.OVERWRITE, writes)
 
-    def _scan(self, parts: dict[date | None, list[str]], periods: Collection[date | None]) -> DataFrame:
+    def _scan(self, parts: Parts, periods: Collection[date | None]) -> DataFrame:
         paths = [path for period in periods for path in parts.get(period, ())]
         schema = ddl(self._fields)
         if not paths:
@@ -115,13 +118,13 @@ class Table:
         return to_stored_types(rows, self.spec).withColumns(defaults).select(*(field.name for field in self._fields))
 
     def _write(self, rows: DataFrame, mode: Mode, after: list[Write], tag: str | None = None) -> int:
-        partitions = [PERIOD] if self.spec.time_column else []
-        if partitions:
-            rows = rows.withColumn(PERIOD, self.period)
-        # Rebalancing splits a large period over many tasks and packs small ones together.
-        rows = rows.hint("rebalance", *partitions)
-        if self.spec.key:
-            rows = rows.sortWithinPartitions(*partitions, *self.spec.key)
+        if tag is not None and any(write.tag == tag for write in after):
+            return 0
+        if self.spec.time_column:
+            # Rebalancing splits a large period over many tasks and packs small ones together. Sorted by key, a
+            # file's statistics let readers skip to a ticker.
+            rows = rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
+            rows = rows.sortWithinPartitions(PERIOD, *self.spec.key)
 
         last_id = F.lit(_last_id(after))
         if "id" in self.spec.columns:
@@ -132,7 +135,7 @@ class Table:
         rows = rows.observe(seen, F.count("*").alias("rows"), last_id.alias("last_id"))
 
         def save(path: str) -> int:
-            rows.write.parquet(path, partitionBy=partitions)
+            rows.write.parquet(path, partitionBy=PERIOD if self.spec.time_column else None)
             return seen.get["last_id"]
 
         self.folder.write(after, mode, save, tag)
@@ -142,4 +145,4 @@ class Table:
 
 
 def _last_id(writes: list[Write]) -> int:
-    return writes[-1].last_id if writes else 0
+    return max((write.last_id for write in writes), default=0)

@@ -1,9 +1,5 @@
-"""Final weekly candles and their RSI from a stream of settled daily bars.
+"""Final weekly candles and their RSI from a stream of settled daily bars."""
 
-Spark allows no custom state after a streaming aggregate, so these are two queries with a table between them.
-"""
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.dates import INGEST_OVERLAP_DAYS, days_since_first_monday, week_ending
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
 from tickloom.operators.candles import candle_aggregates
-from tickloom.operators.indicators import with_rsi_of_averages
+from tickloom.operators.indicators import resume_rsi
 from tickloom.store import Store
-from tickloom.streaming.runtime import fold_weeks, read_arrivals, start_sink
-from tickloom.tables import CLOSED_CANDLES, CLOSED_RSI, PRICE
+from tickloom.streaming.runtime import WeeklyFold, read_once, start_batches
+from tickloom.tables import CARRIED_RSI, CLOSED_CANDLES, CLOSED_RSI
 
 
 def closed_candles(bars: DataFrame, lateness_days: int = INGEST_OVERLAP_DAYS) -> DataFrame:
     """Each week's candle, emitted once a bar of any ticker is dated more than `lateness_days` after its Sunday.
 
     Each bar must come once. It may lag that many days behind the newest; if its week has closed, it is dropped.
+    Spark's state store holds the open weeks, which are two or three per ticker.
     """
     # Event time counts from the calendar's first Monday. That aligns the windows with weeks in any session zone,
     # and keeps bars from before 1970 ahead of Spark's initial watermark.
@@ -30,40 +27,26 @@ def closed_candles(bars: DataFrame, lateness_days: int = INGEST_OVERLAP_DAYS) ->
         .groupBy("ticker", F.window("event_time", "7 days"))
         .agg(week_ending(F.max("date")).alias("week_start"), *candle_aggregates())
         .withColumn("week_end", F.col("week_start"))
+        .select(*CLOSED_CANDLES.columns)
     )
 
 
-def running_rsi(candles: DataFrame, rule: RsiRule = DEFAULT_RULE) -> DataFrame:
-    """RSI and signal for each arriving week. The state per ticker is its last close and the two averages."""
-    period = rule.period
-
-    def step(weeks: pd.DataFrame, kept: tuple | None) -> tuple[pd.DataFrame, tuple]:
-        closes = [float(close) for close in weeks["close"]]
-        previous, gain, loss = kept or (closes[0], 0.0, 0.0)
-        gains, losses = [], []
-        for close in closes:
-            gain = ((period - 1) * gain + max(close - previous, 0.0)) / period
-            loss = ((period - 1) * loss + max(previous - close, 0.0)) / period
-            previous = close
-            gains.append(gain)
-            losses.append(loss)
-        return weeks.assign(avg_gain=gains, avg_loss=losses), (previous, gain, loss)
-
-    averages = fold_weeks(
-        candles.select("ticker", "week_start", "close"),
-        step,
-        output_schema=f"ticker string, week_start date, close {PRICE}, avg_gain double, avg_loss double",
-        state_schema="close double, avg_gain double, avg_loss double",
-    )
-    return with_rsi_of_averages(averages, rule)
-
-
 def start_closed_candles(store: Store, bars: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each week's final candle to the table `closed_candles`."""
-    return start_sink(store, CLOSED_CANDLES, closed_candles(bars), interval)
-
-
-def start_closed_rsi(store: Store, rule: RsiRule = DEFAULT_RULE, interval: str | None = None) -> StreamingQuery:
-    """Follow `closed_candles`, whose stream must have been started, and append each week's RSI to `closed_rsi`."""
-    candles = read_arrivals(store.spark, store.path(CLOSED_CANDLES.name), CLOSED_CANDLES)
-    return start_sink(store, CLOSED_RSI, running_rsi(candles, rule), interval)
+    """Append each week's final candle to `closed_candles`."""
+    append = read_once(lambda candles, tag: store[CLOSED_CANDLES].append(candles, tag=tag))
+    return start_batches(store, CLOSED_CANDLES.name, closed_candles(bars), append, interval)
+
+
+def start_closed_rsi(
+    store: Store, bars: DataFrame, rule: RsiRule = DEFAULT_RULE, interval: str | None = None
+) -> StreamingQuery:
+    """Append each week's RSI and signal to `closed_rsi` as it closes, carrying every ticker's averages forward."""
+    fold = WeeklyFold(
+        store,
+        CARRIED_RSI,
+        CLOSED_RSI,
+        advance=lambda weeks: resume_rsi(weeks, "week_start", rule),
+        output=lambda weeks: weeks.where("is_new"),
+    )
+    closes = closed_candles(bars).select("ticker", "week_start", "close")
+    return start_batches(store, CLOSED_RSI.name, closes, read_once(fold), interval)

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import fits, to_exact
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
-from tickloom.jobs.corrections import rebuild_current_rsi, refresh_weeks
+from tickloom.jobs.corrections import ensure_current_rsi, refresh_weeks
 from tickloom.operators.conform import accepted, with_reject_reason
 from tickloom.operators.indicators import provisional_rsi, rsi_states
-from tickloom.session import cached, checkpointed
+from tickloom.session import checkpointed
 from tickloom.sources.quotes import ARRIVAL_ORDER, feed_quotes
 from tickloom.store import Store
 from tickloom.streaming.runtime import start_batches
@@ -28,26 +28,29 @@ def start_corrected_rsi(
     store: Store, feed: DataFrame, rule: RsiRule = DEFAULT_RULE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily table current, and `rsi_current` with it: a corrected bar revises its ticker's later weeks."""
-    if store[MARKET_DATA].exists() and not store[RSI_CURRENT].exists():
-        rebuild_current_rsi(store, rule)
+    ensure_current_rsi(store, rule)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            _merge(store, batch, tag)
-            # Every valid quote counts as a change, so a batch that is replayed after its merge still refreshes.
-            refresh_weeks(store, accepted(batch), rule)
+        _merge(store, batch, tag)
+        # Every valid quote counts as a change, so a batch that is replayed after its merge still refreshes.
+        refresh_weeks(store, accepted(batch), rule)
 
     return start_batches(store, "corrected_rsi", _checked(feed), handle, interval)
 
 
 def start_provisional_rsi(
-    store: Store, feed: DataFrame, bars: DataFrame, rule: RsiRule = DEFAULT_RULE, interval: str | None = None
+    store: Store,
+    feed: DataFrame,
+    bars: DataFrame | None = None,
+    rule: RsiRule = DEFAULT_RULE,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append to `rsi_provisional`, once per quote, the RSI that its week would have if it ended at that price.
 
-    The history in `bars` is read when the stream starts, so restart it after each week has been stored.
+    The history (the store's daily table unless `bars` is given) is read when the stream starts, so restart it
+    after each week has been stored.
     """
-    states = checkpointed(rsi_states(bars, rule))
+    states = checkpointed(rsi_states(store[MARKET_DATA].read() if bars is None else bars, rule))
     usable = feed.dropna(subset=["ticker", "date"]).where(fits(F.col("close"), PRICE))
     quotes = usable.select("quote_id", "ticker", "date", to_exact(F.col("close"), PRICE).alias("close"))
 
@@ -55,8 +58,8 @@ def start_provisional_rsi(
         # Ids grow with time, so this range lets Parquet's statistics skip nearly all earlier answers.
         low, high = batch.agg(F.min("quote_id"), F.max("quote_id")).first()
         answered = store[RSI_PROVISIONAL].read().where(F.col("quote_id").between(low, high))
-        with cached(batch.distinct().join(answered, "quote_id", "left_anti")) as new:
-            store[RSI_PROVISIONAL].append(provisional_rsi(new, states, rule), tag=tag)
+        answers = provisional_rsi(batch, states, rule).distinct()
+        store[RSI_PROVISIONAL].append(answers.join(answered, "quote_id", "left_anti"), tag=tag)
 
     return start_batches(store, RSI_PROVISIONAL.name, quotes, handle, interval)
 

@@ -1,39 +1,27 @@
 """Streams that follow signals."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.labels import is_actionable, is_known
-from tickloom.operators.signals import newest_signal_rows
+from tickloom.functions.labels import is_known
+from tickloom.operators.signals import newest_signal_rows, signal_turns
 from tickloom.store import Store
-from tickloom.streaming.runtime import fold_weeks, start_batches, start_sink
-from tickloom.tables import CURRENT_SIGNALS, SIGNAL_ALERTS
-
-
-def signal_alerts(weekly: DataFrame) -> DataFrame:
-    """The weeks in which a ticker turns BUY or SELL. The state per ticker is its last known signal."""
-
-    def step(weeks: pd.DataFrame, kept: tuple | None) -> tuple[pd.DataFrame, tuple]:
-        *earlier, last = weeks["signal"]
-        return weeks.assign(prev_signal=[kept[0] if kept else None, *earlier]), (last,)
-
-    labelled = weekly.where(is_known()).select("ticker", "week_start", "signal", "rsi", "close")
-    followed = fold_weeks(labelled, step, SIGNAL_ALERTS.schema, state_schema="signal string")
-    return followed.where(is_actionable() & ~F.col("signal").eqNullSafe(F.col("prev_signal")))
+from tickloom.streaming.runtime import WeeklyFold, start_batches
+from tickloom.tables import CARRIED_SIGNALS, CURRENT_SIGNALS, SIGNAL_ALERTS
 
 
 def start_signal_alerts(store: Store, weekly: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append one alert to `signal_alerts` when a ticker turns BUY or SELL, and none while it stays so."""
-    return start_sink(store, SIGNAL_ALERTS, signal_alerts(weekly), interval)
+    fold = WeeklyFold(store, CARRIED_SIGNALS, SIGNAL_ALERTS, output=lambda weeks: signal_turns(weeks).where("is_new"))
+    labelled = weekly.where(is_known()).select("ticker", "week_start", "signal", "rsi", "close")
+    return start_batches(store, SIGNAL_ALERTS.name, labelled, fold, interval)
 
 
 def start_current_signals(store: Store, signals: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each ticker's newest signal in `current_signals`. Order of arrival and replays make no difference."""
+    """Keep each ticker's newest signal in `current_signals`. The order of arrival makes no difference."""
 
-    def handle(batch: DataFrame, _tag: str) -> None:
+    def handle(batch: DataFrame, tag: str) -> None:
         table = store[CURRENT_SIGNALS]
-        table.overwrite(newest_signal_rows(table.read().unionByName(batch)))
+        table.overwrite(newest_signal_rows(table.read().unionByName(batch)), tag=tag)
 
     return start_batches(store, CURRENT_SIGNALS.name, signals.select(*CURRENT_SIGNALS.columns), handle, interval)

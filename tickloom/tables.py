@@ -68,14 +68,9 @@ _TICKER = Field("ticker", "string", width=10)
 _CREATED_AT = optional("created_at", TIMESTAMP)
 _RAW_OHLCV = tuple(optional(name, "double") for name in OHLCV)
 _STORED_OHLCV = (*(Field(name, PRICE) for name in PRICE_COLUMNS), Field("volume", "bigint"))
-_CANDLE = (_TICKER, Field("week_start", "date"), Field("week_end", "date"), *_STORED_OHLCV)
-_EXACT_RSI = (
-    Field("ticker", "string"),
-    Field("week_start", "date"),
-    Field("close", PRICE),
-    Field("rsi", "double"),
-    Field("signal", "string"),
-)
+_WEEK = (_TICKER, Field("week_start", "date"))
+_CANDLE = (*_WEEK, Field("week_end", "date"), *_STORED_OHLCV)
+_EXACT_RSI = (*_WEEK, Field("close", PRICE), Field("rsi", "double"), Field("signal", "string"))
 
 # Raw inputs. In each the first column is the order of arrival, and rows that share it are copies.
 
@@ -264,6 +259,25 @@ RSI_PROVISIONAL = TableSpec("rsi_provisional", (Field("quote_id", "bigint"), *_E
 
 CURRENT_SIGNALS = TableSpec("current_signals", TRADING_SIGNALS.fields, key=("ticker",))
 
+CLOSED_CANDLES = TableSpec("closed_candles", _CANDLE)
+
+CLOSED_RSI = TableSpec("closed_rsi", _EXACT_RSI)
+
+SIGNAL_ALERTS = TableSpec(
+    "signal_alerts",
+    (*_WEEK, Field("signal", "string"), optional("prev_signal", "string"), optional("rsi", RSI), Field("close", PRICE)),
+)
+
+# Each ticker's last weeks, which a stream carries from one batch to the next.
+
+CARRIED_RSI = TableSpec(
+    "carried_rsi", (*_WEEK, Field("close", PRICE), Field("avg_gain", "double"), Field("avg_loss", "double"))
+)
+
+CARRIED_SIGNALS = TableSpec("carried_signals", (*_WEEK, Field("signal", "string")))
+
+CARRIED_WEEKS = TableSpec("carried_weeks", (*_CANDLE, Field("rsi", RSI), optional("signal", "string")))
+
 STORED_TABLES = (
     *CORE_TABLES,
     VALID_QUOTES,
@@ -276,24 +290,10 @@ STORED_TABLES = (
     RSI_CURRENT,
     RSI_PROVISIONAL,
     CURRENT_SIGNALS,
+    CLOSED_CANDLES,
+    CLOSED_RSI,
+    SIGNAL_ALERTS,
+    CARRIED_RSI,
+    CARRIED_SIGNALS,
+    CARRIED_WEEKS,
 )
-
-# Append-only outputs of Spark's streaming file sink.
-
-CLOSED_CANDLES = TableSpec("closed_candles", _CANDLE)
-
-CLOSED_RSI = TableSpec("closed_rsi", _EXACT_RSI)
-
-SIGNAL_ALERTS = TableSpec(
-    "signal_alerts",
-    (
-        _TICKER,
-        Field("week_start", "date"),
-        Field("signal", "string"),
-        optional("prev_signal", "string"),
-        optional("rsi", RSI),
-        Field("close", PRICE),
-    ),
-)
-
-SINK_TABLES = (CLOSED_CANDLES, CLOSED_RSI, SIGNAL_ALERTS)
