@@ -216,9 +216,12 @@ def _job_runs(draw):
 
 
 def _training_runs(draw):
+    def mostly(value):
+        return value if draw.random() < 0.85 else None
+
     def entries(keys, values):
-        logged = [draw.choice([None, *[(draw.choice(keys), draw.choice(values))] * 6]) for _ in range(draw.randrange(6))]
-        return draw.choice([None, *[logged] * 8])
+        logged = [mostly((draw.choice(keys), draw.choice(values))) for _ in range(draw.randrange(6))]
+        return mostly(logged)
 
     rows = [
         {
@@ -226,7 +229,7 @@ def _training_runs(draw):
             "experiment": draw.choice(["hot", "hot", "Hot", "lost", "unregistered"]),
             "start_time": draw.choice(["2021-01-01", "2021-01-01T00:00:00.000001", "2021-06-01"]),
             "status": draw.choice([*["FINISHED"] * 5, "FAILED", "finished"]),
-            "model_path": draw.choice([None, *[f"models/{number}"] * 3]),
+            "model_path": mostly(f"models/{number}"),
             "params": entries(["n_estimators", "max_depth", None], ["10", "200", None]),
             "metrics": entries(["test_accuracy", "test_accuracy", "loss", None], [0.5, 0.9, 0.9, NAN, INF, None]),
         }

@@ -47,11 +47,11 @@ def bar(ticker, on, close=10.0, **changes) -> dict:
 
 
 def quote(quote_id, ticker, on, close=10.0, **changes) -> dict:
-    return bar(ticker, on, close, **{"quote_id": quote_id, "fetched_at": "2022-01-05T18:00", **changes})
+    return bar(ticker, on, close, quote_id=quote_id, fetched_at="2022-01-05T18:00") | changes
 
 
 def week(ticker, ending, close=10.0, rsi=50, signal="NEUTRAL", **changes) -> dict:
-    return bar(ticker, None, close, **{"week_start": ending, "week_end": ending, "rsi": rsi, "signal": signal, **changes})
+    return bar(ticker, None, close, week_start=ending, week_end=ending, rsi=rsi, signal=signal) | changes
 
 
 def emitted(ticker, on, signal="BUY", **changes) -> dict:

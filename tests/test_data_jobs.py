@@ -170,8 +170,8 @@ def test_a_catch_up_equals_its_runs_one_by_one_even_if_it_is_stopped(spark, stor
     catch_up(store, sundays, bars=bars)
     catch_up(store, sundays, bars=bars)
     for spec in (RSI_WEEKLY, TRADING_SIGNALS):
-        tables = [each[spec].read(provenance=True).drop("id", "created_at", "updated_at") for each in (store, one_by_one)]
-        assert_same_rows(*tables)
+        tables = (each[spec].read(provenance=True) for each in (store, one_by_one))
+        assert_same_rows(*(rows.drop("id", "created_at", "updated_at") for rows in tables))
 
 
 def test_corrections_refresh_from_the_first_changed_week_even_after_a_crash(spark, store, crash):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of, sunday, week
+from tests.builders import day, frame, rows_of, sunday, week
 from tests.compare import assert_matches_sql, assert_same_rows
 from tickloom.errors import NoDataError
 from tickloom.functions.labels import SIGNALS
@@ -18,7 +18,9 @@ from tickloom.ml.examples import balanced_weight, holdout_quotas, prepare_traini
 from tickloom.ml.forecast import walk_forward
 from tickloom.ml.forest import ForestSettings, feature_importances, fit_forest, score
 from tickloom.ml.selection import CrossValidation, best_settings, cross_validate
+from tickloom.operators.features import FEATURES
 from tickloom.plans import learning, learning_sql
+from tickloom.reports.models import feature_drift
 from tickloom.session import small_frame
 from tickloom.sources.datasets import read_table
 from tickloom.tables import RSI_WEEKLY
@@ -81,7 +83,8 @@ def test_the_report_of_a_worked_example(spark):
 
 def test_a_class_that_no_model_met_is_left_out_of_the_matrix(spark):
     counts = [("a", "SELL", "SELL", 13), ("b", "NEUTRAL", "NEUTRAL", 13)]
-    matrix = confusion_matrix(small_frame(spark, counts, "m string, actual string, predicted string, pairs long"), ["m"])
+    cells = small_frame(spark, counts, "model string, actual string, predicted string, pairs bigint")
+    matrix = confusion_matrix(cells, ["model"])
     assert [pairs for *_, pairs in rows_of(matrix)] == [0, 0, 0, 13, 13, 0, 0, 0]
 
 
@@ -126,3 +129,17 @@ def test_a_forecast_knows_nothing_of_its_own_quarter(spark):
     forecasts = walk_forward(frame(spark, RSI_WEEKLY, weeks), 2021, SMALL_FOREST)
     outcomes = set(rows_of(forecasts, "quarter_start", "train_rows", "next_signal", "predicted_signal"))
     assert [(str(quarter), *rest) for quarter, *rest in outcomes] == [("2021-04-01", 12, "SELL", "BUY")]
+
+
+def test_drift_is_zero_for_the_same_distribution_and_follows_its_formula_for_another(spark):
+    def quarter(ending, rsi_of):
+        return [(day(ending), rsi_of(n), *[float(n % 7)] * 4) for n in range(100)]
+
+    rows = quarter("2020-12-27", float) + quarter("2021-01-03", float) + quarter("2021-04-04", lambda n: 1000.0)
+    features = small_frame(spark, rows, ", ".join(["week_start date", *(f"{name} double" for name in FEATURES)]))
+    quarters = feature_drift(features, day("2020-12-31")).collect()
+    drift = {(row.feature, row.quarter_start.month): row.psi for row in quarters}
+    expected = sum((share - 0.1) * math.log(share / 0.1) for share in [0.5 / 105] * 9 + [100.5 / 105])
+    assert drift.pop(("rsi_normalized", 4)) == pytest.approx(expected)
+    assert list(drift.values()) == [0] * 9
+    assert feature_drift(features, day("2000-01-01")).isEmpty()

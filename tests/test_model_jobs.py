@@ -92,9 +92,9 @@ def test_loading_falls_through_production_highest_version_and_newest_run(spark,
 
     stages = {2: "Production", 9: None, 10: "Staging"}
     versions = [{"name": "m", "version": n, "stage": stage, "model_path": path(n)} for n, stage in stages.items()]
-    run = {"run_id": "run", "experiment": "m", "start_time": "2021-01-01", "status": "FAILED", "model_path": path("run")}
+    run = {"run_id": "run", "experiment": "m", "start_time": "2021-01-01", "status": "FAILED"}
     store[MODEL_VERSIONS].overwrite(frame(spark, MODEL_VERSIONS, versions))
-    store[TRAINING_RUNS].overwrite(frame(spark, TRAINING_RUNS, [run]))
+    store[TRAINING_RUNS].overwrite(frame(spark, TRAINING_RUNS, [run | {"model_path": path("run")}]))
     assert load_model(store, "m").label == expected
 
 

@@ -71,8 +71,11 @@ EXACT = {
     reports.signal_threshold_sweep: reports_sql.THRESHOLD_SWEEP,
     reports.signal_forward_returns: reports_sql.FORWARD_RETURNS,
     reports.signal_streaks: reports_sql.SIGNAL_STREAKS,
+    reports.signal_round_trips: reports_sql.ROUND_TRIPS,
     reports.weekly_market_breadth: reports_sql.MARKET_BREADTH,
     reports.bar_gaps: reports_sql.BAR_GAPS,
+    reports.bar_anomalies: reports_sql.BAR_ANOMALIES,
+    reports.input_reject_summary: reports_sql.INPUT_REJECTS,
     reports.quote_revisions: reports_sql.QUOTE_REVISIONS,
     reports.source_reconciliation: reports_sql.RECONCILED_CLOSES,
     reports.table_counts: reports_sql.TABLE_COUNTS,

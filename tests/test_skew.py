@@ -41,7 +41,7 @@ def shuffled_joins(set_conf):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_plain_joins_rows(log, lookup, shuffled_joins, how):
-    assert_same_rows(lookup_join(log, lookup, ["ticker"], how, rows_per_task=100), log.join(lookup, "ticker", how))
+    assert_same_rows(lookup_join(log, lookup, ["ticker"], how, min_hot_rows=100), log.join(lookup, "ticker", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(log, lookup, shuffled_joins):
@@ -49,7 +49,7 @@ def test_a_salted_join_spreads_the_hot_key(log, lookup, shuffled_joins):
         return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
     assert largest_task(log.join(lookup, "ticker", "left")) > ROWS / 3
-    assert largest_task(lookup_join(log, lookup, ["ticker"], "left", rows_per_task=100)) < ROWS / 5
+    assert largest_task(lookup_join(log, lookup, ["ticker"], "left", min_hot_rows=100)) < ROWS / 5
 
 
 def test_a_ticker_table_is_broadcast_only_below_the_limit(log, lookup, shuffled_joins, capsys):
@@ -91,8 +91,9 @@ def test_an_asof_join_finds_what_a_search_finds(spark, max_age):
     signals = [emitted(draw.choice("AAABC"), draw.choice(days), id=number) for number in range(200)]
 
     def search(signal):
-        ages = {(signal["signal_date"] - row["date"]).days: row["date"] for row in bars if row["ticker"] == signal["ticker"]}
-        return ages.get(min((age for age in ages if 0 <= age <= (99 if max_age is None else max_age)), default=None))
+        oldest = days[0] if max_age is None else signal["signal_date"] - timedelta(days=max_age)
+        traded = [row["date"] for row in bars if row["ticker"] == signal["ticker"]]
+        return max((on for on in traded if oldest <= on <= signal["signal_date"]), default=None)
 
     closes = frame(spark, MARKET_DATA, bars).select("ticker", "date")
     joined = asof_join(frame(spark, TRADING_SIGNALS, signals), closes, "signal_date", "date", max_age)

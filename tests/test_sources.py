@@ -6,6 +6,7 @@ import uuid
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +15,13 @@ from tickloom.errors import NoDataError
 from tickloom.functions.dates import DateRange
 from tickloom.jobs.weekly import run_weekly_on_database
 from tickloom.sources.jdbc import Database
-from tickloom.sources.json_records import export_bars, parse_batches, read_exported_bars, unreadable_batches
+from tickloom.sources.json_records import (
+    export_bars,
+    parse_batches,
+    read_exported_bars,
+    read_json_folder,
+    unreadable_batches,
+)
 from tickloom.sources.quote_files import read_landed_quotes, scan_quotes, skipped_files
 from tickloom.sources.vendor_csv import parse_downloads, read_csv_folder, skipped_downloads
 from tickloom.store import LoadResult
@@ -66,6 +73,12 @@ def test_an_unreadable_json_field_spares_its_record_but_a_damaged_array_gives_no
     assert rows_of(unreadable_batches(batches), "batch_id") == [(2,), (3,), (4,), (5,), (6,)]
 
 
+def test_json_files_are_read_as_batches(spark, tmp_path):
+    (tmp_path / "bars.json").write_text(json.dumps([bar("A", "2022-01-03"), bar("B", "2022-01-03")], indent=2))
+    records = parse_batches(read_json_folder(spark, str(tmp_path)))
+    assert rows_of(records, "position", "ticker", "volume") == [(1, "A", 100), (2, "B", 100)]
+
+
 def test_a_second_export_replaces_the_first_and_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(NoDataError):
@@ -82,8 +95,7 @@ def test_a_second_export_replaces_the_first_and_leaves_other_files_alone(spark,
 def test_bad_quote_files_are_skipped_and_reported(spark, tmp_path):
     wanted = quote(1, "A", "2022-01-03", INF)
     quotes = [wanted, wanted, quote(2, "a", "2022-01-03"), quote(3, "A", "2022-01-04"), quote(4, "A", None)]
-    (tmp_path / "day 1").mkdir()
-    pq.write_table(arrow_table(QUOTE_FEED, quotes), tmp_path / "day 1" / "gut ä.parquet")
+    pq.write_table(arrow_table(QUOTE_FEED, quotes), tmp_path / "gut ä.parquet")
     (tmp_path / "empty.parquet").touch()
     (tmp_path / "page.parquet").write_text("<html>Too many requests</html>")
 
@@ -92,6 +104,15 @@ def test_bad_quote_files_are_skipped_and_reported(spark, tmp_path):
     assert [Path(path).name for (path,) in rows_of(skipped_files(landed), "path")] == ["empty.parquet", "page.parquet"]
 
 
+def test_a_vendors_headers_and_ticker_folders_give_the_standard_columns(spark, tmp_path):
+    numbers = {"Volume": [5.0], "Adj Close": [9.0], "Close": [4.0], "Low": [3.0], "High": [2.0], "Open": [1.0]}
+    for ticker in "AB":
+        (tmp_path / f"ticker={ticker}").mkdir()
+        pq.write_table(pa.table({**numbers, "Date": [day("2022-01-03")]}), tmp_path / f"ticker={ticker}" / "0.parquet")
+    scanned = scan_quotes(read_landed_quotes(spark, str(tmp_path)), ["B"])
+    assert rows_of(scanned) == [("B", day("2022-01-03"), 1, 2, 3, 4, 5)]
+
+
 @pytest.fixture
 def database(spark):
     """An in-memory Derby database inside Spark's own process. It needs no server."""

@@ -98,7 +98,9 @@ def test_a_write_that_dies_changes_nothing_and_can_be_repeated(spark, store):
     with pytest.raises(Exception, match="lost"):
         table.overwrite(rows.withColumn("signal", dying))
     assert rows_of(table.read(), "ticker") == [("A",)]
+    assert table.folder.superseded() == []
     assert table.overwrite(rows) == table.read().count() == 4
+    assert [Path(path).name.split("-")[1] for path in table.folder.superseded()] == ["append", "overwrite"]
 
 
 def test_lost_tasks_leave_each_row_once_with_a_unique_id(spark, store, set_conf):

@@ -1,4 +1,4 @@
-"""Entry point for `python -m tickloom`, and the script to hand to spark-submit."""
+"""Entry point for `python -m tickloom`."""
 
 import sys
 

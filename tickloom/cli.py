@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import tables
@@ -27,7 +28,7 @@ from tickloom.operators.filters import Tickers
 from tickloom.plans import indicators, ingest, learning, models, reports, weekly
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table
-from tickloom.sources.json_records import export_bars
+from tickloom.sources.json_records import export_bars, read_json_folder
 from tickloom.sources.quote_files import read_landed_quotes, skipped_files
 from tickloom.sources.quotes import feed_quotes
 from tickloom.sources.vendor_csv import read_csv_folder
@@ -68,13 +69,13 @@ PLANS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and print its result. The exit status is 1 if a job has nothing to work on."""
+    """Run one command and print its result. Missing input and impossible settings give one line and status 1."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         result = options.run(spark or build_session(settings=dict(options.conf)), options)
-    except JobError as error:
+    except (JobError, AnalysisException, ValueError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame) and options.output:
@@ -91,10 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(run=run)
         for flags, settings in arguments:
             command.add_argument(*flags, **settings)
+    commands.choices["plan"].epilog = "\n".join(f"{name:<32}{PLANS[name].__doc__.splitlines()[0]}" for name in PLANS)
     return parser
 
 
@@ -171,11 +175,10 @@ def _ingest(spark: SparkSession, options: Namespace) -> object:
     return ingest_quotes(store, feed, tickers, options.run_date, downloads=downloads, backfill=options.backfill)
 
 
-@_command("load-json", _STORE, _argument("--batches", required=True, help="Parquet table of JSON record batches"))
+@_command("load-json", _STORE, _argument("--batches", required=True, help="folder of .json files with one array each"))
 def _load_json(spark: SparkSession, options: Namespace) -> object:
     """Merge handed-over JSON batches into the daily table."""
-    batches = spark.read.schema(tables.RECORD_BATCHES.schema).parquet(options.batches)
-    return load_record_batches(Store(spark, options.store), batches)
+    return load_record_batches(Store(spark, options.store), read_json_folder(spark, options.batches))
 
 
 @_command(

@@ -26,17 +26,19 @@ def apply_corrections(store: Store, quotes: DataFrame, rule: RsiRule = DEFAULT_R
     a job that was started again could no longer tell which of them had changed.
     """
     bar = ["ticker", "date", "close"]
-    checked = with_reject_reason(quotes, MARKET_DATA)
-    stored = store[MARKET_DATA].read().select(*bar)
-    winners = last_per_key(accepted(checked), MARKET_DATA.key, ARRIVAL_ORDER).select(*bar)
-    with cached(to_stored_types(winners, MARKET_DATA)) as winners:
-        # With the large table on the left of a semi join, Spark can broadcast a small batch and not shuffle it.
-        touched = checkpointed(winners.join(stored.join(winners, bar, "left_semi"), bar, "left_anti"))
+    daily = store[MARKET_DATA]
+    with cached(with_reject_reason(quotes, MARKET_DATA)) as checked:
+        days = DateRange(*accepted(checked).agg(F.min("date"), F.max("date")).first())
+        if days.first is not None:
+            winners = last_per_key(accepted(checked), MARKET_DATA.key, ARRIVAL_ORDER).select(*bar)
+            touched = checkpointed(to_stored_types(winners, MARKET_DATA).join(daily.read(days), bar, "left_anti"))
+            since = touched.groupBy("ticker").agg(week_ending(F.min("date")).alias("since"))
 
-    since = touched.groupBy("ticker").agg(week_ending(F.min("date")).alias("since"))
-    untouched = stored.join(since, "ticker", "left_semi").join(touched, list(MARKET_DATA.key), "left_anti")
-    _rewrite_from(store, weekly_closes(untouched.unionByName(touched)), since, rule)
-    return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER)
+            # A touched bar sorts just after the stored bar of its day, which overrides that one without a join.
+            order = 2 * F.unix_date("date")
+            bars = daily.read().select(*bar, order.alias("order")).union(touched.select(*bar, order + 1))
+            _rewrite_from(store, weekly_closes(bars, order="order"), since, rule)
+        return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER)
 
 
 def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE) -> None:
@@ -63,7 +65,7 @@ def ensure_current_rsi(store: Store, rule: RsiRule = DEFAULT_RULE) -> None:
 
 
 def _rewrite_from(store: Store, closes: DataFrame, since: DataFrame, rule: RsiRule) -> None:
-    """Run the index over whole series, and store each from the week that `since` gives for its ticker."""
-    weeks = with_rsi(closes, "week_start", rule).join(since, "ticker").where(F.col("week_start") >= F.col("since"))
+    """Run the index over the whole series of the tickers in `since`, and store each from its week there."""
+    weeks = with_rsi(closes.join(since, "ticker"), "week_start", rule).where(F.col("week_start") >= F.col("since"))
     with cached(weeks.select(*RSI_CURRENT.columns)) as refreshed:
         store[RSI_CURRENT].upsert(refreshed)

@@ -1,6 +1,5 @@
 """Getting daily bars into the store."""
 
-from contextlib import ExitStack
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from tickloom.functions.dates import ingest_range
 from tickloom.jobs.runlog import run_logged
 from tickloom.operators.conform import REJECT_REASON, with_reject_reason
 from tickloom.operators.filters import Tickers, log_for_tickers, tickers_without_rows
-from tickloom.session import cached
+from tickloom.session import cached, caches
 from tickloom.sources.json_records import parse_batches, unreadable_batches
 from tickloom.sources.quotes import ARRIVAL_ORDER, csv_quotes, fallback_downloads, feed_quotes, json_quotes
 from tickloom.sources.vendor_csv import parse_downloads, skipped_downloads
@@ -44,14 +43,16 @@ def ingest_quotes(
     days = ingest_range(run_date, backfill)
 
     def attempt() -> LoadResult:
-        quotes = log_for_tickers(feed_quotes(feed).where(days.covers("date")), tickers)
-        problems = []
-        with ExitStack() as caches:
+        with caches() as keep:
+            quotes = log_for_tickers(feed_quotes(feed).where(days.covers("date")), tickers)
+            # One week is a sliver of the feed and worth caching. All history is quicker to scan again.
+            quotes = quotes if backfill else keep(quotes)
+            problems = []
             if downloads is not None:
-                needed = caches.enter_context(cached(fallback_downloads(log_for_tickers(downloads, tickers), quotes)))
-                parsed = caches.enter_context(cached(csv_quotes(parse_downloads(needed)).where(days.covers("date"))))
-                quotes = quotes.unionByName(parsed)
+                needed = keep(fallback_downloads(log_for_tickers(downloads, tickers), quotes))
+                quotes = quotes.unionByName(keep(csv_quotes(parse_downloads(needed)).where(days.covers("date"))))
                 problems.append((VENDOR_FILES.name, skipped_downloads(needed)))
+
             result = merge_quotes(store, quotes.withColumn("run_date", F.lit(run_date)))
             silent = tickers_without_rows(quotes, tickers).withColumn("run_date", F.lit(run_date))
             store.quarantine(*problems, (WATCHLIST.name, silent.withColumn(REJECT_REASON, F.lit("no_data"))))

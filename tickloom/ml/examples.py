@@ -68,7 +68,10 @@ def balanced_weight(sizes: Mapping[str, int], target: str = "signal") -> Column:
 
 def class_balance(examples: DataFrame) -> DataFrame:
     """Each class's code, examples, tickers, share and balancing weight."""
-    classes = examples.groupBy("signal").agg(F.count("*").alias("examples"), F.count_distinct("ticker").alias("tickers"))
+    classes = examples.groupBy("signal").agg(
+        F.count("*").alias("examples"), F.count_distinct("ticker").alias("tickers")
+    )
+    # Folding the three rows into one gives their total without a second pass over the examples.
     totals = classes.agg(F.sum("examples").alias("total"), F.collect_list(F.struct("*")).alias("classes"))
     return totals.select("total", F.size("classes").alias("present"), F.inline("classes")).select(
         "signal",

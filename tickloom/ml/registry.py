@@ -1,6 +1,8 @@
 """The model registry: numbered versions under a name, their stages, and the choice of the one to score with."""
 
 import logging
+from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -25,6 +27,8 @@ PRODUCTION, STAGING, ARCHIVED = "Production", "Staging", "Archived"
 
 TIERS = ("production", "latest_version", "latest_run")
 
+_MODEL = ("version", "run_id", "model_path")
+
 
 class LoadedModel(NamedTuple):
     """A model and where it came from. `version` is None for the model of a run that was never registered."""
@@ -54,10 +58,11 @@ def register_pending(store: Store, runs: DataFrame) -> int:
 
 def pending_versions(runs: DataFrame, versions: DataFrame) -> DataFrame:
     """Registry rows for the unregistered finished runs. Each name's follow its highest version in order of start."""
+    started = F.timestamp_diff("MICROSECOND", timestamp_literal(date(1970, 1, 1)), "start_time")
     pending = (
         runs.where((F.col("status") == FINISHED) & F.col("model_path").isNotNull())
         .select(F.col("experiment").alias("name"), "run_id", "model_path", "start_time")
-        .transform(with_order_slices, F.timestamp_diff("MILLISECOND", timestamp_literal(utc_now()), "start_time"))
+        .transform(with_order_slices, started)
         .join(versions.select("run_id").distinct(), "run_id", "left_anti")
     )
     highest = versions.groupBy("name").agg(F.max("version").alias("version"))
@@ -83,11 +88,11 @@ def model_candidates(versions: DataFrame, runs: DataFrame) -> DataFrame:
         last_per_key(versions, ["name"], by=["version"]),
         newest_runs.withColumn("version", F.lit(None).cast("int")),
     ]
-    first, second, third = (
-        rows.select("name", F.lit(rank).alias("preference"), F.lit(tier).alias("tier"), "version", "run_id", "model_path")
+    ranked = (
+        rows.withColumns({"preference": F.lit(rank), "tier": F.lit(tier)}).select("name", "preference", "tier", *_MODEL)
         for rank, (tier, rows) in enumerate(zip(TIERS, tiers))
     )
-    return first.union(second).union(third)
+    return reduce(DataFrame.union, ranked)
 
 
 def resolve_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def resolve_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
     return winners.select(
         "name",
         F.when(lost, "none").otherwise(F.col("tier")).alias("tier"),
-        *(F.when(~lost, F.col(name)).alias(name) for name in ("version", "run_id", "model_path")),
+        *(F.when(~lost, F.col(name)).alias(name) for name in _MODEL),
     )
 
 

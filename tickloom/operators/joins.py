@@ -3,36 +3,37 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 2_000_000
-MAX_SALTED_KEYS = 1_000
+from tickloom.session import shuffle_partitions
+
+# A key with fewer rows than this is never worth splitting, and no more keys than this are split.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, min_hot_rows: int = MIN_HOT_ROWS
 ) -> DataFrame:
     """Join `rows` to a lookup with one row per key, spreading each hot key over as many tasks as it needs.
 
     `how` is inner, left, left_semi or left_anti. Hot keys are counted first, and only their lookup rows are
-    repeated. Salting changes the balance and never the result, so keys beyond the hottest thousand are simply
-    joined as they are. Spark still broadcasts the lookup whenever its measured size allows.
+    repeated. Salting changes the balance and never the result. Spark still broadcasts the lookup whenever its
+    measured size allows.
 
     Adaptive execution cannot be left to do this: it splits no join that has an aggregate on one side, and a
     lookup nearly always is one.
     """
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > rows_per_task)
-    hottest = sizes.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    if not hottest:
+    pieces = _pieces_of_hot_keys(rows, key_hash, min_hot_rows)
+    if not pieces:
         return rows.join(lookup, list(keys), how)
 
-    hashes = [row["hash"] for row in hottest]
-    tasks = [math.ceil(row["count"] / rows_per_task) for row in hottest]
-    salts = F.when(key_hash.isin(hashes), F.map_from_arrays(F.lit(hashes), F.lit(tasks))[key_hash]).otherwise(1)
-    # Unlike a random number, the partition id is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    by_hash = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
+    salts = F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1)
+    # Unlike a random number, this is the same when a lost task is run again. The partition id parts exact copies.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -53,3 +54,14 @@ def asof_join(rows: DataFrame, series: DataFrame, day: str, series_day: str, max
     if max_age is not None:
         answers = answers.where(F.datediff(day, F.col("_match")[series_day]) <= max_age)
     return lookup_join(rows, answers.select("ticker", day, "_match.*"), ["ticker", day], "left")
+
+
+def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, min_hot_rows: int) -> dict[int, int]:
+    """For the hash of each hot key, how many pieces bring it down to a quarter of one task's fair share."""
+    all_keys = Observation()
+    sizes = rows.groupBy(key_hash).count().observe(all_keys, F.sum("count").alias("rows"))
+    largest = sizes.where(F.col("count") >= min_hot_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not largest:
+        return {}
+    piece = max(all_keys.get["rows"] / shuffle_partitions(rows.sparkSession) / 4, 1)
+    return {key: math.ceil(size / piece) for key, size in largest if size > piece}

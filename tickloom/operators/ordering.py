@@ -6,6 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.session import shuffle_partitions
+
 SLICE = "_slice"
 
 
@@ -45,12 +47,12 @@ def with_order_slices(rows: DataFrame, position: Column, slices: int | None = No
     A slice holds about one task's share of all rows, so a key and slice together do too, however hot the key.
     Finding the cuts reads the one column, without a shuffle. They affect balance only, never a result.
     """
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or shuffle_partitions(rows.sparkSession)
     placed = rows.withColumn("_position", position.cast("double"))
     cuts = placed.approxQuantile("_position", [step / slices for step in range(1, slices + 1)], 0.25 / slices)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol=SLICE)
-    return bucketizer.transform(placed).drop("_position")
+    return bucketizer.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
 def number_rows(

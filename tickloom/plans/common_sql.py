@@ -130,7 +130,8 @@ SCORABLE_WEEKS = """
            coalesce(stddev_samp(close) OVER four / nullif(avg(close) OVER four, 0), 0.02) AS volatility,
            CAST(rsi - lag(rsi) OVER series AS DOUBLE) AS rsi_momentum,
            avg(close) OVER twenty AS band_middle,
-           CASE WHEN min(close) OVER twenty < max(close) OVER twenty THEN stddev_samp(close) OVER twenty END AS band_unit
+           CASE WHEN min(close) OVER twenty < max(close) OVER twenty
+                THEN stddev_samp(close) OVER twenty END AS band_unit
     FROM rsi_weekly WHERE rsi IS NOT NULL
     WINDOW series AS (PARTITION BY ticker ORDER BY week_start),
            four AS (series ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),

@@ -60,13 +60,16 @@ INGEST_OUTCOMES = f"""
            CASE WHEN has_quotes THEN CAST(valid_quotes AS INTEGER) END AS records_processed
     FROM runs"""
 
-JSON_RECORDS = r"""
-    WITH batches AS (
-        SELECT batch_id, json_extract(CASE WHEN json_valid(payload) THEN payload END, '$[*]') AS records
-        FROM (SELECT DISTINCT * FROM record_batches)),
-    records AS (
+JSON_BATCHES = """
+    SELECT batch_id, json_extract(document, '$[*]') AS records,
+           coalesce(json_type(document) = 'ARRAY', false)
+               AND list_filter(records, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT') = [] AS readable
+    FROM (SELECT DISTINCT batch_id, CASE WHEN json_valid(payload) THEN payload END AS document FROM record_batches)"""
+
+JSON_RECORDS = rf"""
+    WITH records AS (
         SELECT batch_id, CAST(generate_subscripts(records, 1) AS INTEGER) AS position, unnest(records) AS record
-        FROM batches WHERE list_bool_and(list_transform(records, lambda item: json_type(item) IS NOT DISTINCT FROM 'OBJECT')))
+        FROM ({JSON_BATCHES}) WHERE readable)
     SELECT batch_id, position, record ->> 'ticker' AS ticker,
            TRY_CAST(regexp_extract(record ->> 'date', '^\d\d\d\d-\d\d-\d\d') AS DATE) AS date,
            TRY_CAST(record ->> 'open' AS DOUBLE) AS open, TRY_CAST(record ->> 'high' AS DOUBLE) AS high,
@@ -77,9 +80,12 @@ JSON_RECORDS = r"""
 BARS_AFTER_JSON_LOAD = f"""
     SELECT {_BAR}, batch_id FROM ({merged_bars(winning_quotes(JSON_RECORDS, "batch_id DESC, position DESC"))})"""
 
+QUOTE_REJECT_REASON = f"""
+    CASE WHEN ticker IS NULL OR length(ticker) > 10 THEN 'ticker' WHEN date IS NULL THEN 'date'
+         WHEN NOT ({HAS_PRICES}) THEN 'price' WHEN volume IS NULL THEN 'volume' END"""
+
 CONFORMED_QUOTES = f"""
-    SELECT *, CASE WHEN ticker IS NULL OR length(ticker) > 10 THEN 'ticker' WHEN date IS NULL THEN 'date'
-                   WHEN NOT ({HAS_PRICES}) THEN 'price' WHEN volume IS NULL THEN 'volume' END AS reject_reason
+    SELECT *, {QUOTE_REJECT_REASON} AS reject_reason
     FROM (SELECT quote_id, ticker, date, {STORED_OHLCV} FROM quote_feed)"""
 
 CSV_QUOTES = CSV_LINES

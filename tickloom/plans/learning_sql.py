@@ -29,7 +29,8 @@ FORECAST_CASES = f"""
         WHERE later.signal IN {CLASSES})
     SELECT * FROM (
         SELECT ticker, week_start, quarter_start,
-               (SELECT count(*) FROM cases past WHERE past.week_start + 7 < due.quarter_start) AS train_rows, next_signal
+               (SELECT count(*) FROM cases past WHERE past.week_start + 7 < due.quarter_start) AS train_rows,
+               next_signal
         FROM cases due WHERE year(week_start) = 2021)
     WHERE train_rows > 0"""
 
@@ -38,6 +39,7 @@ _RECENT_BARS = winning_quotes(f"{FEED_QUOTES} WHERE {WATCHED} AND date BETWEEN D
 NEWEST_WEEKS_FROM_QUOTES = f"""
     WITH scorable AS (
         SELECT * FROM ({with_rsi(candles(_RECENT_BARS))})
-        QUALIFY avg(volume) OVER (PARTITION BY ticker ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) <> 0)
+        WINDOW four AS (PARTITION BY ticker ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+        QUALIFY avg(volume) OVER four <> 0)
     SELECT ticker, week_start, close, {as_printed("rsi", "DECIMAL(5,2)")} AS rsi, signal AS actual_signal
     FROM scorable QUALIFY week_start = max(week_start) OVER (PARTITION BY ticker)"""

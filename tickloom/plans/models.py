@@ -1,11 +1,14 @@
 """Plans over the logs of past models: their runs, their versions and their predictions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.ml import evaluation, registry, tracking
 from tickloom.ml.examples import labelled_examples
 from tickloom.operators import predictions
+from tickloom.operators.features import weekly_features
 from tickloom.plans.trial import trial_store
 from tickloom.reports import models
 from tickloom.sources.datasets import read_table, read_tables
@@ -36,9 +39,8 @@ def resolve_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters and metrics of all training runs, stored as two long tables and read back as one."""
-    store, runs = Store.scratch(spark), read_table(spark, data_dir, TRAINING_RUNS)
-    store[RUN_PARAMS].overwrite(tracking.run_params(runs))
-    store[RUN_METRICS].overwrite(tracking.run_metrics(runs))
+    store = Store.scratch(spark)
+    tracking.record_entries(store, read_table(spark, data_dir, TRAINING_RUNS))
     return tracking.run_entries(store[RUN_PARAMS].read(), store[RUN_METRICS].read())
 
 
@@ -87,3 +89,8 @@ def stale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each feature by class."""
     return models.feature_quantiles(labelled_examples(read_table(spark, data_dir, RSI_WEEKLY)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, trained_through: date = date(2020, 12, 31)) -> DataFrame:
+    """How far each feature's distribution has moved, quarter by quarter, since a model was trained."""
+    return models.feature_drift(weekly_features(read_table(spark, data_dir, RSI_WEEKLY)), trained_through)

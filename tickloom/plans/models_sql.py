@@ -31,7 +31,8 @@ RUN_ENTRIES = """
                CAST(NULL AS DOUBLE) AS number_value, position
         FROM training_runs, unnest(params) WITH ORDINALITY AS listed(entry, position)
         UNION ALL
-        SELECT run_id, experiment, 'metric', entry.key, NULL, CASE WHEN NOT isnan(entry.value) THEN entry.value END, position
+        SELECT run_id, experiment, 'metric', entry.key, NULL,
+               CASE WHEN NOT isnan(entry.value) THEN entry.value END, position
         FROM training_runs, unnest(metrics) WITH ORDINALITY AS listed(entry, position))
     SELECT run_id, experiment, kind, entry_key, last(text_value ORDER BY position) AS text_value,
            last(number_value ORDER BY position) AS number_value, CAST(count(*) AS INTEGER) AS times_logged

@@ -12,10 +12,12 @@ from tickloom.tables import (
     MARKET_DATA,
     MODEL_PREDICTIONS,
     QUOTE_FEED,
+    RECORD_BATCHES,
     RSI_WEEKLY,
     TRADING_SIGNALS,
     VENDOR_FILES,
     WATCHLIST,
+    WEEKLY_UPDATES,
 )
 
 
@@ -55,6 +57,11 @@ def signal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.signal_streaks(read_table(spark, data_dir, RSI_WEEKLY))
 
 
+def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades, from a BUY to the next SELL, that following the stored signals would have given."""
+    return market.round_trips(read_table(spark, data_dir, RSI_WEEKLY))
+
+
 def weekly_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's signal counts, mean RSI, risers and fallers across all tickers."""
     return market.market_breadth(read_table(spark, data_dir, RSI_WEEKLY))
@@ -70,6 +77,17 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bar_gaps(read_table(spark, data_dir, MARKET_DATA))
 
 
+def bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that cannot be right, such as those after an unadjusted share split."""
+    return quality.bar_anomalies(read_table(spark, data_dir, MARKET_DATA))
+
+
+def input_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full load of each raw input would quarantine, by reason."""
+    inputs = read_tables(spark, data_dir, QUOTE_FEED, VENDOR_FILES, RECORD_BATCHES, WEEKLY_UPDATES)
+    return quality.input_rejects(*inputs)
+
+
 def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how late the feed revises each day's close."""
     return quality.quote_revisions(read_table(spark, data_dir, QUOTE_FEED))

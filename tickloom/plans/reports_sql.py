@@ -1,6 +1,7 @@
 """What the report plans return, in DuckDB SQL."""
 
-from tickloom.plans.common_sql import CLASSES, CSV_LINES, WATCHED, as_printed, signal_of
+from tickloom.plans.common_sql import CLASSES, CSV_LINES, HAS_PRICES, STORED_OHLCV, WATCHED, as_printed, signal_of
+from tickloom.plans.ingest_sql import JSON_BATCHES, JSON_RECORDS, QUOTE_REJECT_REASON
 
 LATEST_SIGNALS = """
     SELECT ticker, signal, rsi, price, confidence, signal_date FROM trading_signals
@@ -123,3 +124,51 @@ EXACT_FEED_SUMMARY = """
            count(DISTINCT (ticker, date)) AS bars
     FROM (SELECT *, strftime(fetched_at, '%Y-%m') AS month FROM quote_feed)
     WHERE ticker IS NOT NULL AND date IS NOT NULL GROUP BY ROLLUP (month)"""
+
+ROUND_TRIPS = """
+    WITH buys AS (
+        SELECT ticker, week_start, close,
+               (SELECT min(week_start) FROM rsi_weekly later
+                WHERE later.ticker = w.ticker AND later.week_start > w.week_start AND signal = 'SELL') AS exit_week
+        FROM rsi_weekly w WHERE signal = 'BUY')
+    SELECT buys.ticker, buys.week_start AS entry_week, buys.close AS entry_close, exit_week, exits.close AS exit_close,
+           (exit_close - entry_close) / nullif(entry_close, 0) * 100 AS return_pct
+    FROM buys LEFT JOIN rsi_weekly exits ON exits.ticker = buys.ticker AND exits.week_start = exit_week
+    QUALIFY entry_week = min(entry_week) OVER (PARTITION BY buys.ticker, exit_week)"""
+
+BAR_ANOMALIES = """
+    WITH bars AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close FROM market_data)
+    SELECT ticker, date, anomaly, prev_close, open, high, low, close, volume FROM (
+        SELECT *, 'price_not_positive' AS anomaly FROM bars WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+        UNION ALL SELECT *, 'high_below_low' FROM bars WHERE high < low
+        UNION ALL SELECT *, 'outside_range' FROM bars
+                  WHERE high >= low AND (least(open, close) < low OR greatest(open, close) > high)
+        UNION ALL SELECT *, 'negative_volume' FROM bars WHERE volume < 0
+        UNION ALL SELECT *, 'suspected_split' FROM bars
+                  WHERE close > 0 AND prev_close > 0 AND (close >= 1.8 * prev_close OR prev_close >= 1.8 * close))"""
+
+INPUT_REJECTS = rf"""
+    WITH quotes AS (
+        SELECT 'quote_feed' AS input, ticker, date, {STORED_OHLCV} FROM quote_feed
+        UNION ALL SELECT 'vendor_files', ticker, date, {STORED_OHLCV} FROM ({CSV_LINES})
+        UNION ALL SELECT 'record_batches', ticker, date, {STORED_OHLCV} FROM ({JSON_RECORDS})),
+    reasons AS (
+        SELECT input, 'record' AS unit, {QUOTE_REJECT_REASON} AS reason FROM quotes
+        UNION ALL
+        SELECT 'vendor_files', 'file',
+               CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+                    WHEN NOT regexp_matches(coalesce(body, ''), '\S') THEN 'empty'
+                    WHEN NOT list_has_all(string_split(regexp_extract(body, '[^\r\n]*\S[^\r\n]*'), ','),
+                                          ['Date', 'Open', 'High', 'Low', 'Close', 'Volume']) THEN 'missing_columns' END
+        FROM (SELECT DISTINCT * FROM vendor_files)
+        UNION ALL
+        SELECT 'record_batches', 'file', 'unreadable_payload' FROM ({JSON_BATCHES}) WHERE NOT readable
+        UNION ALL
+        SELECT 'weekly_updates', 'record',
+               CASE WHEN ticker IS NULL OR length(ticker) > 10 THEN 'ticker' WHEN week_start IS NULL THEN 'week_start'
+                    WHEN week_end IS NULL THEN 'week_end' WHEN NOT ({HAS_PRICES}) THEN 'price'
+                    WHEN volume IS NULL THEN 'volume'
+                    WHEN NOT isnan(rsi) AND {as_printed("rsi", "DECIMAL(5,2)")} IS NULL THEN 'rsi'
+                    WHEN length(signal) > 10 THEN 'signal' END
+        FROM (SELECT * REPLACE ({STORED_OHLCV}) FROM weekly_updates))
+    SELECT *, count(*) AS rejects FROM reasons WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -20,7 +20,8 @@ def _weeks_of_runs(run_dates: str) -> str:
     """The weeks that each run computes from its lookback, or from all bars if that is empty."""
     bars = f"""
         SELECT run_date, market_data.*
-        FROM (SELECT run_date, EXISTS (SELECT 1 FROM market_data WHERE date BETWEEN run_date - 180 AND run_date) AS has_bars
+        FROM (SELECT run_date,
+                     EXISTS (SELECT 1 FROM market_data WHERE date BETWEEN run_date - 180 AND run_date) AS has_bars
               FROM ({run_dates}))
         JOIN market_data ON date BETWEEN run_date - 180 AND run_date OR NOT has_bars"""
     keys = "ticker, run_date"

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.labels import BUY, SELL, SIGNALS, is_known
+from tickloom.functions.labels import BUY, SELL, SIGNALS, is_actionable, is_known
 from tickloom.functions.numbers import percent_change
 from tickloom.functions.rsi import classify_signal
 from tickloom.operators.filters import Tickers, for_tickers
@@ -48,7 +48,8 @@ def threshold_sweep(weekly: DataFrame, buy_below: Sequence[int], sell_above: Seq
             )
         )
     weeks = weekly.withColumn("rsi", F.col("rsi").cast("double"))
-    return weeks.groupBy("ticker").agg(F.array(*outcomes).alias("outcomes")).select("ticker", F.inline_outer("outcomes"))
+    tickers = weeks.groupBy("ticker").agg(F.array(*outcomes).alias("outcomes"))
+    return tickers.select("ticker", F.inline_outer("outcomes"))
 
 
 def signal_streaks(weekly: DataFrame) -> DataFrame:
@@ -71,6 +72,25 @@ def signal_streaks(weekly: DataFrame) -> DataFrame:
     )
 
 
+def round_trips(weekly: DataFrame) -> DataFrame:
+    """The trades of someone who follows the signals: buy at a BUY week's close, and sell at the next SELL week's.
+
+    A BUY while holding and a SELL while not holding are passed over. A trade that is still open has no exit.
+    """
+    series = series_window()
+    calls = weekly.where(is_actionable()).withColumn("previous", F.lag("signal", default=SELL).over(series))
+    trades = calls.where(F.col("signal") != F.col("previous")).select(
+        "ticker",
+        "signal",
+        F.col("week_start").alias("entry_week"),
+        F.col("close").alias("entry_close"),
+        F.lead("week_start").over(series).alias("exit_week"),
+        F.lead("close").over(series).alias("exit_close"),
+    )
+    entries = trades.where(F.col("signal") == BUY).drop("signal")
+    return entries.withColumn("return_pct", percent_change(F.col("entry_close"), F.col("exit_close")))
+
+
 def market_breadth(weekly: DataFrame) -> DataFrame:
     """Each week across all tickers: its signals, mean RSI, and how many closes rose or fell."""
     return (

@@ -1,6 +1,7 @@
 """Reports on what the models were fed and what they predicted."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from tickloom.operators.features import FEATURES
 from tickloom.operators.joins import asof_join
 from tickloom.operators.ordering import last_per_key
 from tickloom.reports.market import SKETCH_ACCURACY
+from tickloom.session import checkpointed
 
 MODEL = ("model_name", "model_version")
 
+_DECILES = 10
+
 
 def prediction_cells(predictions: DataFrame, weekly: DataFrame) -> DataFrame:
     """Each model's logged predictions counted by `actual` and `predicted` class, where both are known classes."""
@@ -96,6 +100,34 @@ def feature_quantiles(examples: DataFrame, percentiles: Sequence[int] = (5, 25,
     )
 
 
+def feature_drift(features: DataFrame, trained_through: date) -> DataFrame:
+    """How far each feature has moved, in each later quarter, from the weeks that a model was trained on.
+
+    `psi` is the population stability index over the training weeks' deciles, with half a row added to each so that
+    none is empty. By convention, below 0.1 is stable, and above 0.25 calls for retraining.
+    """
+    trained = F.col("week_start") <= F.lit(trained_through)
+    # The training weeks form the quarter null.
+    weeks = features.select(F.when(~trained, F.trunc("week_start", "quarter")).alias("quarter_start"), *FEATURES)
+    baseline = F.col("quarter_start").isNull()
+    shares = [decile / _DECILES for decile in range(1, _DECILES)]
+    cuts = weeks.where(baseline).approxQuantile(list(FEATURES), shares, 1 / SKETCH_ACCURACY)
+    deciles = {
+        name: sum(((F.col(name) > cut).cast("int") for cut in limits), F.lit(0)) for name, limits in zip(FEATURES, cuts)
+    }
+    smoothed = ((F.count_if(F.col("decile") == n) + 0.5) / (F.count("*") + _DECILES / 2) for n in range(_DECILES))
+    histograms = checkpointed(
+        weeks.withColumns(deciles)
+        .unpivot("quarter_start", list(FEATURES), "feature", "decile")
+        .groupBy("feature", "quarter_start")
+        .agg(F.count("*").alias("weeks"), F.array(*smoothed).alias("shares"))
+    )
+    expected = histograms.where(baseline).select("feature", F.col("shares").alias("expected"))
+    terms = F.zip_with("shares", "expected", lambda share, before: (share - before) * F.log(share / before))
+    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi")
+    return histograms.where(~baseline).join(expected, "feature").select("feature", "quarter_start", "weeks", psi)
+
+
 def _by_day(predictions: DataFrame) -> DataFrame:
     """Add `week_start`: the day that a prediction is dated with, which names the week it scored."""
     return predictions.withColumn("week_start", F.col("prediction_date").cast("date"))
@@ -103,6 +135,6 @@ def _by_day(predictions: DataFrame) -> DataFrame:
 
 def _with_truth(predictions: DataFrame, weekly: DataFrame) -> DataFrame:
     """Predictions beside their week's stored label. Reruns are counted first, so they cannot skew the join."""
-    counted = _by_day(predictions).groupBy(*MODEL, "ticker", "week_start", F.col("prediction").alias("predicted")).count()
-    truth = weekly.select("ticker", "week_start", F.col("signal").alias("actual"))
-    return counted.join(truth, ["ticker", "week_start"], "left")
+    week = ["ticker", "week_start"]
+    counted = _by_day(predictions).groupBy(*MODEL, *week, F.col("prediction").alias("predicted")).count()
+    return counted.join(weekly.select(*week, F.col("signal").alias("actual")), week, "left")

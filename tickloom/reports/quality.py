@@ -1,13 +1,29 @@
 """Reports on how complete and how trustworthy the quotes are."""
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import week_ending, weekdays_between
 from tickloom.functions.numbers import finite, fits, to_exact
+from tickloom.operators.conform import REJECT_REASON, rejected, with_reject_reason
 from tickloom.operators.ordering import SLICE, last_per_key, series_window, with_order_slices
+from tickloom.sources.json_records import parse_batches, unreadable_batches
 from tickloom.sources.quotes import ARRIVAL_ORDER
-from tickloom.tables import PRICE
+from tickloom.sources.vendor_csv import parse_downloads, skipped_downloads
+from tickloom.tables import (
+    MARKET_DATA,
+    OHLCV,
+    PRICE,
+    PRICE_COLUMNS,
+    QUOTE_FEED,
+    RECORD_BATCHES,
+    RSI_WEEKLY,
+    VENDOR_FILES,
+    WEEKLY_UPDATES,
+)
 
 _BAR = ["ticker", "date"]
 
@@ -17,7 +33,8 @@ _SKETCH_BITS = 14
 
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """The holes within each ticker's history, in weekdays and in whole weeks. Holidays count as missing."""
-    steps = bars.select("ticker", F.lag("date").over(series_window("date")), "date").toDF("ticker", "prev_date", "next_date")
+    previous = F.lag("date").over(series_window("date"))
+    steps = bars.select("ticker", previous.alias("prev_date"), F.col("date").alias("next_date"))
     weeks_apart = (F.datediff(week_ending("next_date"), week_ending("prev_date")) / 7).cast("int")
     gaps = steps.withColumns(
         {
@@ -28,6 +45,27 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_weekdays") > 0)
 
 
+def bar_anomalies(bars: DataFrame, jump_factor: float = 1.8) -> DataFrame:
+    """One row per bar and `anomaly`, for values that fit their columns but cannot be right.
+
+    A close that is `jump_factor` times the previous one, or that much smaller, usually is a share split that the
+    source did not adjust for. It throws RSI to an extreme for months.
+    """
+    close, previous = F.col("close"), F.col("prev_close")
+    low, high = F.col("low"), F.col("high")
+    smaller, larger = F.least(close, previous), F.greatest(close, previous)
+    tests = {
+        "price_not_positive": F.least(*PRICE_COLUMNS) <= 0,
+        "high_below_low": high < low,
+        "outside_range": (high >= low) & ~(F.col("open").between(low, high) & close.between(low, high)),
+        "negative_volume": F.col("volume") < 0,
+        "suspected_split": (smaller > 0) & (larger >= smaller * Decimal(str(jump_factor))),
+    }
+    followed = bars.withColumn("prev_close", F.lag("close").over(series_window("date")))
+    found = F.explode(F.array(*(F.when(test, name) for name, test in tests.items()))).alias("anomaly")
+    return followed.select("ticker", "date", found, "prev_close", *OHLCV).where(F.col("anomaly").isNotNull())
+
+
 def quote_revisions(feed: DataFrame, slices: int | None = None) -> DataFrame:
     """For each bar, how often the feed changed its close and how many days after the bar's date it settled.
 
@@ -80,6 +118,21 @@ def reconcile_closes(csv_quotes: DataFrame, feed_quotes: DataFrame) -> DataFrame
     return both.withColumn("outcome", outcome.otherwise("differs"))
 
 
+def input_rejects(feed: DataFrame, downloads: DataFrame, batches: DataFrame, updates: DataFrame) -> DataFrame:
+    """How many files and records of each raw input a full load would quarantine, by reason. It writes nothing."""
+    rejects = {
+        (QUOTE_FEED, "record"): rejected(with_reject_reason(feed, MARKET_DATA)),
+        (VENDOR_FILES, "file"): skipped_downloads(downloads),
+        (VENDOR_FILES, "record"): rejected(with_reject_reason(parse_downloads(downloads), MARKET_DATA)),
+        (RECORD_BATCHES, "file"): unreadable_batches(batches),
+        (RECORD_BATCHES, "record"): rejected(with_reject_reason(parse_batches(batches), MARKET_DATA)),
+        (WEEKLY_UPDATES, "record"): rejected(with_reject_reason(updates, RSI_WEEKLY)),
+    }
+    tagged = (rows.select(F.lit(spec.name), F.lit(unit), REJECT_REASON) for (spec, unit), rows in rejects.items())
+    reasons = reduce(DataFrame.union, tagged).toDF("input", "unit", "reason")
+    return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("rejects"))
+
+
 def feed_summary(feed: DataFrame) -> DataFrame:
     """Deliveries and approximate distinct tickers and bars, by month of arrival and for 'all'.
 

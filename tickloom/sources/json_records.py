@@ -8,6 +8,7 @@ from tickloom.functions.dates import parse_leading_date
 from tickloom.functions.numbers import parse_number, parse_whole_number
 from tickloom.functions.payloads import parse_whole_json
 from tickloom.operators.conform import REJECT_REASON
+from tickloom.sources.text_files import read_whole_files
 from tickloom.store.folders import Mode, OutputFolder
 from tickloom.tables import BAR_COLUMNS, MARKET_DATA, PRICE_COLUMNS, ddl
 
@@ -37,6 +38,11 @@ def unreadable_batches(batches: DataFrame) -> DataFrame:
     return unreadable.withColumn(REJECT_REASON, F.lit("unreadable_payload"))
 
 
+def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`.json` files that each hold one array, as batches. A file that was modified later arrived later."""
+    return read_whole_files(spark, folder, "json").select("arrival", "text").toDF("batch_id", "payload")
+
+
 def export_bars(bars: DataFrame, folder: str) -> str:
     """Write bars as JSON Lines with ISO dates, and return the path of the files.
 

@@ -11,8 +11,12 @@ from tickloom.tables import BAR_COLUMNS, QUOTE_FEED
 
 
 def read_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivery in the folder and below. Files that cannot be read are passed over; see `skipped_files`."""
-    return spark.read.schema(QUOTE_FEED.schema).options(ignoreCorruptFiles=True, recursiveFileLookup=True).parquet(folder)
+    """Every delivery in the folder. Files that cannot be read are passed over; see `skipped_files`.
+
+    Columns are matched by name in any case (`Close` serves as `close`), and others are not read. Subfolders such
+    as `ticker=AAA` or `date=2022-01-03` supply that column, and are pruned by filters on it.
+    """
+    return spark.read.schema(QUOTE_FEED.schema).option("ignoreCorruptFiles", True).parquet(folder)
 
 
 def scan_quotes(landed: DataFrame, tickers: Tickers = None, days: DateRange = ALL_DAYS) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import parse_date
 from tickloom.functions.numbers import parse_number
 from tickloom.operators.conform import REJECT_REASON, accepted, rejected
-from tickloom.tables import OHLCV, TIMESTAMP
+from tickloom.sources.text_files import read_whole_files
+from tickloom.tables import OHLCV
 
 # The vendor's header for each column that is kept.
 HEADERS = {"date": "Date", "open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
@@ -46,18 +47,8 @@ def skipped_downloads(downloads: DataFrame) -> DataFrame:
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Files named `TICKER.csv`, at any depth, as downloads. A file that was modified later arrived later."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    modified = F.col("_metadata.file_modification_time")
-    tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1_000_000))
-    # Spark gives the name in URI escapes, among which a plus sign is no space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        (F.unix_millis(modified) * 1_000_000 + tie_break).alias("file_id"),
-        F.regexp_replace(name, r"\.csv\z", "").alias("ticker"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("body"),
-        modified.cast(TIMESTAMP).alias("fetched_at"),
-    )
+    files = read_whole_files(spark, folder, "csv").toDF("file_id", "ticker", "body")
+    return files.withColumn("http_status", F.lit(HTTP_OK))
 
 
 def _screened(downloads: DataFrame) -> DataFrame:

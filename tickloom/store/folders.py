@@ -88,11 +88,17 @@ class OutputFolder:
         self._files.create(self._hadoop_path(f"{self.path}/_done/{name}.{last_id}")).close()
 
     def superseded(self) -> list[str]:
-        """The data folders that later writes have replaced. They may be removed once no running job reads them."""
-        writes, present = self.writes(), set(self._names("*"))
+        """The folders that later writes have replaced or overtaken. They may go once no running job reads them."""
+        writes = self.writes()
+        finished = {write.name: write for write in writes}
         current = {path for paths in self.parts(writes).values() for path in paths}
-        written = [path for write in writes if write.name in present for path in self._folders_of(write).values()]
-        return [path for path in written if path not in current]
+        found = []
+        for name in self._names("[0-9]*-*-*"):
+            if name in finished:
+                found += [path for path in self._folders_of(finished[name]).values() if path not in current]
+            elif any(name.startswith(f"{write.number:06d}-") for write in writes):
+                found.append(f"{self.path}/{name}")
+        return found
 
     def _folders_of(self, write: Write) -> dict[date | None, str]:
         folder = f"{self.path}/{write.name}"

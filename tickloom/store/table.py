@@ -91,7 +91,8 @@ class Table:
         parts = self.folder.parts(writes)
         if any(period in parts for period in periods):
             batch = merge_rows(self._scan(parts, periods), batch, self.spec.key, self.spec.kept_on_update, replaces)
-        self._write(batch, Mode.REPLACE, writes)
+        # A merge usually touches one or two periods, which would leave most cores idle during the write.
+        self._write(batch, Mode.REPLACE, writes, shards=self.spark.sparkContext.defaultParallelism // len(periods))
 
     def compact(self) -> None:
         """Rewrite the table in well-sized files. Worth doing now and then for one that gets many small writes."""
@@ -117,13 +118,14 @@ class Table:
         }
         return to_stored_types(rows, self.spec).withColumns(defaults).select(*(field.name for field in self._fields))
 
-    def _write(self, rows: DataFrame, mode: Mode, after: list[Write], tag: str | None = None) -> int:
+    def _write(self, rows: DataFrame, mode: Mode, after: list[Write], tag: str | None = None, shards: int = 1) -> int:
         if tag is not None and any(write.tag == tag for write in after):
             return 0
         if self.spec.time_column:
             # Rebalancing splits a large period over many tasks and packs small ones together. Sorted by key, a
             # file's statistics let readers skip to a ticker.
-            rows = rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
+            placed = rows.withColumns({PERIOD: self.period, "_shard": F.pmod(F.hash("ticker"), F.lit(max(shards, 1)))})
+            rows = placed.hint("rebalance", PERIOD, "_shard").drop("_shard")
             rows = rows.sortWithinPartitions(PERIOD, *self.spec.key)
 
         last_id = F.lit(_last_id(after))

@@ -16,7 +16,7 @@ from tickloom.session import checkpointed
 from tickloom.sources.quotes import ARRIVAL_ORDER, feed_quotes
 from tickloom.store import Store
 from tickloom.streaming.runtime import start_batches
-from tickloom.tables import MARKET_DATA, PRICE, RSI_CURRENT, RSI_PROVISIONAL
+from tickloom.tables import MARKET_DATA, PRICE, RSI_PROVISIONAL
 
 
 def start_quote_ingest(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
