@@ -22,7 +22,7 @@ from tickloom.sources.json_records import (
     read_json_folder,
     unreadable_batches,
 )
-from tickloom.sources.quote_files import read_landed_quotes, scan_quotes, skipped_files
+from tickloom.sources.quote_files import read_landed_quotes, scan_quotes
 from tickloom.sources.vendor_csv import parse_downloads, read_csv_folder, skipped_downloads
 from tickloom.store import LoadResult
 from tickloom.tables import MARKET_DATA, QUOTE_FEED, RECORD_BATCHES, RSI_WEEKLY, VENDOR_FILES, WEEKLY_COLUMNS
@@ -97,11 +97,21 @@ def test_bad_quote_files_are_skipped_and_reported(spark, tmp_path):
     quotes = [wanted, wanted, quote(2, "a", "2022-01-03"), quote(3, "A", "2022-01-04"), quote(4, "A", None)]
     pq.write_table(arrow_table(QUOTE_FEED, quotes), tmp_path / "gut ä.parquet")
     (tmp_path / "empty.parquet").touch()
-    (tmp_path / "page.parquet").write_text("<html>Too many requests</html>")
+    (tmp_path / "web page.parquet").write_text("<html>Too many requests</html>")
 
     landed = read_landed_quotes(spark, str(tmp_path))
-    assert rows_of(scan_quotes(landed, ["A"], DateRange(last=day("2022-01-03"))), "ticker", "close") == [("A", INF)] * 2
-    assert [Path(path).name for (path,) in rows_of(skipped_files(landed), "path")] == ["empty.parquet", "page.parquet"]
+    scanned = scan_quotes(landed.feed, ["A"], DateRange(last=day("2022-01-03")))
+    assert rows_of(scanned, "ticker", "close") == [("A", INF)] * 2
+    assert [Path(path).name for (path,) in rows_of(landed.skipped, "path")] == ["empty.parquet", "web%20page.parquet"]
+
+
+def test_damage_inside_a_quote_file_is_an_error_and_not_a_silent_loss(spark, tmp_path):
+    path = tmp_path / "quotes.parquet"
+    pq.write_table(arrow_table(QUOTE_FEED, [quote(1, "A", "2022-01-03")]), path)
+    intact = path.read_bytes()
+    path.write_bytes(intact[:4] + b"\xff" * 40 + intact[44:])
+    with pytest.raises(Exception, match="quotes.parquet"):
+        read_landed_quotes(spark, str(tmp_path)).feed.collect()
 
 
 def test_a_vendors_headers_and_ticker_folders_give_the_standard_columns(spark, tmp_path):
@@ -109,7 +119,7 @@ def test_a_vendors_headers_and_ticker_folders_give_the_standard_columns(spark, t
     for ticker in "AB":
         (tmp_path / f"ticker={ticker}").mkdir()
         pq.write_table(pa.table({**numbers, "Date": [day("2022-01-03")]}), tmp_path / f"ticker={ticker}" / "0.parquet")
-    scanned = scan_quotes(read_landed_quotes(spark, str(tmp_path)), ["B"])
+    scanned = scan_quotes(read_landed_quotes(spark, str(tmp_path)).feed, ["B"])
     assert rows_of(scanned) == [("B", day("2022-01-03"), 1, 2, 3, 4, 5)]
 
 

@@ -147,6 +147,19 @@ def test_a_write_that_was_overtaken_is_refused(spark, daily):
     assert daily.read().count() == 6
 
 
+def test_an_append_that_was_overtaken_is_done_again_with_new_ids(spark, store):
+    table, rival = store[TRADING_SIGNALS], store[TRADING_SIGNALS]
+    write = table.folder.write
+
+    def write_after_rival(*arguments):
+        rival.append(new_signals(spark, "B"), tag="rival")
+        write(*arguments)
+
+    table.folder.write = write_after_rival
+    table.append(new_signals(spark, "A"))
+    assert rows_of(table.read(), "id", "ticker") == [(1, "B"), (2, "A")]
+
+
 def test_setup_takes_over_bad_rows_and_reports_them(spark, store):
     bars = [bar("A", "2022-01-03"), bar("A", "2022-01-03"), bar("ELEVENCHARS", "2022-01-03"), bar("B", None)]
     existing = frame(spark, MARKET_DATA, bars)

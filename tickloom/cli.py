@@ -29,7 +29,7 @@ from tickloom.plans import indicators, ingest, learning, models, reports, weekly
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table
 from tickloom.sources.json_records import export_bars, read_json_folder
-from tickloom.sources.quote_files import read_landed_quotes, skipped_files
+from tickloom.sources.quote_files import read_landed_quotes
 from tickloom.sources.quotes import feed_quotes
 from tickloom.sources.vendor_csv import read_csv_folder
 from tickloom.store import Store
@@ -334,8 +334,8 @@ def _plan(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _feed(store: Store, options: Namespace) -> DataFrame:
     landed = read_landed_quotes(store.spark, options.quotes)
-    store.quarantine((tables.QUOTE_FEED.name, skipped_files(landed)))
-    return landed
+    store.quarantine((tables.QUOTE_FEED.name, landed.skipped))
+    return landed.feed
 
 
 def _tickers(spark: SparkSession, options: Namespace) -> Tickers:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
@@ -31,9 +31,13 @@ class TrainingSet:
 
     rows: DataFrame
     features: tuple[str, ...]
-    classes: tuple[str, ...]
+    sizes: Mapping[str, int]
     folds: int
 
+    @property
+    def classes(self) -> list[str]:
+        return list(self.sizes)
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("split") == TRAIN)
@@ -139,7 +143,7 @@ def prepare_training_set(
         if not sizes:
             raise NoDataError("the weekly table holds no labelled example")
         rows = fixed_layout(stratified_split(examples, folds=folds, seed=seed, sizes=sizes), sum(sizes.values()))
-    return TrainingSet(rows, (*FEATURES, *(custom or ())), tuple(sizes), folds)
+    return TrainingSet(rows, (*FEATURES, *(custom or ())), sizes, folds)
 
 
 def fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
@@ -148,11 +152,16 @@ def fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
     MLlib draws its bootstrap samples by position, so this is what makes a fit repeatable, also when a lost
     partition is read again. `row_count` need only be about right.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(row_count // _MAX_ROWS_PER_PARTITION + 1, min(cores, row_count // _MIN_ROWS_PER_PARTITION))
+    partitions = partitions_per_fit(rows.sparkSession, row_count)
     key = ("ticker", "week_start")
     return checkpointed(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
+def partitions_per_fit(spark: SparkSession, row_count: int, concurrent_fits: int = 1) -> int:
+    """The fewest partitions that fit in memory and give a fit its share of the cores."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
+    return max(row_count // _MAX_ROWS_PER_PARTITION + 1, min(cores, row_count // _MIN_ROWS_PER_PARTITION))
+
+
 def _by_class(values: Mapping[str, float], target: str = "signal") -> Column:
     return F.coalesce(*(F.when(F.col(target) == signal, values.get(signal, 0)) for signal in SIGNALS))

@@ -25,7 +25,9 @@ def merge_rows(
     paired = stored.select(*key, F.struct(*values).alias("_old")).join(
         batch.select(*key, F.struct(*values).alias("_new")), list(key), "full_outer"
     )
-    inserted = old.isNull()
-    written = inserted | (new.isNotNull() & (replaces(new, old) if replaces else F.lit(True)))
-    merged = {name: F.when(inserted if name in kept else written, new[name]).otherwise(old[name]) for name in values}
-    return paired.withColumns(merged).select(*stored.columns)
+    replacement = new
+    for name in set(kept) & set(values):
+        replacement = replacement.withField(name, old[name])
+    replaced = new.isNotNull() & replaces(new, old) if replaces else new.isNotNull()
+    merged = F.when(old.isNull(), new).when(replaced, replacement).otherwise(old)
+    return paired.select(*key, merged.alias("_merged")).select(*key, "_merged.*").select(*stored.columns)

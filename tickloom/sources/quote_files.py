@@ -1,6 +1,8 @@
 """The landing folder of the primary feed: Parquet files, some of which a failed download has left unreadable."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import ALL_DAYS, DateRange
@@ -10,27 +12,38 @@ from tickloom.session import small_frame
 from tickloom.tables import BAR_COLUMNS, QUOTE_FEED
 
 
-def read_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivery in the folder. Files that cannot be read are passed over; see `skipped_files`.
+class LandedQuotes(NamedTuple):
+    """The deliveries in a landing folder, and the `path` and reject reason of each file that was passed over."""
+
+    feed: DataFrame
+    skipped: DataFrame
+
+
+def read_landed_quotes(spark: SparkSession, folder: str) -> LandedQuotes:
+    """Open a landing folder, passing over the files that are empty or are not Parquet.
 
     Columns are matched by name in any case (`Close` serves as `close`), and others are not read. Subfolders such
     as `ticker=AAA` or `date=2022-01-03` supply that column, and are pruned by filters on it.
+
+    Only a first pass over the files' footers ignores errors. The feed itself is read strictly, so that a fault in
+    the middle of a file is retried or raised, and cannot drop rows unnoticed.
     """
-    return spark.read.schema(QUOTE_FEED.schema).option("ignoreCorruptFiles", True).parquet(folder)
+    lenient = spark.read.schema(QUOTE_FEED.schema).option("ignoreCorruptFiles", True).parquet(folder)
+    listed = small_frame(spark, ((path,) for path in lenient.inputFiles()), "path string").select(_plain("path"))
+    with_rows = lenient.select(_plain("_metadata.file_path")).distinct()
+    # This is a part of the listing, which Spark holds in full anyway.
+    bad = [path for (path,) in listed.join(with_rows, "path", "left_anti").collect()]
 
+    feed = spark.read.schema(QUOTE_FEED.schema).parquet(folder).where(~_plain("_metadata.file_path").isin(bad))
+    reasons = [(path, "empty_or_unreadable") for path in bad]
+    return LandedQuotes(feed, small_frame(spark, reasons, f"path string, {REJECT_REASON} string"))
 
-def scan_quotes(landed: DataFrame, tickers: Tickers = None, days: DateRange = ALL_DAYS) -> DataFrame:
-    """The bars of some tickers and days exactly as they were delivered: unchecked, and with all repeats."""
-    return log_for_tickers(landed.where(days.covers("date")), tickers).select(*BAR_COLUMNS)
 
+def scan_quotes(feed: DataFrame, tickers: Tickers = None, days: DateRange = ALL_DAYS) -> DataFrame:
+    """The bars of some tickers and days exactly as they were delivered: unchecked, and with all repeats."""
+    return log_for_tickers(feed.where(days.covers("date")), tickers).select(*BAR_COLUMNS)
 
-def skipped_files(landed: DataFrame) -> DataFrame:
-    """The `path` of each file behind `read_landed_quotes` that gives no row, with a reject reason.
 
-    It compares the listing that Spark already holds with the files that rows come from, and decodes no column.
-    """
-    listed = small_frame(landed.sparkSession, ((path,) for path in landed.inputFiles()), "path string")
-    read = landed.select(F.col("_metadata.file_path").alias("path")).distinct()
-    # The two spell an empty authority differently: file:///x and file:/x.
-    listed, read = (files.select(F.regexp_replace("path", ":///", ":/").alias("path")) for files in (listed, read))
-    return listed.join(read, "path", "left_anti").withColumn(REJECT_REASON, F.lit("empty_or_unreadable"))
+def _plain(path: str) -> Column:
+    """The listing and the scan spell an empty authority differently: file:///x and file:/x."""
+    return F.regexp_replace(path, ":///", ":/").alias("path")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def read_whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The `stem` (the name without its extension), `text` and `arrival` of each matching file at any depth.
 
-    `arrival` is a number that grows with the file's modification time, and that the path's hash keeps distinct.
+    `arrival` is a number that grows with the file's modification time. The path's hash orders files of one second.
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
     # Spark gives the name in URI escapes, among which a plus sign is no space.

@@ -1,11 +1,13 @@
 """One stored table: pruned reads, appends and keyed merges, with ids and audit columns filled in."""
 
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.errors import ConcurrentWriteError
 from tickloom.functions.dates import ALL_DAYS, DateRange, timestamp_literal, utc_now
 from tickloom.operators.conform import to_stored_types
 from tickloom.operators.merge import ReplaceRule, merge_rows
@@ -66,8 +68,10 @@ class Table:
         return self._write(self._complete(rows, now), Mode.OVERWRITE, self.folder.writes(), tag)
 
     def append(self, rows: DataFrame, now: datetime | None = None, tag: str | None = None) -> int:
-        """Add `rows`, and return the number written."""
-        return self._write(self._complete(rows, now), Mode.APPEND, self.folder.writes(), tag)
+        """Add `rows`, and return the number written. Logs are shared, so an overtaken append is done again."""
+        while True:
+            with suppress(ConcurrentWriteError):
+                return self._write(self._complete(rows, now), Mode.APPEND, self.folder.writes(), tag)
 
     def upsert(
         self,
