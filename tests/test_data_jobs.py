@@ -6,7 +6,7 @@ import pytest
 from tests.builders import NAN, bar, batch, day, download, frame, plain_rsi, quote, rows_of, sunday, values_of, week
 from tests.compare import assert_same_rows
 from tickloom.errors import NoDataError
-from tickloom.jobs.corrections import apply_corrections, ensure_current_rsi
+from tickloom.jobs.corrections import apply_corrections, keeping_rsi_complete
 from tickloom.jobs.ingest import ingest_quotes, load_record_batches, merge_quotes
 from tickloom.jobs.runlog import run_logged
 from tickloom.jobs.weekly import catch_up, emit_signals, run_weekly
@@ -189,8 +189,17 @@ def test_corrections_refresh_from_the_first_changed_week_even_after_a_crash(spar
     assert values_of(refreshed, "rsi", "week_start") == pytest.approx(plain_rsi([10, 12, 9, 14, 13])[2:])
 
 
-def test_corrections_keep_a_complete_table_complete(spark, store):
-    store[MARKET_DATA].overwrite(frame(spark, MARKET_DATA, [bar("A", sunday(0), 10), bar("A", sunday(2), 11)]))
-    ensure_current_rsi(store)
-    apply_corrections(store, feed_quotes(frame(spark, QUOTE_FEED, [quote(1, "A", sunday(1), 15)])))
-    assert values_of(store[RSI_CURRENT].read(), "rsi", "week_start") == pytest.approx(plain_rsi([10, 15, 11]))
+def test_current_rsi_is_rebuilt_only_after_another_job_has_written_bars(spark, store):
+    def quotes(number, close):
+        return feed_quotes(frame(spark, QUOTE_FEED, [quote(number, "A", sunday(number), close)]))
+
+    def correct(number, close):
+        with keeping_rsi_complete(store):
+            apply_corrections(store, quotes(number, close))
+
+    correct(0, 10)
+    merge_quotes(store, quotes(1, 15))
+    correct(2, 11)
+    correct(3, 12)
+    assert values_of(store[RSI_CURRENT].read(), "rsi", "week_start") == pytest.approx(plain_rsi([10, 15, 11, 12]))
+    assert [write.mode for write in store[RSI_CURRENT].folder.writes()].count("overwrite") == 1

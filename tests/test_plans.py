@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,6 +24,8 @@ from tickloom.plans import (
     weekly_sql,
 )
 
+DATASETS = ["small_data", "awkward_data"]
+
 EXACT = {
     ingest.create_store_job: ingest_sql.STORE_OBJECT_COUNTS,
     ingest.daily_ingest_job: ingest_sql.BARS_AFTER_DAILY_INGEST,
@@ -84,14 +87,28 @@ EXACT = {
 }
 
 
-@pytest.fixture(params=["small_data", "awkward_data"])
+@pytest.fixture(params=DATASETS)
 def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases of the next test, run side by side because each alone leaves most cores idle."""
+
+    def compare(plan, data):
+        assert_matches_sql(plan(spark, data), EXACT[plan], data)
+
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_plan_matches_sql"]
+    cases = [(case["plan"], case["dataset"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(plan, name): pool.submit(compare, plan, request.getfixturevalue(name)) for plan, name in cases}
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("plan", EXACT)
-def test_plan_matches_sql(spark, data, plan):
-    assert_matches_sql(plan(spark, data), EXACT[plan], data)
+def test_plan_matches_sql(comparisons, plan, dataset):
+    comparisons[plan, dataset].result()
 
 
 @pytest.mark.parametrize(

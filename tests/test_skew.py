@@ -54,8 +54,8 @@ def test_a_salted_join_spreads_the_hot_key(log, lookup, shuffled_joins):
 
 def test_a_ticker_table_is_broadcast_only_below_the_limit(log, lookup, shuffled_joins, capsys):
     repeated = lookup.union(lookup)
-    for limit, broadcast in [(1_000, True), (10, False)]:
-        chosen = log_for_tickers(log, repeated, max_broadcast=limit)
+    for limit, broadcast in [(100_000, True), (10_000, False)]:
+        chosen = log_for_tickers(log, repeated, max_bytes=limit)
         chosen.explain()
         assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
         assert_same_rows(chosen, log.join(lookup, "ticker", "left_semi"))

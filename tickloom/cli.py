@@ -14,7 +14,7 @@ from tickloom import tables
 from tickloom.errors import JobError
 from tickloom.functions.dates import LOOKBACK_DAYS, utc_now
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
-from tickloom.jobs.corrections import apply_corrections, ensure_current_rsi
+from tickloom.jobs.corrections import apply_corrections, keeping_rsi_complete
 from tickloom.jobs.full_run import STAGES, run_all
 from tickloom.jobs.ingest import ingest_quotes, load_record_batches
 from tickloom.jobs.promotion import retrain
@@ -201,8 +201,8 @@ def _weekly(spark: SparkSession, options: Namespace) -> object:
 def _correct(spark: SparkSession, options: Namespace) -> object:
     """Merge late and corrected quotes of any date, and refresh the full-history RSI that they affect."""
     store = Store(spark, options.store)
-    ensure_current_rsi(store, _rule(options))
-    return apply_corrections(store, feed_quotes(_feed(store, options)), _rule(options))
+    with keeping_rsi_complete(store, _rule(options)):
+        return apply_corrections(store, feed_quotes(_feed(store, options)), _rule(options))
 
 
 @_command(

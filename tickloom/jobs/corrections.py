@@ -3,6 +3,9 @@
 A changed close moves every later value of its ticker's index, but no earlier one and no other ticker's.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +48,7 @@ def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE
     """Bring `rsi_current` up to date after the bars with the tickers and dates of `touched` have been merged.
 
     Only the touched weeks are read from the daily table. All other closes come from `rsi_current` itself, which
-    must have been complete before; see `ensure_current_rsi`.
+    must have been complete before; see `keeping_rsi_complete`.
     """
     with cached(touched.select("ticker", week_ending("date").alias("week_start")).distinct()) as weeks:
         first, last = weeks.agg(F.date_sub(F.min("week_start"), 6), F.max("week_start")).first()
@@ -58,10 +61,22 @@ def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE
         _rewrite_from(store, merge_rows(known, fresh, RSI_CURRENT.key), since, rule)
 
 
-def ensure_current_rsi(store: Store, rule: RsiRule = DEFAULT_RULE) -> None:
-    """Compute `rsi_current` from the whole daily table, if there are bars and it has never been written."""
-    if store[MARKET_DATA].exists() and not store[RSI_CURRENT].exists():
-        store[RSI_CURRENT].overwrite(with_rsi(weekly_closes(store[MARKET_DATA].read()), "week_start", rule))
+@contextmanager
+def keeping_rsi_complete(store: Store, rule: RsiRule = DEFAULT_RULE) -> Iterator[None]:
+    """Enclose a change to the daily table that refreshes `rsi_current` for the bars it touches.
+
+    That suffices only if the table was complete before. So it is tagged with the daily table's version and the
+    rule afterwards, and is first rebuilt if another job has written bars since or the rule has changed.
+    """
+    daily, current = store[MARKET_DATA], store[RSI_CURRENT]
+
+    def tag() -> str:
+        return f"bars-{daily.version()}-rule-{rule.period}-{rule.buy_below:g}-{rule.sell_above:g}"
+
+    if daily.exists() and not current.has_tag(tag()):
+        current.overwrite(with_rsi(weekly_closes(daily.read()), "week_start", rule), tag=tag())
+    yield
+    current.add_tag(tag())
 
 
 def _rewrite_from(store: Store, closes: DataFrame, since: DataFrame, rule: RsiRule) -> None:

@@ -146,13 +146,13 @@ def prepare_training_set(
     return TrainingSet(rows, (*FEATURES, *(custom or ())), sizes, folds)
 
 
-def fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
+def fixed_layout(rows: DataFrame, row_count: int, concurrent_fits: int = 1) -> DataFrame:
     """Checkpoint weekly rows in partitions sized for tree growing, and in a fixed order.
 
     MLlib draws its bootstrap samples by position, so this is what makes a fit repeatable, also when a lost
     partition is read again. `row_count` need only be about right.
     """
-    partitions = partitions_per_fit(rows.sparkSession, row_count)
+    partitions = partitions_per_fit(rows.sparkSession, row_count, concurrent_fits)
     key = ("ticker", "week_start")
     return checkpointed(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 

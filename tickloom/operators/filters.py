@@ -11,8 +11,10 @@ from tickloom.session import small_frame
 
 Tickers = DataFrame | Collection[str] | None
 
-# A broadcast of this many tickers takes some tens of megabytes.
-MAX_BROADCAST_TICKERS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What Spark's hash table takes for a row, apart from the text that it holds twice.
+_BYTES_PER_ENTRY = 64
 
 
 def for_tickers(series: DataFrame, tickers: Tickers) -> DataFrame:
@@ -24,14 +26,15 @@ def for_tickers(series: DataFrame, tickers: Tickers) -> DataFrame:
     return series.where(F.col("ticker").isin(_names(tickers)))
 
 
-def log_for_tickers(log: DataFrame, tickers: Tickers, max_broadcast: int = MAX_BROADCAST_TICKERS) -> DataFrame:
+def log_for_tickers(log: DataFrame, tickers: Tickers, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """As `for_tickers`, for rows among which one ticker may be hot.
 
-    A table of tickers is counted. A small one is broadcast; for a larger one the hot tickers are split.
+    A table of tickers is measured. A small one is broadcast; for a larger one the hot tickers are split.
     """
     if not isinstance(tickers, DataFrame):
         return for_tickers(log, tickers)
-    if tickers.count() <= max_broadcast:
+    size = tickers.agg(F.sum(2 * F.octet_length("ticker") + _BYTES_PER_ENTRY)).first()[0] or 0
+    if size <= max_bytes:
         return log.join(F.broadcast(tickers.select("ticker")), "ticker", "left_semi")
     return lookup_join(log, distinct_tickers(tickers), ["ticker"], "left_semi")
 

@@ -15,6 +15,7 @@ from tickloom.operators.merge import ReplaceRule
 from tickloom.operators.ordering import last_per_key
 from tickloom.operators.signals import latest_signals, weekly_performance
 from tickloom.session import run_together, scratch_folder
+from tickloom.store.folders import qualified_path
 from tickloom.store.table import Table
 from tickloom.tables import QUARANTINE, RSI_WEEKLY, TRADING_SIGNALS, TableSpec
 
@@ -43,7 +44,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The registry holds paths, which must mean the same from any working directory.
+        self.root = qualified_path(spark, root)
         self._published: set[str] = set()
 
     @classmethod

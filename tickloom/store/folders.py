@@ -78,7 +78,7 @@ class OutputFolder:
         Raises:
             ConcurrentWriteError: if another write has finished since `after` was listed.
         """
-        if tag is not None and not re.fullmatch(r"[\w-]+", tag):
+        if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag becomes part of a folder name, which rules out {tag!r}")
         number = after[-1].number + 1 if after else 1
         name = f"{number:06d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
@@ -110,3 +110,9 @@ class OutputFolder:
     def _names(self, pattern: str) -> list[str]:
         entries = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
         return [entry.getPath().getName() for entry in entries or ()]
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with the scheme of its file system."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()

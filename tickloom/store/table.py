@@ -40,6 +40,14 @@ class Table:
         """Whether any write has finished, even one without rows."""
         return bool(self.folder.writes())
 
+    def version(self) -> int:
+        """The number of finished writes."""
+        return len(self.folder.writes())
+
+    def add_tag(self, tag: str) -> None:
+        """Record a tag without changing a row."""
+        self.append(small_frame(self.spark, [], self.spec.schema), tag=tag)
+
     def has_tag(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return any(write.tag == tag for write in self.folder.writes())

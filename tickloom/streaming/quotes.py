@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import fits, to_exact
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
-from tickloom.jobs.corrections import ensure_current_rsi, refresh_weeks
+from tickloom.jobs.corrections import keeping_rsi_complete, refresh_weeks
 from tickloom.operators.conform import accepted, with_reject_reason
 from tickloom.operators.indicators import provisional_rsi, rsi_states
 from tickloom.session import checkpointed
@@ -28,12 +28,11 @@ def start_corrected_rsi(
     store: Store, feed: DataFrame, rule: RsiRule = DEFAULT_RULE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily table current, and `rsi_current` with it: a corrected bar revises its ticker's later weeks."""
-    ensure_current_rsi(store, rule)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        _merge(store, batch, tag)
-        # Every valid quote counts as a change, so a batch that is replayed after its merge still refreshes.
-        refresh_weeks(store, accepted(batch), rule)
+        with keeping_rsi_complete(store, rule):
+            _merge(store, batch, tag)
+            refresh_weeks(store, accepted(batch), rule)
 
     return start_batches(store, "corrected_rsi", _checked(feed), handle, interval)
 
