@@ -1,6 +1,7 @@
 """Conversions from raw numbers and text that give null, and never an error, for a value that does not fit."""
 
 import re
+import sys
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -18,17 +19,23 @@ def fits(value: Column, data_type: str) -> Column:
     """Whether a double can be stored as `bigint` or `decimal(p,s)`. A comparison is far cheaper than the cast."""
     if data_type == "bigint":
         return (value >= -(2.0**63)) & (value < 2.0**63)
-    digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type)
-    if not digits:
-        raise ValueError(f"not an exact number type: {data_type}")
-    precision, scale = map(int, digits.groups())
+    precision, scale = _digits(data_type)
     first_overflow = (10**precision - Decimal("0.5")).scaleb(-scale)
     return F.abs(value) < float(first_overflow)
 
 
 def to_exact(value: Column, data_type: str) -> Column:
     """A double as an exact number: decimals go half up as printed (1.005 gives 1.01), integers are truncated."""
-    return F.when(fits(value, data_type), value.try_cast(data_type))
+    if data_type == "bigint":
+        return F.when(fits(value, data_type), value.try_cast(data_type))
+    # Spark's cast gives the same by printing each double, which is twice as slow and the dearest step of a load.
+    # A double prints as at least some half exactly if it is at least the double nearest to that half.
+    precision, scale = _digits(data_type)
+    size = F.abs(value)
+    below = F.floor(size * 10**scale)
+    units = F.signum(value).cast("int") * (below + (size >= (below + 0.5) / 10**scale).cast("int"))
+    exact = units.try_cast(f"decimal({precision},0)") * Decimal(1).scaleb(-scale)
+    return F.when(fits(value, data_type), exact.try_cast(data_type))
 
 
 def parse_number(text: Column) -> Column:
@@ -44,3 +51,11 @@ def parse_whole_number(text: Column) -> Column:
 def percent_change(before: Column, after: Column) -> Column:
     """The move from one price to another in percent, or null if it starts at zero."""
     return F.try_divide((after - before).cast("double"), before.cast("double")) * 100
+
+
+def _digits(data_type: str) -> tuple[int, int]:
+    """The precision and scale of a decimal type whose halves a double can still tell apart."""
+    digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type)
+    if not digits or int(digits[1]) >= sys.float_info.dig:
+        raise ValueError(f"cannot convert a double exactly to {data_type}")
+    return int(digits[1]), int(digits[2])

@@ -1,5 +1,6 @@
 """Getting daily bars into the store."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tickloom.session import cached, caches
 from tickloom.sources.json_records import parse_batches, unreadable_batches
 from tickloom.sources.quotes import ARRIVAL_ORDER, csv_quotes, fallback_downloads, feed_quotes, json_quotes
 from tickloom.sources.vendor_csv import parse_downloads, skipped_downloads
-from tickloom.store import LoadResult, Store
+from tickloom.store import LoadResult, Problem, Store
 from tickloom.tables import MARKET_DATA, RECORD_BATCHES, VENDOR_FILES, WATCHLIST
 
 JOB_NAME = "fetch_market_data"
@@ -53,9 +54,9 @@ def ingest_quotes(
                 quotes = quotes.unionByName(keep(csv_quotes(parse_downloads(needed)).where(days.covers("date"))))
                 problems.append((VENDOR_FILES.name, skipped_downloads(needed)))
 
-            result = merge_quotes(store, quotes.withColumn("run_date", F.lit(run_date)))
             silent = tickers_without_rows(quotes, tickers).withColumn("run_date", F.lit(run_date))
-            store.quarantine(*problems, (WATCHLIST.name, silent.withColumn(REJECT_REASON, F.lit("no_data"))))
+            problems.append((WATCHLIST.name, silent.withColumn(REJECT_REASON, F.lit("no_data"))))
+            result = merge_quotes(store, quotes.withColumn("run_date", F.lit(run_date)), problems=problems)
         if not result.total:
             raise NoDataError(f"no quote is dated from {days.first} to {days.last}")
         return result
@@ -63,9 +64,12 @@ def ingest_quotes(
     return run_logged(store, JOB_NAME, run_date, attempt, lambda result: result.accepted, retries)
 
 
-def merge_quotes(store: Store, quotes: DataFrame, now: datetime | None = None) -> LoadResult:
+def merge_quotes(
+    store: Store, quotes: DataFrame, now: datetime | None = None, problems: Sequence[Problem] = ()
+) -> LoadResult:
     """The load step alone: each bar's last valid quote is inserted, or replaces the bar and resets `created_at`."""
-    return store.merge(MARKET_DATA, with_reject_reason(quotes, MARKET_DATA), last_by=ARRIVAL_ORDER, now=now)
+    checked = with_reject_reason(quotes, MARKET_DATA)
+    return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER, now=now, problems=problems)
 
 
 def load_record_batches(store: Store, batches: DataFrame) -> LoadResult:

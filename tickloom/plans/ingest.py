@@ -12,7 +12,7 @@ from tickloom.errors import NoDataError
 from tickloom.functions.dates import ingest_range
 from tickloom.jobs.ingest import ingest_quotes, load_record_batches, merge_quotes
 from tickloom.jobs.setup import create_store, object_counts
-from tickloom.operators.conform import to_stored_types, with_reject_reason
+from tickloom.operators.conform import rejected, to_stored_types, with_reject_reason
 from tickloom.plans.trial import trial_store
 from tickloom.reports.operations import yearly_totals
 from tickloom.sources.datasets import read_table, read_tables
@@ -92,8 +92,10 @@ def json_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery in the daily table's types, with its reject reason. Valid ones are stored, others quarantined."""
     checked = with_reject_reason(read_table(spark, data_dir, QUOTE_FEED).select(*VALID_QUOTES.columns), VALID_QUOTES)
-    Store.scratch(spark).add(VALID_QUOTES, checked)
-    return to_stored_types(checked, VALID_QUOTES)
+    store = Store.scratch(spark)
+    store.add(VALID_QUOTES, checked)
+    rejects = to_stored_types(rejected(checked), VALID_QUOTES)
+    return store[VALID_QUOTES].read().unionByName(rejects, allowMissingColumns=True)
 
 
 def csv_quote_scan(spark: SparkSession, data_dir: str) -> DataFrame:

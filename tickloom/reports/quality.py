@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import week_ending, weekdays_between
 from tickloom.functions.numbers import finite, fits, to_exact
-from tickloom.operators.conform import REJECT_REASON, rejected, with_reject_reason
+from tickloom.operators.conform import REJECT_REASON, with_reject_reason
 from tickloom.operators.ordering import SLICE, last_per_key, series_window, with_order_slices
 from tickloom.sources.json_records import parse_batches, unreadable_batches
 from tickloom.sources.quotes import ARRIVAL_ORDER
@@ -120,17 +120,18 @@ def reconcile_closes(csv_quotes: DataFrame, feed_quotes: DataFrame) -> DataFrame
 
 def input_rejects(feed: DataFrame, downloads: DataFrame, batches: DataFrame, updates: DataFrame) -> DataFrame:
     """How many files and records of each raw input a full load would quarantine, by reason. It writes nothing."""
-    rejects = {
-        (QUOTE_FEED, "record"): rejected(with_reject_reason(feed, MARKET_DATA)),
+    checked = {
+        (QUOTE_FEED, "record"): with_reject_reason(feed, MARKET_DATA),
         (VENDOR_FILES, "file"): skipped_downloads(downloads),
-        (VENDOR_FILES, "record"): rejected(with_reject_reason(parse_downloads(downloads), MARKET_DATA)),
+        (VENDOR_FILES, "record"): with_reject_reason(parse_downloads(downloads), MARKET_DATA),
         (RECORD_BATCHES, "file"): unreadable_batches(batches),
-        (RECORD_BATCHES, "record"): rejected(with_reject_reason(parse_batches(batches), MARKET_DATA)),
-        (WEEKLY_UPDATES, "record"): rejected(with_reject_reason(updates, RSI_WEEKLY)),
+        (RECORD_BATCHES, "record"): with_reject_reason(parse_batches(batches), MARKET_DATA),
+        (WEEKLY_UPDATES, "record"): with_reject_reason(updates, RSI_WEEKLY),
     }
-    tagged = (rows.select(F.lit(spec.name), F.lit(unit), REJECT_REASON) for (spec, unit), rows in rejects.items())
+    tagged = (rows.select(F.lit(spec.name), F.lit(unit), REJECT_REASON) for (spec, unit), rows in checked.items())
     reasons = reduce(DataFrame.union, tagged).toDF("input", "unit", "reason")
-    return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("rejects"))
+    # Valid rows are dropped after counting. A filter before it would be pushed down and parse each field again.
+    return reasons.groupBy(*reasons.columns).agg(F.count("reason").alias("rejects")).where(F.col("rejects") > 0)
 
 
 def feed_summary(feed: DataFrame) -> DataFrame:

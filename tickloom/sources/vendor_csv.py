@@ -22,18 +22,13 @@ HTTP_OK = 200
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One typed row per data line of each usable download. A missing or unreadable field is null."""
     usable = accepted(_screened(downloads)).select("file_id", "ticker", "body").distinct()
-    lines = _lines("body")
-    located = usable.select(
+    places = {name: (F.array_position("header", header) - 1).cast("int") for name, header in HEADERS.items()}
+    located = usable.withColumn("header", _header("body")).withColumns(places)
+    lines = located.select("file_id", "ticker", *places, F.posexplode(_lines("body")).alias("line_no", "line"))
+    data_lines = lines.where(F.col("line_no") > 0).withColumn("fields", F.split("line", ","))
+    return data_lines.select(
         "file_id",
-        "ticker",
-        F.slice(lines, 2, F.size(lines)).alias("lines"),
-        *((F.array_position(_header("body"), header) - 1).cast("int").alias(name) for name, header in HEADERS.items()),
-    )
-    exploded = located.select("file_id", "ticker", *HEADERS, F.posexplode_outer("lines").alias("index", "line"))
-    split = exploded.where(F.col("line").isNotNull()).withColumn("fields", F.split("line", ","))
-    return split.select(
-        "file_id",
-        (F.col("index") + 1).alias("line_no"),
+        "line_no",
         "ticker",
         parse_date(F.get("fields", "date")).alias("date"),
         *(parse_number(F.get("fields", name)).alias(name) for name in OHLCV),

@@ -1,6 +1,6 @@
 """The Parquet tables that the jobs keep between runs."""
 
-from tickloom.store.catalog import LoadResult, Store
+from tickloom.store.catalog import LoadResult, Problem, Store
 from tickloom.store.table import Table
 
-__all__ = ["LoadResult", "Store", "Table"]
+__all__ = ["LoadResult", "Problem", "Store", "Table"]

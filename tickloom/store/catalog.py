@@ -21,6 +21,9 @@ from tickloom.tables import QUARANTINE, RSI_WEEKLY, TRADING_SIGNALS, TableSpec
 
 log = logging.getLogger(__name__)
 
+# The name of a table or input, and rows with a reject reason that concern it.
+Problem = tuple[str, DataFrame]
+
 VIEWS = {
     "latest_signals": (TRADING_SIGNALS, latest_signals),
     "weekly_performance": (RSI_WEEKLY, weekly_performance),
@@ -69,8 +72,9 @@ class Store:
         now: datetime | None = None,
         replaces: ReplaceRule | None = None,
         tag: str | None = None,
+        problems: Sequence[Problem] = (),
     ) -> LoadResult:
-        """Upsert the rows of `checked` that have no reject reason, and quarantine the others.
+        """Upsert the rows of `checked` that have no reject reason, and quarantine the others with any other `problems`.
 
         Of several valid rows for one key, the greatest in the columns `last_by` wins; an invalid row replaces
         nothing. Repeating a merge is harmless, and with the same `tag` it does not even repeat the quarantine.
@@ -81,7 +85,7 @@ class Store:
         def upsert(rows: DataFrame, periods: list[date]) -> None:
             self[spec].upsert(last_per_key(rows, spec.key, last_by) if last_by else rows, now, replaces, periods)
 
-        return self._load(spec, checked, upsert, now, tag)
+        return self._load(spec, checked, upsert, now, tag, problems)
 
     def add(
         self, spec: TableSpec, checked: DataFrame, *, now: datetime | None = None, tag: str | None = None
@@ -89,11 +93,8 @@ class Store:
         """As `merge`, for a log: the valid rows are appended."""
         return self._load(spec, checked, lambda rows, _periods: self[spec].append(rows, now, tag), now, tag)
 
-    def quarantine(self, *problems: tuple[str, DataFrame], now: datetime | None = None, tag: str | None = None) -> int:
-        """Keep what a job left out, each row as JSON beside its reject reason, and return the number of entries.
-
-        Each problem names the table or input concerned and gives its rows.
-        """
+    def quarantine(self, *problems: Problem, now: datetime | None = None, tag: str | None = None) -> int:
+        """Keep what a job left out, each row as JSON beside its reject reason, and return the number of entries."""
         entries = []
         for origin, rows in problems:
             record = json_object(**{name: F.col(name) for name in rows.columns if name != REJECT_REASON})
@@ -127,6 +128,7 @@ class Store:
         write: Callable[[DataFrame, list[date]], object],
         now: datetime | None,
         tag: str | None,
+        problems: Sequence[Problem] = (),
     ) -> LoadResult:
         """Count both kinds of row and find the valid ones' partitions in one pass. Then write both side by side."""
         valid = F.col(REJECT_REASON).isNull()
@@ -134,10 +136,12 @@ class Store:
             F.count_if(valid), F.count_if(~valid), F.collect_set(F.when(valid, self[spec].period))
         ).first()
         log.info("%s: %d rows are valid and %d are not", spec.name, good, bad)
+        if bad:
+            problems = [*problems, (spec.name, rejected(checked))]
         steps = []
         if good:
             steps.append(lambda: write(accepted(checked), periods))
-        if bad:
-            steps.append(lambda: self.quarantine((spec.name, rejected(checked)), now=now, tag=tag))
+        if problems:
+            steps.append(lambda: self.quarantine(*problems, now=now, tag=tag))
         run_together(self.spark, *steps)
         return LoadResult(good, bad)
