@@ -8,14 +8,18 @@ from tickloom.session import build_session
 from tickloom.store import Store
 from tickloom.store.folders import OutputFolder
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     # Two attempts per task, so that tests can lose one.
-    session = build_session(
-        "local[*,2]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -38,6 +38,7 @@ def test_from_landed_quotes_to_predictions(spark, run, store, quotes, tmp_path):
     assert "accepted=40" in run("weekly", store.root, "--run-date", sunday(10), "--lookback", "all")
     feature = "spread=high - low"
     assert "version 1" in run("train", store.root, "--trees", 3, "--skip-validation", "--feature", feature)
+    assert run("tune", store.root, "--trees", 2, "--max-depth", 2, "--min-leaf", 1, 2).count("test_accuracy") == 1
     run("promote", store.root, 1)
     run("score", store.root, "--tickers", "T0", "T1", "--output", tmp_path / "scores")
     assert spark.read.parquet(str(tmp_path / "scores")).count() == 2

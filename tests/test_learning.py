@@ -13,7 +13,7 @@ from tests.builders import day, frame, rows_of, sunday, week
 from tests.compare import assert_matches_sql, assert_same_rows
 from tickloom.errors import NoDataError
 from tickloom.functions.labels import SIGNALS
-from tickloom.ml.evaluation import classification_report, confusion_matrix
+from tickloom.ml.evaluation import classification_report, confusion_matrix, confusion_table
 from tickloom.ml.examples import balanced_weight, holdout_quotas, prepare_training_set, stratified_split
 from tickloom.ml.forecast import walk_forward
 from tickloom.ml.forest import ForestSettings, feature_importances, fit_forest, score
@@ -86,6 +86,8 @@ def test_a_class_that_no_model_met_is_left_out_of_the_matrix(spark):
     cells = small_frame(spark, counts, "model string, actual string, predicted string, pairs bigint")
     matrix = confusion_matrix(cells, ["model"])
     assert [pairs for *_, pairs in rows_of(matrix)] == [0, 0, 0, 13, 13, 0, 0, 0]
+    table = confusion_table(matrix, ["model"])
+    assert table.columns == ["model", "actual", "NEUTRAL", "SELL"] and table.collect()[1] == ("a", "SELL", 0, 13)
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,8 @@ from tickloom.errors import ModelNotFoundError, NoDataError
 from tickloom.jobs.full_run import run_all
 from tickloom.jobs.promotion import retrain
 from tickloom.jobs.scoring import score_weeks
-from tickloom.jobs.training import train_model
+from tickloom.jobs.training import compare_with_boosting, train_model, tune_forest
+from tickloom.ml.boosting import BoostingSettings
 from tickloom.ml.forest import SCORE_COLUMNS, ForestSettings, score
 from tickloom.ml.registry import DEFAULT_MODEL_NAME, load_model, promote, register_pending
 from tickloom.operators.features import weekly_features
@@ -114,6 +115,22 @@ def test_custom_features_travel_from_training_to_scoring(store, weekly):
     assert list(json.loads(store[MODEL_PREDICTIONS].read().first().features)) == [*LOGGED_FEATURES, *RANGE_AND_BAND]
 
 
+def test_tuning_records_every_setting_and_registers_only_the_best(store, weekly):
+    stump = ForestSettings(trees=1, max_depth=0)
+    best = tune_forest(store, weekly, [stump, SMALL_FOREST])[SMALL_FOREST]
+    scores = store[RUN_METRICS].read().where("key = 'cv_mean_accuracy'")
+    assert rows_of(scores, "value", "run_id")[1:] == [(best.metrics["cv_mean_accuracy"], best.run_id)]
+    assert load_model(store).run_id == best.run_id and store[MODEL_VERSIONS].read().count() == 1
+
+
+def test_a_comparison_records_both_models_and_predicts_only_classes_seen(store, weekly):
+    two_classes = weekly.where("signal <> 'BUY'")
+    both = compare_with_boosting(store, two_classes, "trial", SMALL_FOREST, BoostingSettings(trees=2))
+    assert set(rows_of(both, "boosted_signal")) == {("NEUTRAL",), ("SELL",)}
+    assert rows_of(store[RUN_PARAMS].read().where("key = 'n_estimators'"), "value") == [("10",), ("2",)]
+    assert rows_of(store[RUN_METRICS].read().where("value > 0.9"), "key") == [("test_accuracy",)] * 2
+
+
 def test_only_a_better_challenger_takes_production(store, weekly):
     stump = ForestSettings(trees=1, max_depth=0)
     contests = [retrain(store, weekly, day("2021-12-26"), settings=each) for each in (stump, SMALL_FOREST, stump)]

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import INF, arrow_table, bar, batch, day, download, frame, quote, rows_of, sunday, week
+from tickloom.cli import main
 from tickloom.errors import NoDataError
 from tickloom.functions.dates import DateRange
 from tickloom.jobs.weekly import run_weekly_on_database
@@ -160,3 +161,5 @@ def test_the_weekly_job_runs_on_a_database_read_in_parallel(spark, store, databa
     assert database.read(MARKET_DATA).rdd.getNumPartitions() == 3
     assert run_weekly_on_database(store, database, sunday(10), lookback_days=7) == LoadResult(2, 0)
     assert rows_of(database.read(RSI_WEEKLY), "week_start", "rsi") == [(sunday(9), 0), (sunday(10), 100)]
+    assert main(["weekly-db", store.root, "--url", database.url, "--lookback", "all"], spark) == 0
+    assert database.read(RSI_WEEKLY).count() == 12

@@ -12,7 +12,6 @@ from tests.builders import bar, day, emitted, frame, rows_of, sunday, week
 from tickloom.errors import ConcurrentWriteError
 from tickloom.functions.dates import DateRange
 from tickloom.jobs.setup import create_store
-from tickloom.session import cached, scratch_folder
 from tickloom.store import Store
 from tickloom.store.folders import Mode
 from tickloom.tables import BAR_COLUMNS, MARKET_DATA, QUARANTINE, RSI_WEEKLY, TRADING_SIGNALS, WEEKLY_COLUMNS
@@ -181,17 +180,3 @@ def test_names_follow_later_writes_and_a_second_setup_keeps_them(spark, store):
     assert create_store(store, existing) == []
     assert spark.table("trading_signals").count() == 2
     assert spark.table("weekly_performance").isEmpty()
-
-
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(shared)
-
-
-def test_a_callers_cache_outlives_an_inner_one(spark):
-    with cached(spark.range(3)) as rows:
-        with cached(rows):
-            pass
-        assert rows.is_cached
-    assert not rows.is_cached

@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,16 @@ from tickloom.jobs.ingest import ingest_quotes, load_record_batches
 from tickloom.jobs.promotion import retrain
 from tickloom.jobs.scoring import score_weeks
 from tickloom.jobs.setup import create_store, object_counts
-from tickloom.jobs.training import train_model
-from tickloom.jobs.weekly import catch_up, run_weekly
+from tickloom.jobs.training import train_model, tune_forest
+from tickloom.jobs.weekly import catch_up, run_weekly, run_weekly_on_database
+from tickloom.ml.evaluation import confusion_table
 from tickloom.ml.forest import DEFAULT_FOREST, ForestSettings
 from tickloom.ml.registry import DEFAULT_MODEL_NAME, promote
 from tickloom.operators.filters import Tickers
 from tickloom.plans import indicators, ingest, learning, models, reports, weekly
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table
+from tickloom.sources.jdbc import Database
 from tickloom.sources.json_records import export_bars, read_json_folder
 from tickloom.sources.quote_files import read_landed_quotes
 from tickloom.sources.quotes import feed_quotes
@@ -197,6 +200,22 @@ def _weekly(spark: SparkSession, options: Namespace) -> object:
     return catch_up(store, [options.run_date - timedelta(weeks=ago) for ago in range(options.missed + 1)], **settings)
 
 
+@_command(
+    "weekly-db",
+    _STORE,
+    _argument("--url", required=True, help="JDBC URL of the database with the daily and weekly tables"),
+    _argument("--connections", type=int, default=Database.connections),
+    _RUN_DATE,
+    _LOOKBACK,
+    *_RULE,
+)
+def _weekly_db(spark: SparkSession, options: Namespace) -> object:
+    """Update the weekly table of a relational database from its daily table."""
+    store, database = Store(spark, options.store), Database(spark, options.url, connections=options.connections)
+    rule = _rule(options)
+    return run_weekly_on_database(store, database, options.run_date, lookback_days=options.lookback, rule=rule)
+
+
 @_command("correct", _STORE, _QUOTES, *_RULE)
 def _correct(spark: SparkSession, options: Namespace) -> object:
     """Merge late and corrected quotes of any date, and refresh the full-history RSI that they affect."""
@@ -212,9 +231,10 @@ def _correct(spark: SparkSession, options: Namespace) -> object:
     *_FOREST,
     _argument("--feature", type=_pair, action="append", default=[], metavar="NAME=SQL", help="a custom feature"),
     _argument("--skip-validation", action="store_true", help="leave out the five cross-validation fits"),
+    *_RESULT,
 )
-def _train(spark: SparkSession, options: Namespace) -> str:
-    """Train, evaluate and register the classifier."""
+def _train(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train and register the classifier, and show its metrics and confusion matrix."""
     store = Store(spark, options.store)
     trained = train_model(
         store,
@@ -225,7 +245,25 @@ def _train(spark: SparkSession, options: Namespace) -> str:
         validate=not options.skip_validation,
     )
     metrics = (f"{name:<28}{value}" for name, value in trained.run.metrics.items())
-    return "\n".join([f"registered {options.model} version {trained.version}", *metrics])
+    print(f"registered {options.model} version {trained.version}", *metrics, sep="\n")
+    matrices = store[tables.RUN_CONFUSION].read()
+    return confusion_table(matrices.where(matrices.run_id == trained.run.run_id), by=[])
+
+
+@_command(
+    "tune",
+    _STORE,
+    _MODEL,
+    _argument("--trees", type=int, nargs="+", default=[DEFAULT_FOREST.trees]),
+    _argument("--max-depth", type=int, nargs="+", default=[5, 10]),
+    _argument("--min-leaf", type=int, nargs="+", default=[5, 20]),
+)
+def _tune(spark: SparkSession, options: Namespace) -> str:
+    """Cross-validate every combination of forest settings, and register the best."""
+    store = Store(spark, options.store)
+    grid = [ForestSettings(*shape) for shape in product(options.trees, options.max_depth, options.min_leaf)]
+    runs = tune_forest(store, store[tables.RSI_WEEKLY].read(), grid, options.model)
+    return "\n".join(f"{settings} {run.metrics}" for settings, run in runs.items())
 
 
 @_command("retrain", _STORE, _RUN_DATE, _MODEL, *_FOREST)

@@ -1,4 +1,4 @@
 """The runnable jobs. Each takes a store, writes to it all-or-nothing table by table, and can be run again.
 
-Scheduling is left to whatever already runs Spark jobs; `python -m tickloom` offers each as a command.
+Scheduling is left to whatever already runs Spark jobs; `python -m tickloom` offers the recurring ones as commands.
 """

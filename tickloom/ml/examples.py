@@ -109,6 +109,7 @@ def stratified_split(
 
     Each class is shuffled by a seeded hash of ticker and week, so the outcome does not depend on the layout of
     the input. The hash's leading bits slice the classes, which keeps the ranking spread over the cluster.
+    `examples` is read three times, or twice if its class `sizes` are given, so cache or checkpoint it.
     """
     sizes = sizes or class_sizes(examples)
     quotas = holdout_quotas(sizes, test_share)

@@ -56,19 +56,19 @@ def signal_streaks(weekly: DataFrame) -> DataFrame:
     """Each unbroken run of one signal, with its extent and the signal that follows. Unlabelled weeks break none."""
     series = series_window()
     starts_streak = ~F.col("signal").eqNullSafe(F.lag("signal").over(series))
-    marked = weekly.where(is_known()).withColumns({"starts": starts_streak, "next": F.lead("signal").over(series)})
+    marked = weekly.where(is_known()).withColumn("starts", starts_streak)
     streak = F.last(F.when(F.col("starts"), F.col("week_start")), ignorenulls=True).over(series)
     return (
         marked.withColumn("first_week", streak)
-        .groupBy("ticker", "first_week")
+        .groupBy("ticker", "first_week", "signal")
         .agg(
             F.max("week_start").alias("last_week"),
-            F.any_value("signal").alias("signal"),
             F.count("*").alias("weeks"),
             F.min_by("close", "week_start").alias("first_close"),
             F.max_by("close", "week_start").alias("last_close"),
-            F.max_by("next", "week_start").alias("next_signal"),
         )
+        .withColumn("next_signal", F.lead("signal").over(series_window("first_week")))
+        .select("ticker", "first_week", "last_week", "signal", "weeks", "first_close", "last_close", "next_signal")
     )
 
 

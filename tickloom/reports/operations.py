@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.jobs.runlog import FAILED, SUCCESS
-from tickloom.operators.filters import distinct_tickers
 from tickloom.operators.signals import newest_week
 
 
@@ -40,17 +39,20 @@ def yearly_totals(bars: DataFrame) -> DataFrame:
 
 def series_coverage(watchlist: DataFrame, bars: DataFrame, weekly: DataFrame) -> DataFrame:
     """Every known ticker with the extent of its two series. Only one that is `in_latest_week` can get a signal."""
-    watched = distinct_tickers(watchlist).withColumn("watched", F.lit(True))
-    days = bars.groupBy("ticker").agg(
-        F.count("*").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    sightings = (
+        watchlist.select("ticker", F.lit(True).alias("listed"))
+        .unionByName(bars.select("ticker", "date"), allowMissingColumns=True)
+        .unionByName(weekly.select("ticker", "week_start"), allowMissingColumns=True)
     )
-    weeks = weekly.groupBy("ticker").agg(F.count("*").alias("weeks"), F.max("week_start").alias("last_week"))
-    return (
-        watched.join(days, "ticker", "full_outer")
-        .join(weeks, "ticker", "full_outer")
-        .withColumn("in_latest_week", F.col("last_week") == newest_week(weekly))
-        .fillna({"watched": False, "bars": 0, "weeks": 0, "in_latest_week": False})
+    tickers = sightings.groupBy("ticker").agg(
+        (F.count("listed") > 0).alias("watched"),
+        F.count("date").alias("bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("week_start").alias("weeks"),
+        F.max("week_start").alias("last_week"),
     )
+    return tickers.withColumn("in_latest_week", F.coalesce(F.col("last_week") == newest_week(weekly), F.lit(False)))
 
 
 def job_health(runs: DataFrame) -> DataFrame:
