@@ -64,7 +64,9 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, daily):
     replaced = before - set(daily.read().inputFiles())
     assert {Path(path).parent.name for path in replaced} == {"period=2021-12-01"}
     assert [Path(path).name for path in daily.folder.superseded()] == ["period=2021-12-01"]
-    assert daily.read().count() == 6
+    merged = rows_of(daily.read())
+    daily.compact()
+    assert len(merged) == 6 and rows_of(daily.read()) == merged
 
 
 def test_a_range_of_days_opens_only_its_periods(daily):

@@ -1,5 +1,7 @@
 """Daily bars as JSON: arrays that a downloader hands over, and exports of one record per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,6 @@ from tickloom.sources.text_files import read_whole_files
 from tickloom.store.folders import Mode, OutputFolder
 from tickloom.tables import BAR_COLUMNS, MARKET_DATA, PRICE_COLUMNS, ddl
 
-# Fields are read as text and typed one by one, so that an unreadable one leaves its neighbours intact.
-_PAYLOAD_TYPE = f"array<struct<{','.join(f'{name}:string' for name in BAR_COLUMNS)}>>"
-
 _EXPORT_SCHEMA = ddl(tuple(field for field in MARKET_DATA.fields if field.name in BAR_COLUMNS))
 
 
@@ -22,7 +21,7 @@ def parse_batches(batches: DataFrame) -> DataFrame:
     """One typed row per object of each distinct batch. A cut-off batch gives none, not even its leading objects."""
     distinct = batches.select("batch_id", "payload").distinct()
     record = F.col("record")
-    return distinct.select("batch_id", F.posexplode(_records("payload")).alias("index", "record")).select(
+    return distinct.select("batch_id", F.posexplode(_records(BAR_COLUMNS)).alias("index", "record")).select(
         "batch_id",
         (F.col("index") + 1).alias("position"),
         record["ticker"].alias("ticker"),
@@ -34,7 +33,8 @@ def parse_batches(batches: DataFrame) -> DataFrame:
 
 def unreadable_batches(batches: DataFrame) -> DataFrame:
     """The batches whose payload is not a complete JSON array of objects, each once, with a reject reason."""
-    unreadable = batches.where(_records("payload").isNull()).select("batch_id", "payload").distinct()
+    # Whether a payload is whole does not depend on the fields asked for, and one is the quickest to parse.
+    unreadable = batches.where(_records(["ticker"]).isNull()).select("batch_id", "payload").distinct()
     return unreadable.withColumn(REJECT_REASON, F.lit("unreadable_payload"))
 
 
@@ -65,7 +65,12 @@ def _current_export(exports: OutputFolder) -> str:
     return parts[None][0]
 
 
-def _records(payload: str) -> Column:
-    """The payload's objects, or null if it is unreadable or holds anything else. The lambda parses it only once."""
-    parsed = F.array(parse_whole_json(payload, _PAYLOAD_TYPE))
+def _records(fields: Sequence[str]) -> Column:
+    """The objects in `payload`, or null if it is unreadable or holds anything else.
+
+    Fields are read as text and typed later, so that an unreadable one leaves its neighbours intact.
+    """
+    record = ",".join(f"{name}:string" for name in fields)
+    # Wrapped in an array, the parsed value can be both tested and returned without being parsed twice.
+    parsed = F.array(parse_whole_json("payload", f"array<struct<{record}>>"))
     return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)

@@ -110,7 +110,9 @@ class Table:
         """Rewrite the table in well-sized files. Worth doing now and then for one that gets many small writes."""
         writes = self.folder.writes()
         parts = self.folder.parts(writes)
-        self._write(self._scan(parts, parts).hint("rebalance"), Mode.OVERWRITE, writes)
+        rows = self._scan(parts, parts)
+        # Every write of a partitioned table is rebalanced anyway.
+        self._write(rows if self.spec.time_column else rows.hint("rebalance"), Mode.OVERWRITE, writes)
 
     def _scan(self, parts: Parts, periods: Collection[date | None]) -> DataFrame:
         paths = [path for period in periods for path in parts.get(period, ())]
