@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most that a block may scale a value by. It leaves a double a hundred orders of magnitude for the data.
@@ -35,31 +35,27 @@ def with_recursive_averages(
     """Add one column per entry of `averages`, all in the same pass over each series."""
     if not all(0 < average.weight < 1 for average in averages.values()):
         raise ValueError("weights must lie strictly between 0 and 1")
-    decays = {name: 1 - average.weight for name, average in averages.items()}
-    block_rows = int(math.log(_MAX_SCALE) / -math.log(min(decays.values())))
+    fastest_decay = 1 - max(average.weight for average in averages.values())
+    block_rows = int(math.log(_MAX_SCALE) / -math.log(fastest_decay))
 
-    series = Window.partitionBy(*keys).orderBy(time_column)
-    block = Window.partitionBy(*keys, "_block").orderBy("_step").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("_block", "_step").rowsBetween(Window.unboundedPreceding, -1)
+    series = ", ".join(f"`{key}`" for key in keys)
+    block_so_far = f"PARTITION BY {series}, _block ORDER BY _step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    earlier_rows = f"PARTITION BY {series} ORDER BY _block, _step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-    row = F.col("_row")
     sums, results = {}, {}
     for name, (column, weight) in averages.items():
-        scale, block_sum = F.pow(decays[name], "_step"), F.col(f"_sum_{name}")
-        term = F.when(row == 0, 1.0).otherwise(weight) * F.col(column)
-        sums[f"_sum_{name}"] = scale * F.sum(term / scale).over(block)
-        results[name] = block_sum + decays[name] * scale * _carried_in(block_sum, decays[name], block_rows, earlier)
+        decay, block_sum = 1 - weight, f"`_sum_{name}`"
+        scale = f"pow({decay}D, _step)"
+        term = f"IF(_row = 0, 1, {weight}D) * `{column}`"
+        closing_sums = f"collect_list(IF(_step = {block_rows - 1}, {block_sum}, NULL)) OVER ({earlier_rows})"
+        carried_in = f"aggregate({closing_sums}, 0D, (carried, closing) -> carried * {decay**block_rows}D + closing)"
+        sums[f"_sum_{name}"] = F.expr(f"{scale} * sum({term} / {scale}) OVER ({block_so_far})")
+        results[name] = F.expr(f"{block_sum} + {decay}D * {scale} * {carried_in}")
 
     return (
-        rows.withColumn("_row", F.row_number().over(series) - 1)
-        .withColumns({"_block": F.floor(row / block_rows), "_step": row % block_rows})
+        rows.withColumn("_row", F.expr(f"row_number() OVER (PARTITION BY {series} ORDER BY `{time_column}`) - 1"))
+        .withColumns({"_block": F.expr(f"_row DIV {block_rows}"), "_step": F.expr(f"_row % {block_rows}")})
         .withColumns(sums)
         .withColumns(results)
         .drop("_row", "_block", "_step", *sums)
     )
-
-
-def _carried_in(block_sum: Column, decay: float, block_rows: int, earlier: WindowSpec) -> Column:
-    """The average at the end of the previous block, and 0 in the first."""
-    closing_sums = F.collect_list(F.when(F.col("_step") == block_rows - 1, block_sum)).over(earlier)
-    return F.aggregate(closing_sums, F.lit(0.0), lambda carried, closing: carried * decay**block_rows + closing)
