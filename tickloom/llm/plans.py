@@ -4,9 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.chat import DEFAULT_TEMPLATE, format_conversations
+from tickloom.llm.corpus import in_fold
 from tickloom.llm.decontamination import flag_contamination
+from tickloom.llm.jaccard import Similarity, near_duplicate_classes
+from tickloom.llm.language import fit_language_identifier, identify_language
+from tickloom.llm.lattice import PieceModel
+from tickloom.llm.likelihood import score_likelihood
+from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality import rate_quality
 from tickloom.llm.secrets import BASE_RULES, scan_secrets
+from tickloom.llm.substrings import remove_repeated_passages
+from tickloom.llm.tokens import TextEncoder, tokenizer_file
+from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -17,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def word_encoder() -> TextEncoder:
+    """The word-level BPE tokenizer in TOKENIZER_DIR, with id 1 after each document."""
+    return TextEncoder(tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True)
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with the counts and a digest of those found by the base rules."""
 
@@ -71,3 +85,41 @@ def conversation_digests(events: DataFrame) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other numbers, names or units."""
     return flag_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of the ids are held out, so that accuracy can be measured."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the passages that stand earlier in the corpus, and what was cut."""
+    cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", (F.col("removed_chars") > 0).alias("has_repeats"), "removed_chars", "spans", "text")
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's main language and its spans. A fifth of the ids are held out of training."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
+    labelled = identify_language(docs, fit_language_identifier(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class, where documents link if they share 85 percent of their four-word shingles."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"), Similarity(width=4, percent=85))
+
+
+def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under subword and word models. A seventh of the ids are held out."""
+    pieces = PieceModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    scored = score_likelihood(read_table(spark, sf_dir, "documents"), pieces, training=~in_fold(7, 2))
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), word_encoder()).drop("text_hash")

@@ -26,7 +26,12 @@ class SecretRule:
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -112,8 +117,8 @@ def _matches(text: Column, rule: SecretRule, rank: int) -> Column:
         return F.array_compact(long_enough)
 
     def as_span(match: Column, end: Column) -> Column:
-        start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        fields = {"start": end - F.length(match), "rank": F.lit(rank), "kind": F.lit(rule.kind), "end": end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     everything = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     return let(everything, lambda matches: F.when(F.size(matches) > 0, locate(matches)))
