@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.builders import INF, NAN, arrow_table, bar, batch, day, download, emitted, quote, sunday, week
+from tests.builders import INF, NAN, arrow_table, bar, batch, day, download, emitted, notice, quote, sunday, week
 from tickloom import tables
 
 # Two spellings of the same letter, another case, padding, the empty text, and ten code points of four bytes each.
@@ -31,6 +31,7 @@ def write_awkward_dataset(folder: Path) -> None:
         tables.JOB_RUNS: _job_runs(draw),
         tables.TRAINING_RUNS: _training_runs(draw),
         tables.MODEL_VERSIONS: _versions(),
+        tables.CORPORATE_ACTIONS: _notices(random.Random(8)),
     }
     for spec, rows in contents.items():
         draw.shuffle(rows)
@@ -240,6 +241,13 @@ def _training_runs(draw):
     return [*rows, nothing_saved, registered]
 
 
+def _notices(draw):
+    days = [None, "2018-01-01", "2021-03-06", "2021-03-07", "2021-03-08", "2021-09-15", "2022-01-06", "2022-01-07"]
+    ratios = [None, NAN, INF, 0.0, -2.0, 0.0009, 0.001, 1000.0, 1000.5, 1.0, 2.0, 2.0, 0.5, 1.5]
+    rows = [notice(n, draw.choice([*TICKERS, None, "NEW"]), draw.choice(days), draw.choice(ratios)) for n in range(90)]
+    return rows + rows[:20]
+
+
 def _versions():
     rows = [
         ("hot", 2, "Production", "twice", "models/a"),

@@ -14,6 +14,8 @@ NAN, INF = float("nan"), float("inf")
 
 FIRST_SUNDAY = date(2021, 1, 3)
 
+NO_PAUSE = timedelta(0)
+
 
 def day(text: str) -> date:
     return date.fromisoformat(text)
@@ -58,6 +60,10 @@ def emitted(ticker, on, signal="BUY", **changes) -> dict:
     return {"ticker": ticker, "signal_date": on, "signal": signal, "rsi": 30, "price": 10, "confidence": 0.8, **changes}
 
 
+def notice(action_id, ticker, effective, ratio) -> dict:
+    return {"action_id": action_id, "ticker": ticker, "effective_date": effective, "split_ratio": ratio}
+
+
 def download(file_id, ticker, body, http_status=200) -> dict:
     return {"file_id": file_id, "ticker": ticker, "http_status": http_status, "body": body, "fetched_at": "2022-01-06"}
 

@@ -24,14 +24,20 @@ def spark():
     return session
 
 
+def dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +72,7 @@ def crash(monkeypatch):
     remaining = Counter()
     write = OutputFolder.write
 
-    def write_or_die(folder, after, mode, save, tag=None):
+    def write_or_die(folder, after, mode, save, *options):
         def save_and_die(path):
             save(path)
             raise ConnectionError("the job was stopped")
@@ -74,7 +80,7 @@ def crash(monkeypatch):
         name = os.path.basename(folder.path)
         dies = remaining[name] > 0
         remaining[name] -= dies
-        write(folder, after, mode, save_and_die if dies else save, tag)
+        write(folder, after, mode, save_and_die if dies else save, *options)
 
     monkeypatch.setattr(OutputFolder, "write", write_or_die)
     return lambda spec, times=1: remaining.update({spec.name: times})

@@ -44,15 +44,19 @@ def test_from_landed_quotes_to_predictions(spark, run, store, quotes, tmp_path):
     assert spark.read.parquet(str(tmp_path / "scores")).count() == 2
     assert "Production" in run("sql", store.root, "SELECT stage FROM model_versions")
     assert "model_versions" in run("superseded", store.root)
+    assert run("runs", store.root).count("FINISHED") == 3
+    assert "fetch_market_data" in run("health", store.root)
 
 
 def test_a_stream_can_be_run_until_it_has_caught_up(spark, run, store, quotes, tmp_path):
     run("stream", store.root, "ingest", "--inbox", quotes)
+    run("compact", store.root, "market_data", "--grain", "week", "--buckets", 2)
     assert spark.read.text(run("export", store.root, tmp_path / "export").strip()).count() == 40
 
 
-def test_a_job_without_input_exits_with_an_error(run, store):
+def test_a_job_without_input_exits_with_an_error(run, store, quotes):
     run("weekly", store.root, status=1)
+    run("schedule", store.root, "--quotes", quotes, "--first", "2030-01-04", "--run-date", "2030-01-05", status=1)
 
 
 def test_a_plan_runs_by_name(run, small_data):

@@ -1,15 +1,35 @@
 import json
+import time
 from datetime import datetime
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import NAN, bar, batch, day, download, frame, plain_rsi, quote, rows_of, sunday, values_of, week
+from tests.builders import (
+    NAN,
+    NO_PAUSE,
+    bar,
+    batch,
+    day,
+    download,
+    frame,
+    plain_rsi,
+    quote,
+    rows_of,
+    sunday,
+    values_of,
+    week,
+)
 from tests.compare import assert_same_rows
 from tickloom.errors import NoDataError
+from tickloom.jobs import runlog
 from tickloom.jobs.corrections import apply_corrections, keeping_rsi_complete
 from tickloom.jobs.ingest import ingest_quotes, load_record_batches, merge_quotes
 from tickloom.jobs.runlog import run_logged
+from tickloom.jobs.schedule import run_schedule
 from tickloom.jobs.weekly import catch_up, emit_signals, run_weekly
+from tickloom.reports.operations import job_health
 from tickloom.sources.datasets import read_table
 from tickloom.sources.quotes import feed_quotes
 from tickloom.store import LoadResult, Store
@@ -87,20 +107,43 @@ def test_an_ingest_that_dies_while_writing_loses_no_bar_and_is_retried(spark, st
         ingest_quotes(store, feed, None, RUN_DATE, retries=0)
     assert values_of(store[MARKET_DATA].read(), "close", "date") == [10, 10]
 
-    ingest_quotes(store, feed, None, RUN_DATE)
+    ingest_quotes(store, feed, None, RUN_DATE, pause=NO_PAUSE)
     assert values_of(store[MARKET_DATA].read(), "close", "date") == [10, 11, 12]
     assert statuses(store) == [("FAILED", None), ("FAILED", None), ("SUCCESS", 2)]
 
 
-def test_retries_run_out(store):
+def test_retries_run_out_with_five_minutes_between_them(store, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(runlog, "time", SimpleNamespace(sleep=pauses.append, monotonic=time.monotonic))
     with pytest.raises(ZeroDivisionError):
         run_logged(store, "job", RUN_DATE, lambda: 1 // 0, records=int, retries=3)
-    assert statuses(store) == [("FAILED", None)] * 4
+    assert statuses(store) == [("FAILED", None)] * 4 and pauses == [300] * 3
+
+
+def test_a_count_beyond_32_bits_reads_back_exactly(store):
+    for count in (2**31, 5):
+        assert run_logged(store, "job", RUN_DATE, partial(int, count), records=int) == count
+    assert rows_of(job_health(store[JOB_RUNS].read(provenance=True)), "records") == [(2**31 + 5,)]
+
 
+def test_a_retry_doubles_no_quarantined_row_and_no_signal(spark, store, crash):
+    feed = frame(spark, QUOTE_FEED, [quote(1, "A", "2022-01-04"), quote(2, "A", "2022-01-05", NAN)])
+    crash(MARKET_DATA)
+    ingest_quotes(store, feed, ["A", "B"], RUN_DATE, pause=NO_PAUSE)
+    crash(QUARANTINE)
+    run_weekly(store, RUN_DATE, pause=NO_PAUSE)
+    assert [status for status, _ in statuses(store)] == ["FAILED", "SUCCESS"] * 2
+    assert quarantined(store) == [("market_data", "price", "A"), ("watchlist", "no_data", "B")]
+    assert rows_of(store[TRADING_SIGNALS].read(), "ticker") == [("A",)]
 
-def test_a_count_too_large_for_the_log_does_not_fail_the_job(store):
-    assert run_logged(store, "job", RUN_DATE, lambda: 2**31, records=int) == 2**31
-    assert statuses(store) == [("SUCCESS", None)]
+
+def test_a_scheduled_run_sees_only_what_was_fetched_and_its_failure_stops_no_later_run(spark, store, tmp_path):
+    landing = str(tmp_path / "landing")
+    frame(spark, QUOTE_FEED, [quote(1, "A", "2022-01-04", fetched_at="2022-01-07T23:59")]).write.parquet(landing)
+    outcomes = run_schedule(store, landing, None, day("2022-01-06"), day("2022-01-09"))
+    assert [run_date.day for run_date in outcomes] == [6, 7, 9]
+    thursday, friday, weekly = outcomes.values()
+    assert isinstance(thursday, NoDataError) and friday == weekly.weeks == weekly.signals == LoadResult(1, 0)
 
 
 def test_repeating_a_merge_changes_no_stored_value(spark, store, awkward_data):
@@ -167,7 +210,7 @@ def test_a_catch_up_equals_its_runs_one_by_one_even_if_it_is_stopped(spark, stor
         run_weekly(one_by_one, run_date, bars=bars)
 
     crash(TRADING_SIGNALS)
-    catch_up(store, sundays, bars=bars)
+    catch_up(store, sundays, bars=bars, pause=NO_PAUSE)
     catch_up(store, sundays, bars=bars)
     for spec in (RSI_WEEKLY, TRADING_SIGNALS):
         tables = (each[spec].read(provenance=True) for each in (store, one_by_one))
@@ -189,7 +232,7 @@ def test_corrections_refresh_from_the_first_changed_week_even_after_a_crash(spar
     assert values_of(refreshed, "rsi", "week_start") == pytest.approx(plain_rsi([10, 12, 9, 14, 13])[2:])
 
 
-def test_current_rsi_is_rebuilt_only_after_another_job_has_written_bars(spark, store):
+def test_current_rsi_is_rebuilt_only_after_another_job_has_written_bars(spark, store, tmp_path):
     def quotes(number, close):
         return feed_quotes(frame(spark, QUOTE_FEED, [quote(number, "A", sunday(number), close)]))
 
@@ -202,4 +245,4 @@ def test_current_rsi_is_rebuilt_only_after_another_job_has_written_bars(spark, s
     correct(2, 11)
     correct(3, 12)
     assert values_of(store[RSI_CURRENT].read(), "rsi", "week_start") == pytest.approx(plain_rsi([10, 15, 11, 12]))
-    assert [write.mode for write in store[RSI_CURRENT].folder.writes()].count("overwrite") == 1
+    assert len(list(tmp_path.glob("store/rsi_current/*-overwrite-*"))) == 1

@@ -1,20 +1,27 @@
 """Training, the registry, scoring and promotion, with small forests."""
 
 import json
+from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
+from pyspark import SparkContext
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame, rows_of, sunday, week
 from tests.compare import assert_same_rows
-from tickloom.errors import ModelNotFoundError, NoDataError
+from tickloom.errors import ModelNotFoundError, ModelReadError, NoDataError
 from tickloom.jobs.full_run import run_all
 from tickloom.jobs.promotion import retrain
 from tickloom.jobs.scoring import score_weeks
 from tickloom.jobs.training import compare_with_boosting, train_model, tune_forest
 from tickloom.ml.boosting import BoostingSettings
+from tickloom.ml.examples import labelled_examples
 from tickloom.ml.forest import SCORE_COLUMNS, ForestSettings, score
-from tickloom.ml.registry import DEFAULT_MODEL_NAME, load_model, promote, register_pending
+from tickloom.ml.registry import DEFAULT_MODEL_NAME, load_model, promote, register_pending, register_run
+from tickloom.ml.tracking import recorded_param, run_summaries
 from tickloom.operators.features import weekly_features
 from tickloom.operators.predictions import LOGGED_FEATURES, unpack_predictions
 from tickloom.plans.indicators import RANGE_AND_BAND
@@ -131,13 +138,46 @@ def test_a_comparison_records_both_models_and_predicts_only_classes_seen(store,
     assert rows_of(store[RUN_METRICS].read().where("value > 0.9"), "key") == [("test_accuracy",)] * 2
 
 
-def test_only_a_better_challenger_takes_production(store, weekly):
-    stump = ForestSettings(trees=1, max_depth=0)
-    contests = [retrain(store, weekly, day("2021-12-26"), settings=each) for each in (stump, SMALL_FOREST, stump)]
-    assert [(each.champion_version, each.promoted) for each in contests] == [(None, True), (1, True), (2, False)]
-    assert contests[1].challenger_accuracy == contests[2].champion_accuracy > 0.9
+def test_a_challenger_must_beat_both_the_champion_and_the_most_common_class(store, weekly):
+    stump, one_split = ForestSettings(trees=1, max_depth=0), ForestSettings(trees=10, max_depth=1)
+    contests = [retrain(store, weekly, day("2021-12-26"), settings=s) for s in (stump, one_split, SMALL_FOREST, stump)]
+    outcomes = [(each.champion_version, each.promoted) for each in contests]
+    assert outcomes == [(None, False), (None, True), (2, True), (3, False)]
+    assert contests[2].challenger_accuracy == contests[3].champion_accuracy > 0.9
     stages = rows_of(store[MODEL_VERSIONS].read(), "version", "stage")
-    assert stages == [(1, "Archived"), (2, "Production"), (3, "Staging")]
+    assert stages == [(1, "Staging"), (2, "Archived"), (3, "Production"), (4, "Staging")]
+
+
+def test_a_champion_that_cannot_be_read_keeps_its_place(store, trained, weekly, monkeypatch):
+    register_run(store, trained.run, "Production")
+    monkeypatch.setattr(PipelineModel, "load", Mock(side_effect=ValueError("the store timed out")))
+    with pytest.raises(ModelReadError):
+        retrain(store, weekly, day("2021-12-26"), settings=SMALL_FOREST)
+    assert rows_of(store[MODEL_VERSIONS].read(), "version", "stage") == [(1, "Production")]
+
+
+def test_weeks_that_the_champion_was_trained_on_are_no_part_of_the_contest(store, weekly):
+    seen = F.col("week_start") <= day("2021-12-12")
+    train_model(store, weekly.where(seen), settings=SMALL_FOREST, stage="Production", validate=False)
+    contest = retrain(store, weekly, day("2021-12-26"), settings=ForestSettings(trees=1, max_depth=0))
+    assert contest.contest_rows == labelled_examples(weekly).where(~seen).count() > 0
+
+
+def test_a_failed_fit_keeps_its_parameters_and_registers_nothing(store, weekly):
+    with pytest.raises(IllegalArgumentException):
+        train_model(store, weekly, settings=replace(SMALL_FOREST, bins=1))
+    (run,) = run_summaries(store[TRAINING_RUNS].read(), store[MODEL_VERSIONS].read()).collect()
+    assert (run.status, run.n_estimators, run.test_accuracy, run.version) == ("FAILED", 10, None, None)
+    assert run.train_size + run.test_size == labelled_examples(weekly).count()
+    assert recorded_param(store, run.run_id, "partitions") == "8" and not store[RUN_METRICS].exists()
+
+
+def test_training_gives_the_same_model_on_a_cluster_of_another_size(store, trained, weekly, set_conf, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    set_conf("spark.sql.shuffle.partitions", "3")
+    again = train_model(store, weekly.repartition(5), settings=SMALL_FOREST)
+    assert again.run.metrics == pytest.approx(trained.run.metrics)
+    assert_same_rows(*(score(each.model, weekly_features(weekly)) for each in (again, trained)))
 
 
 def test_a_failed_stage_stops_the_rest_and_each_stage_can_run_alone(spark, store, small_data):

@@ -48,6 +48,7 @@ EXACT = {
     indicators.weekly_candles: indicators_sql.WEEKLY_CANDLES,
     indicators.raw_weekly_candles: indicators_sql.RAW_WEEKLY_CANDLES,
     indicators.weekly_rsi: indicators_sql.WEEKLY_RSI,
+    indicators.split_adjusted_rsi: indicators_sql.SPLIT_ADJUSTED_RSI,
     indicators.daily_rsi: indicators_sql.DAILY_RSI,
     indicators.rsi_period_sweep: indicators_sql.RSI_BY_PERIOD,
     indicators.lookback_rsi_drift: indicators_sql.LOOKBACK_DRIFT,
@@ -75,6 +76,7 @@ EXACT = {
     reports.signal_forward_returns: reports_sql.FORWARD_RETURNS,
     reports.signal_streaks: reports_sql.SIGNAL_STREAKS,
     reports.signal_round_trips: reports_sql.ROUND_TRIPS,
+    reports.portfolio_backtest: reports_sql.PORTFOLIO_BACKTEST,
     reports.weekly_market_breadth: reports_sql.MARKET_BREADTH,
     reports.bar_gaps: reports_sql.BAR_GAPS,
     reports.bar_anomalies: reports_sql.BAR_ANOMALIES,

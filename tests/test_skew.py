@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import bar, day, emitted, frame, rows_of
 from tests.compare import assert_matches_sql, assert_same_rows
 from tickloom.operators.filters import log_for_tickers
-from tickloom.operators.joins import asof_join, lookup_join
-from tickloom.operators.ordering import SLICE, number_rows, with_order_slices
+from tickloom.operators.joins import PIECES, asof_join, hot_keys, lookup_join
+from tickloom.operators.ordering import SLICE, number_rows, with_hot_key_slices, with_order_slices
 from tickloom.plans.reports_sql import QUOTE_REVISIONS
 from tickloom.reports.quality import quote_revisions
 from tickloom.session import small_frame
@@ -52,6 +52,28 @@ def test_a_salted_join_spreads_the_hot_key(log, lookup, shuffled_joins):
     assert largest_task(lookup_join(log, lookup, ["ticker"], "left", min_hot_rows=100)) < ROWS / 5
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, set_conf):
+    rows = spark.range(1500 * 40).select((F.col("id") % 1500).alias("key")).union(spark.range(2000, 3000))
+    set_conf("spark.sql.shuffle.partitions", "20000")
+    hot = hot_keys(rows, ["key"], min_hot_rows=10)
+    set_conf("spark.sql.shuffle.partitions", "8")
+    assert rows_of(hot.groupBy(PIECES).count()) == [(4, 1500)]
+
+
+def test_only_a_hot_bar_is_sliced_and_its_revisions_are_all_counted(spark):
+    feed = spark.range(90_000).selectExpr(
+        "id AS quote_id",
+        "if(id % 3 = 0, 'HOT', string(id % 500)) AS ticker",
+        "DATE '2022-01-03' AS date",
+        "double(id DIV 30) AS close",
+        "TIMESTAMP_NTZ '2022-01-04' AS fetched_at",
+    )
+    slices = with_hot_key_slices(feed, ["ticker"], F.col("quote_id")).groupBy("ticker", SLICE).count()
+    assert set(rows_of(slices.where(F.col(SLICE) != 0), "ticker")) == {("HOT",)}
+    assert slices.agg(F.max("count")).first()[0] <= 15_000
+    assert rows_of(quote_revisions(feed).where("ticker = 'HOT'"), "deliveries", "revisions") == [(30_000, 2_999)]
+
+
 def test_a_ticker_table_is_broadcast_only_below_the_limit(log, lookup, shuffled_joins, capsys):
     repeated = lookup.union(lookup)
     for limit, broadcast in [(100_000, True), (10_000, False)]:

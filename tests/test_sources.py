@@ -9,11 +9,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import INF, arrow_table, bar, batch, day, download, frame, quote, rows_of, sunday, week
 from tickloom.cli import main
 from tickloom.errors import NoDataError
 from tickloom.functions.dates import DateRange
+from tickloom.functions.payloads import json_numbers, largest_value
 from tickloom.jobs.weekly import run_weekly_on_database
 from tickloom.sources.jdbc import Database
 from tickloom.sources.json_records import (
@@ -74,6 +76,21 @@ def test_an_unreadable_json_field_spares_its_record_but_a_damaged_array_gives_no
     assert rows_of(unreadable_batches(batches), "batch_id") == [(2,), (3,), (4,), (5,), (6,)]
 
 
+def test_text_after_a_complete_json_value_makes_it_unreadable(spark):
+    tails = [',"x":1', ',"x":null', ',"value":null', ',"closed":true}', "}]", '},{"value":null']
+    batches = frame(spark, RECORD_BATCHES, [batch(n, '[{"ticker":"A"}]' + tail) for n, tail in enumerate(tails)])
+    assert parse_batches(batches).isEmpty() and unreadable_batches(batches).count() == len(tails)
+    confidences = [largest_value(json_numbers(F.lit('{"BUY":0.9}' + tail))) for tail in ["", *tails]]
+    assert spark.range(1).select(F.array(*confidences)).first()[0] == [0.9] + [None] * len(tails)
+
+
+def test_only_a_json_string_is_a_ticker(spark):
+    tickers = [{"a": 1}, ["A"], True, 7, None, "7", 'é"']
+    batches = frame(spark, RECORD_BATCHES, [batch(1, json.dumps([{"ticker": each, "open": 1} for each in tickers]))])
+    records = rows_of(parse_batches(batches), "position", "ticker", "open")
+    assert [record[1:] for record in records] == [(None, 1)] * 5 + [("7", 1), ('é"', 1)]
+
+
 def test_json_files_are_read_as_batches(spark, tmp_path):
     (tmp_path / "bars.json").write_text(json.dumps([bar("A", "2022-01-03"), bar("B", "2022-01-03")], indent=2))
     records = parse_batches(read_json_folder(spark, str(tmp_path)))
@@ -106,22 +123,38 @@ def test_bad_quote_files_are_skipped_and_reported(spark, tmp_path):
     assert [Path(path).name for (path,) in rows_of(landed.skipped, "path")] == ["empty.parquet", "web%20page.parquet"]
 
 
-def test_damage_inside_a_quote_file_is_an_error_and_not_a_silent_loss(spark, tmp_path):
-    path = tmp_path / "quotes.parquet"
-    pq.write_table(arrow_table(QUOTE_FEED, [quote(1, "A", "2022-01-03")]), path)
-    intact = path.read_bytes()
-    path.write_bytes(intact[:4] + b"\xff" * 40 + intact[44:])
-    with pytest.raises(Exception, match="quotes.parquet"):
-        read_landed_quotes(spark, str(tmp_path)).feed.collect()
+def test_a_file_with_a_damaged_page_is_skipped_whole_and_reported(spark, tmp_path):
+    pq.write_table(arrow_table(QUOTE_FEED, [quote(1, "SOUND", "2022-01-03")]), tmp_path / "sound.parquet")
+    path = tmp_path / "damaged.parquet"
+    quotes = arrow_table(QUOTE_FEED, [quote(number, "HALF", "2022-01-03") for number in (2, 3)])
+    pq.write_table(quotes, path, row_group_size=1, use_dictionary=False)
+    intact, page = path.read_bytes(), pq.read_metadata(path).row_group(1).column(6).data_page_offset
+    path.write_bytes(intact[:page] + b"\xff" * 40 + intact[page + 40 :])
 
+    landed = read_landed_quotes(spark, str(tmp_path))
+    assert rows_of(landed.feed, "ticker") == [("SOUND",)]
+    assert rows_of(landed.skipped) == [(f"file:{path}", "unreadable")]
 
-def test_a_vendors_headers_and_ticker_folders_give_the_standard_columns(spark, tmp_path):
-    numbers = {"Volume": [5.0], "Adj Close": [9.0], "Close": [4.0], "Low": [3.0], "High": [2.0], "Open": [1.0]}
-    for ticker in "AB":
+
+def test_a_vendors_headers_types_and_ticker_folders_give_the_standard_columns(spark, tmp_path):
+    numbers = {"Volume": [5], "Adj Close": [9.0], "Close": [4], "Low": [3.0], "High": [2.0], "Open": [1.0]}
+    for ticker in ("007", "008"):
         (tmp_path / f"ticker={ticker}").mkdir()
-        pq.write_table(pa.table({**numbers, "Date": [day("2022-01-03")]}), tmp_path / f"ticker={ticker}" / "0.parquet")
-    scanned = scan_quotes(read_landed_quotes(spark, str(tmp_path)).feed, ["B"])
-    assert rows_of(scanned) == [("B", day("2022-01-03"), 1, 2, 3, 4, 5)]
+        pq.write_table(pa.table({**numbers, "Date": [datetime(2022, 1, 3)]}), tmp_path / f"ticker={ticker}/0.parquet")
+    scanned = scan_quotes(read_landed_quotes(spark, str(tmp_path)).feed, ["007"])
+    assert rows_of(scanned) == [("007", day("2022-01-03"), 1, 2, 3, 4, 5)]
+
+
+def test_folders_of_other_days_and_tickers_are_never_opened(spark, tmp_path):
+    for folder in ("date=2022-01-03/ticker=A", "date=2022-01-03/ticker=B", "date=2021-01-04/ticker=A"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "0.parquet").write_text("would be reported if it were opened")
+    (tmp_path / "date=2021-01-04/ticker=A/empty.parquet").touch()
+    pq.write_table(pa.table({"close": [4.0]}), tmp_path / "date=2022-01-03/ticker=A/0.parquet")
+
+    landed = read_landed_quotes(spark, str(tmp_path), DateRange(first=day("2022-01-01")), ["A"])
+    assert rows_of(landed.feed, "ticker", "date", "close") == [("A", day("2022-01-03"), 4)]
+    assert landed.skipped.isEmpty()
 
 
 @pytest.fixture

@@ -1,7 +1,10 @@
 import json
+import threading
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -12,8 +15,10 @@ from tests.builders import bar, day, emitted, frame, rows_of, sunday, week
 from tickloom.errors import ConcurrentWriteError
 from tickloom.functions.dates import DateRange
 from tickloom.jobs.setup import create_store
+from tickloom.session import run_concurrently
 from tickloom.store import Store
-from tickloom.store.folders import Mode
+from tickloom.store.folders import WHOLE, Mode, OutputFolder
+from tickloom.store.table import MAX_WRITE_ATTEMPTS
 from tickloom.tables import BAR_COLUMNS, MARKET_DATA, QUARANTINE, RSI_WEEKLY, TRADING_SIGNALS, WEEKLY_COLUMNS
 
 EARLIER, LATER = datetime(2022, 1, 1), datetime(2022, 2, 2)
@@ -144,7 +149,7 @@ def test_a_write_that_was_overtaken_is_refused(spark, daily):
         daily.upsert(new_bars(spark, bar("B", "2022-01-03")))
 
     with pytest.raises(ConcurrentWriteError):
-        daily.folder.write(daily.folder.writes(), Mode.OVERWRITE, save_while_another_job_merges)
+        daily.folder.write(daily.folder.latest(), Mode.OVERWRITE, save_while_another_job_merges)
     assert daily.read().count() == 6
 
 
@@ -161,6 +166,66 @@ def test_an_append_that_was_overtaken_is_done_again_with_new_ids(spark, store):
     assert rows_of(table.read(), "id", "ticker") == [(1, "B"), (2, "A")]
 
 
+def test_racing_appends_all_land_with_distinct_ids(spark, store):
+    run_concurrently(spark, lambda ticker: store[TRADING_SIGNALS].append(new_signals(spark, ticker)), "ABCDEF")
+    assert rows_of(store[TRADING_SIGNALS].read(), "id") == [(number,) for number in range(1, 7)]
+
+
+def test_only_one_of_many_writers_can_claim_a_number(spark, tmp_path):
+    folder, start = OutputFolder(spark, str(tmp_path)), threading.Barrier(6)
+
+    def claims(after):
+        with suppress(ConcurrentWriteError):
+            folder.write(after, Mode.APPEND, lambda _path: start.wait())
+            return True
+
+    for number in range(1, 11):
+        assert run_concurrently(spark, claims, [folder.latest()] * 6).count(True) == 1
+        assert folder.latest().number == len(folder.latest().parts[WHOLE]) == number
+
+
+def test_a_write_that_is_always_overtaken_gives_up(spark, store):
+    table = store[TRADING_SIGNALS]
+    table.folder.write = Mock(side_effect=ConcurrentWriteError)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(new_signals(spark, "A"))
+    assert table.folder.write.call_count == MAX_WRITE_ATTEMPTS
+
+
+def test_a_write_of_many_tasks_uses_up_few_ids(spark, store):
+    store[TRADING_SIGNALS].append(new_signals(spark, *"ABCDEFGH").repartition(8))
+    assert len(set(rows_of(store[TRADING_SIGNALS].read(), "id"))) == 8 and store[TRADING_SIGNALS].last_id() < 8 * 2**24
+
+
+def test_opening_a_table_after_many_writes_lists_nothing(daily, monkeypatch):
+    for _ in range(40):
+        latest = daily.folder.latest()
+        daily.folder.write(latest, Mode.REPLACE, lambda _path: 5, layout=latest.layout)
+    monkeypatch.setattr(OutputFolder, "_names", Mock(side_effect=AssertionError))
+    assert (daily.version(), daily.read().count()) == (41, 5)
+
+
+def test_stored_files_are_sorted_by_key(spark, store):
+    store[MARKET_DATA].overwrite(new_bars(spark, *(bar(ticker, sunday(n)) for n in (2, 0, 3, 1) for ticker in "CAB")))
+    (path,) = store[MARKET_DATA].read().inputFiles()
+    keys = [(row.ticker, row.date) for row in spark.read.parquet(path).collect()]
+    assert keys == sorted(keys)
+
+
+def test_views_follow_the_writes_of_other_store_objects_and_sessions(spark, store, tmp_path):
+    create_store(store)
+    other = spark.newSession()
+    Store(spark, store.root)[TRADING_SIGNALS].append(new_signals(spark, "A"))
+    Store(other, store.root)[TRADING_SIGNALS].append(new_signals(other, "B"))
+    Store(spark, str(tmp_path / "elsewhere"))[TRADING_SIGNALS].append(new_signals(spark, "C"))
+    assert rows_of(spark.sql("SELECT ticker FROM latest_signals")) == [("A",), ("B",)]
+
+    weeks = [week(ticker, sunday(number)) for number in (0, 30) for ticker in "BA"]
+    Store(other, store.root)[RSI_WEEKLY].append(frame(other, RSI_WEEKLY, weeks))
+    shown = [(row.ticker, row.week_start) for row in spark.table("weekly_performance").collect()]
+    assert shown == [("A", sunday(30)), ("A", sunday(0)), ("B", sunday(30)), ("B", sunday(0))]
+
+
 def test_setup_takes_over_bad_rows_and_reports_them(spark, store):
     bars = [bar("A", "2022-01-03"), bar("A", "2022-01-03"), bar("ELEVENCHARS", "2022-01-03"), bar("B", None)]
     existing = frame(spark, MARKET_DATA, bars)

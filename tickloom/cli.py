@@ -19,6 +19,8 @@ from tickloom.jobs.corrections import apply_corrections, keeping_rsi_complete
 from tickloom.jobs.full_run import STAGES, run_all
 from tickloom.jobs.ingest import ingest_quotes, load_record_batches
 from tickloom.jobs.promotion import retrain
+from tickloom.jobs.runlog import RETRY_PAUSE
+from tickloom.jobs.schedule import run_schedule
 from tickloom.jobs.scoring import score_weeks
 from tickloom.jobs.setup import create_store, object_counts
 from tickloom.jobs.training import train_model, tune_forest
@@ -26,8 +28,10 @@ from tickloom.jobs.weekly import catch_up, run_weekly, run_weekly_on_database
 from tickloom.ml.evaluation import confusion_table
 from tickloom.ml.forest import DEFAULT_FOREST, ForestSettings
 from tickloom.ml.registry import DEFAULT_MODEL_NAME, promote
+from tickloom.ml.tracking import run_summaries
 from tickloom.operators.filters import Tickers
 from tickloom.plans import indicators, ingest, learning, models, reports, weekly
+from tickloom.reports.operations import job_health
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table
 from tickloom.sources.jdbc import Database
@@ -36,6 +40,7 @@ from tickloom.sources.quote_files import read_landed_quotes
 from tickloom.sources.quotes import feed_quotes
 from tickloom.sources.vendor_csv import read_csv_folder
 from tickloom.store import Store
+from tickloom.store.table import GRAINS
 from tickloom.streaming.candles import start_closed_candles, start_closed_rsi
 from tickloom.streaming.quotes import start_corrected_rsi, start_provisional_rsi, start_quote_ingest
 from tickloom.streaming.runtime import read_arrivals
@@ -128,6 +133,10 @@ def _days_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 _STORE = _argument("store", help="root folder of the store")
 _RUN_DATE = _argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
 _QUOTES = _argument("--quotes", required=True, help="landing folder of the feed's Parquet files")
@@ -146,10 +155,13 @@ _RULE = (
     _argument("--sell-above", type=float, default=DEFAULT_RULE.sell_above),
 )
 _LOOKBACK = _argument("--lookback", type=_days_or_all, default=LOOKBACK_DAYS, metavar="DAYS|all")
+_PAUSE = _argument("--retry-pause", type=_seconds, default=RETRY_PAUSE, metavar="SECONDS", help="default: 5 minutes")
+_PARTITIONS = _argument("--partitions", type=int, default=DEFAULT_FOREST.partitions, help="one per 250,000 examples")
 _FOREST = (
     _argument("--trees", type=int, default=DEFAULT_FOREST.trees),
     _argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth),
     _argument("--min-leaf", type=int, default=DEFAULT_FOREST.min_leaf),
+    _PARTITIONS,
 )
 
 
@@ -169,13 +181,33 @@ def _setup(spark: SparkSession, options: Namespace) -> DataFrame:
     *_TICKERS,
     _argument("--backfill", action="store_true", help="load all history since 2020, not only the last week"),
     _argument("--fallback-csv", help="folder of TICKER.csv files for tickers on which the feed is silent"),
+    _PAUSE,
 )
 def _ingest(spark: SparkSession, options: Namespace) -> object:
     """Merge the last week's quotes into the daily table."""
     store = Store(spark, options.store)
     downloads = read_csv_folder(spark, options.fallback_csv) if options.fallback_csv else None
-    feed, tickers = _feed(store, options), _tickers(spark, options)
-    return ingest_quotes(store, feed, tickers, options.run_date, downloads=downloads, backfill=options.backfill)
+    settings = {"downloads": downloads, "backfill": options.backfill, "pause": options.retry_pause}
+    return ingest_quotes(store, options.quotes, _tickers(spark, options), options.run_date, **settings)
+
+
+@_command(
+    "schedule",
+    _STORE,
+    _QUOTES,
+    _argument("--first", type=date.fromisoformat, required=True, help="the first day to run"),
+    _RUN_DATE,
+    *_TICKERS,
+    _PAUSE,
+)
+def _schedule(spark: SparkSession, options: Namespace) -> str:
+    """Run the weekday and Sunday jobs of every day up to the run date. One that fails stops no later one."""
+    store, tickers = Store(spark, options.store), _tickers(spark, options)
+    outcomes = run_schedule(store, options.quotes, tickers, options.first, options.run_date, options.retry_pause)
+    report = "\n".join(f"{day} {outcome!r}" for day, outcome in outcomes.items())
+    if any(isinstance(outcome, Exception) for outcome in outcomes.values()):
+        raise JobError(f"some runs failed:\n{report}")
+    return report
 
 
 @_command("load-json", _STORE, _argument("--batches", required=True, help="folder of .json files with one array each"))
@@ -191,10 +223,11 @@ def _load_json(spark: SparkSession, options: Namespace) -> object:
     _LOOKBACK,
     *_RULE,
     _argument("--missed", type=int, default=0, metavar="WEEKS", help="also catch up on this many earlier runs"),
+    _PAUSE,
 )
 def _weekly(spark: SparkSession, options: Namespace) -> object:
     """Compute weekly candles, RSI and signals."""
-    store, settings = Store(spark, options.store), {"lookback_days": options.lookback, "rule": _rule(options)}
+    store, settings = Store(spark, options.store), _weekly_settings(options)
     if options.missed <= 0:
         return run_weekly(store, options.run_date, **settings)
     return catch_up(store, [options.run_date - timedelta(weeks=ago) for ago in range(options.missed + 1)], **settings)
@@ -208,20 +241,22 @@ def _weekly(spark: SparkSession, options: Namespace) -> object:
     _RUN_DATE,
     _LOOKBACK,
     *_RULE,
+    _PAUSE,
 )
 def _weekly_db(spark: SparkSession, options: Namespace) -> object:
     """Update the weekly table of a relational database from its daily table."""
     store, database = Store(spark, options.store), Database(spark, options.url, connections=options.connections)
-    rule = _rule(options)
-    return run_weekly_on_database(store, database, options.run_date, lookback_days=options.lookback, rule=rule)
+    return run_weekly_on_database(store, database, options.run_date, **_weekly_settings(options))
 
 
 @_command("correct", _STORE, _QUOTES, *_RULE)
 def _correct(spark: SparkSession, options: Namespace) -> object:
     """Merge late and corrected quotes of any date, and refresh the full-history RSI that they affect."""
     store = Store(spark, options.store)
+    landed = read_landed_quotes(spark, options.quotes)
+    store.quarantine((tables.QUOTE_FEED.name, landed.skipped))
     with keeping_rsi_complete(store, _rule(options)):
-        return apply_corrections(store, feed_quotes(_feed(store, options)), _rule(options))
+        return apply_corrections(store, feed_quotes(landed.feed), _rule(options))
 
 
 @_command(
@@ -257,11 +292,13 @@ def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     _argument("--trees", type=int, nargs="+", default=[DEFAULT_FOREST.trees]),
     _argument("--max-depth", type=int, nargs="+", default=[5, 10]),
     _argument("--min-leaf", type=int, nargs="+", default=[5, 20]),
+    _PARTITIONS,
 )
 def _tune(spark: SparkSession, options: Namespace) -> str:
     """Cross-validate every combination of forest settings, and register the best."""
     store = Store(spark, options.store)
-    grid = [ForestSettings(*shape) for shape in product(options.trees, options.max_depth, options.min_leaf)]
+    shapes = product(options.trees, options.max_depth, options.min_leaf)
+    grid = [ForestSettings(*shape, partitions=options.partitions) for shape in shapes]
     runs = tune_forest(store, store[tables.RSI_WEEKLY].read(), grid, options.model)
     return "\n".join(f"{settings} {run.metrics}" for settings, run in runs.items())
 
@@ -313,7 +350,7 @@ def _run_all(spark: SparkSession, options: Namespace) -> DataFrame | None:
     store = Store(spark, options.store)
     return run_all(
         store,
-        _feed(store, options),
+        options.quotes,
         _tickers(spark, options),
         options.run_date,
         stages=options.stages,
@@ -351,10 +388,30 @@ def _export(spark: SparkSession, options: Namespace) -> str:
     return export_bars(Store(spark, options.store)[tables.MARKET_DATA].read(), options.folder)
 
 
-@_command("compact", _STORE, _argument("table", choices=TABLES, metavar="table"))
+@_command("health", _STORE, *_RESULT)
+def _health(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show each job's attempts, failures, volume and days still to rerun."""
+    return job_health(Store(spark, options.store)[tables.JOB_RUNS].read(provenance=True))
+
+
+@_command("runs", _STORE, *_RESULT)
+def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the training runs, failed ones too, newest first."""
+    store = Store(spark, options.store)
+    summaries = run_summaries(store[tables.TRAINING_RUNS].read(), store[tables.MODEL_VERSIONS].read())
+    return summaries.orderBy("start_time", ascending=False)
+
+
+@_command(
+    "compact",
+    _STORE,
+    _argument("table", choices=TABLES, metavar="table"),
+    _argument("--grain", choices=GRAINS, help="the span of a partition from now on"),
+    _argument("--buckets", type=int, help="the number of ticker buckets from now on"),
+)
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table in well-sized files."""
-    Store(spark, options.store)[TABLES[options.table]].compact()
+    """Rewrite a table in well-sized files, and in other partitions if asked."""
+    Store(spark, options.store)[TABLES[options.table]].compact(options.grain, options.buckets)
 
 
 @_command("superseded", _STORE)
@@ -370,10 +427,8 @@ def _plan(spark: SparkSession, options: Namespace) -> DataFrame:
     return PLANS[options.name](spark, options.dataset)
 
 
-def _feed(store: Store, options: Namespace) -> DataFrame:
-    landed = read_landed_quotes(store.spark, options.quotes)
-    store.quarantine((tables.QUOTE_FEED.name, landed.skipped))
-    return landed.feed
+def _weekly_settings(options: Namespace) -> dict[str, object]:
+    return {"lookback_days": options.lookback, "rule": _rule(options), "pause": options.retry_pause}
 
 
 def _tickers(spark: SparkSession, options: Namespace) -> Tickers:
@@ -387,4 +442,4 @@ def _rule(options: Namespace) -> RsiRule:
 
 
 def _forest(options: Namespace) -> ForestSettings:
-    return ForestSettings(options.trees, options.max_depth, options.min_leaf)
+    return ForestSettings(options.trees, options.max_depth, options.min_leaf, partitions=options.partitions)

@@ -13,5 +13,9 @@ class ModelNotFoundError(JobError):
     """No saved model could be loaded for a name."""
 
 
+class ModelReadError(RuntimeError):
+    """A saved model is there, or may be, but reading it failed."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote the same table first. Nothing was changed, and the write can be repeated."""

@@ -1,20 +1,31 @@
 """JSON held in string columns."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No text can know this key, and so none can close an envelope by itself.
+_CLOSING_KEY = uuid.uuid4().hex
+
 
 def parse_whole_json(text: Column | str, data_type: str) -> Column:
     """The text as `data_type`, or null unless all of it is one JSON value of that shape.
 
     `from_json` alone ignores trailing text and takes a lone object for an array of one. Inside an envelope
-    neither happens: the closing field is only reached after one complete value.
+    neither happens: its keys come out as they went in only around one complete value.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"array<struct<value:{data_type},closed:boolean>>", _STANDARD_JSON)
-    return F.get(F.transform(parsed, lambda found: F.when(found["closed"], found["value"])), 0)
+    envelope = F.concat(F.lit('[{"value":'), text, F.lit(f',"{_CLOSING_KEY}":null}}]'))
+    parsed = F.from_json(envelope, f"array<map<string,{data_type}>>", _STANDARD_JSON)
+    keys = F.lit(["value", _CLOSING_KEY])
+    return F.get(F.transform(parsed, lambda found: F.when(F.map_keys(found) == keys, found["value"])), 0)
+
+
+def json_string(variant: Column) -> Column:
+    """The text of a JSON string, and null for any other JSON value."""
+    return F.when(F.to_json(variant).startswith('"'), variant.cast("string"))
 
 
 def json_numbers(text: Column | str) -> Column:

@@ -9,11 +9,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import DateRange, week_ending
+from tickloom.functions.dates import week_ending
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
 from tickloom.operators.candles import weekly_closes
 from tickloom.operators.conform import accepted, to_stored_types, with_reject_reason
-from tickloom.operators.indicators import with_rsi
+from tickloom.operators.filters import for_tickers
+from tickloom.operators.indicators import resume_rsi, with_rsi
 from tickloom.operators.merge import merge_rows
 from tickloom.operators.ordering import last_per_key
 from tickloom.session import cached, checkpointed
@@ -21,6 +22,8 @@ from tickloom.sources.quotes import ARRIVAL_ORDER
 from tickloom.store import LoadResult, Store
 from tickloom.tables import MARKET_DATA, RSI_CURRENT
 
+_CLOSE = ["ticker", "date", "close"]
+
 
 def apply_corrections(store: Store, quotes: DataFrame, rule: RsiRule = DEFAULT_RULE) -> LoadResult:
     """Merge quotes into the daily table, and rewrite in `rsi_current` just the weeks whose RSI they affect.
@@ -28,37 +31,44 @@ def apply_corrections(store: Store, quotes: DataFrame, rule: RsiRule = DEFAULT_R
     A quote that repeats a stored close affects nothing. The weeks are written first: once the bars are merged,
     a job that was started again could no longer tell which of them had changed.
     """
-    bar = ["ticker", "date", "close"]
     daily = store[MARKET_DATA]
     with cached(with_reject_reason(quotes, MARKET_DATA)) as checked:
-        days = DateRange(*accepted(checked).agg(F.min("date"), F.max("date")).first())
-        if days.first is not None:
-            winners = last_per_key(accepted(checked), MARKET_DATA.key, ARRIVAL_ORDER).select(*bar)
-            touched = checkpointed(to_stored_types(winners, MARKET_DATA).join(daily.read(days), bar, "left_anti"))
-            since = touched.groupBy("ticker").agg(week_ending(F.min("date")).alias("since"))
-
-            # A touched bar sorts just after the stored bar of its day, which overrides that one without a join.
-            order = 2 * F.unix_date("date")
-            bars = daily.read().select(*bar, order.alias("order")).union(touched.select(*bar, order + 1))
-            _rewrite_from(store, weekly_closes(bars, order="order"), since, rule)
+        winners = last_per_key(accepted(checked), MARKET_DATA.key, ARRIVAL_ORDER).select(*_CLOSE)
+        stored = daily.read_partitions_of(accepted(checked))
+        touched = checkpointed(to_stored_types(winners, MARKET_DATA).join(stored, _CLOSE, "left_anti"))
+        since = touched.groupBy("ticker").agg(week_ending(F.min("date")).alias("since"))
+        closes = corrected_closes(daily.read_buckets_of(touched), touched)
+        _store_since(store, with_rsi(closes.join(since, "ticker"), "week_start", rule))
         return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER)
 
 
+def corrected_closes(bars: DataFrame, touched: DataFrame) -> DataFrame:
+    """The weekly closes that the tickers of `touched` have once those bars are merged. No others are aggregated."""
+    # A touched bar sorts just after the stored bar of its day, which overrides that one without a join.
+    order = 2 * F.unix_date("date")
+    stored = for_tickers(bars, touched).select(*_CLOSE, order.alias("order"))
+    return weekly_closes(stored.union(touched.select(*_CLOSE, order + 1)), order="order")
+
+
 def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE) -> None:
     """Bring `rsi_current` up to date after the bars with the tickers and dates of `touched` have been merged.
 
-    Only the touched weeks are read from the daily table. All other closes come from `rsi_current` itself, which
-    must have been complete before; see `keeping_rsi_complete`.
+    Only the partitions with the touched weeks are read from the daily table. Each ticker's index goes on from the
+    averages stored for its last week before those, and takes its other closes from `rsi_current` itself. That must have
+    been complete before; see `keeping_rsi_complete`.
     """
     with cached(touched.select("ticker", week_ending("date").alias("week_start")).distinct()) as weeks:
-        first, last = weeks.agg(F.date_sub(F.min("week_start"), 6), F.max("week_start")).first()
-        if first is None:
-            return
-        bars = store[MARKET_DATA].read(DateRange(first, last)).withColumn("week_start", week_ending("date"))
+        ends = weeks.withColumn("date", F.explode(F.array(F.date_sub("week_start", 6), "week_start")))
+        bars = store[MARKET_DATA].read_partitions_of(ends).withColumn("week_start", week_ending("date"))
         fresh = weekly_closes(bars.join(weeks, list(RSI_CURRENT.key), "left_semi"))
+
         since = weeks.groupBy("ticker").agg(F.min("week_start").alias("since"))
-        known = store[RSI_CURRENT].read().join(since, "ticker", "left_semi").select(*fresh.columns)
-        _rewrite_from(store, merge_rows(known, fresh, RSI_CURRENT.key), since, rule)
+        known = store[RSI_CURRENT].read_buckets_of(weeks).drop("rsi", "signal").join(since, "ticker")
+        is_settled = F.col("week_start") < F.col("since")
+        seeds = last_per_key(known.where(is_settled), ["ticker"], by=["week_start"])
+        closes = merge_rows(known.where(~is_settled).select(*fresh.columns), fresh, RSI_CURRENT.key)
+        series = seeds.unionByName(closes.join(since, "ticker"), allowMissingColumns=True)
+        _store_since(store, resume_rsi(series, "week_start", rule))
 
 
 @contextmanager
@@ -79,8 +89,7 @@ def keeping_rsi_complete(store: Store, rule: RsiRule = DEFAULT_RULE) -> Iterator
     current.add_tag(tag())
 
 
-def _rewrite_from(store: Store, closes: DataFrame, since: DataFrame, rule: RsiRule) -> None:
-    """Run the index over the whole series of the tickers in `since`, and store each from its week there."""
-    weeks = with_rsi(closes.join(since, "ticker"), "week_start", rule).where(F.col("week_start") >= F.col("since"))
-    with cached(weeks.select(*RSI_CURRENT.columns)) as refreshed:
+def _store_since(store: Store, weeks: DataFrame) -> None:
+    """Store each ticker's weeks from the one in its column `since`."""
+    with cached(weeks.where(F.col("week_start") >= F.col("since"))) as refreshed:
         store[RSI_CURRENT].upsert(refreshed)

@@ -21,7 +21,7 @@ STAGES = ("ingest", "weekly", "train", "score")
 
 def run_all(
     store: Store,
-    feed: DataFrame,
+    feed: DataFrame | str,
     tickers: Tickers,
     run_date: date,
     *,

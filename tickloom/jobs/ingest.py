@@ -1,22 +1,23 @@
 """Getting daily bars into the store."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
-from tickloom.functions.dates import ingest_range
-from tickloom.jobs.runlog import run_logged
+from tickloom.functions.dates import ingest_range, timestamp_literal
+from tickloom.jobs.runlog import RETRY_PAUSE, call_tag, run_logged
 from tickloom.operators.conform import REJECT_REASON, with_reject_reason
 from tickloom.operators.filters import Tickers, log_for_tickers, tickers_without_rows
 from tickloom.session import cached, caches
 from tickloom.sources.json_records import parse_batches, unreadable_batches
+from tickloom.sources.quote_files import read_landed_quotes
 from tickloom.sources.quotes import ARRIVAL_ORDER, csv_quotes, fallback_downloads, feed_quotes, json_quotes
 from tickloom.sources.vendor_csv import parse_downloads, skipped_downloads
 from tickloom.store import LoadResult, Problem, Store
-from tickloom.tables import MARKET_DATA, RECORD_BATCHES, VENDOR_FILES, WATCHLIST
+from tickloom.tables import MARKET_DATA, QUOTE_FEED, RECORD_BATCHES, VENDOR_FILES, WATCHLIST
 
 JOB_NAME = "fetch_market_data"
 RETRIES = 3
@@ -24,31 +25,40 @@ RETRIES = 3
 
 def ingest_quotes(
     store: Store,
-    feed: DataFrame,
+    feed: DataFrame | str,
     tickers: Tickers,
     run_date: date,
     *,
     downloads: DataFrame | None = None,
     backfill: bool = False,
+    as_fetched_then: bool = False,
     retries: int = RETRIES,
+    pause: timedelta = RETRY_PAUSE,
 ) -> LoadResult:
     """The weekday job: merge the last week's quotes for `tickers` into the daily table, and log the run.
 
-    Consecutive runs overlap, which picks up late and corrected bars; `backfill` widens the range to all history.
-    With `downloads`, tickers on which the feed is silent are served by the second source. Invalid quotes,
-    unusable downloads and tickers without data go to the quarantine.
+    `feed` is the deliveries, or the folder in which their files land. Consecutive runs overlap, which picks up late and
+    corrected bars; `backfill` widens the range to all history. `as_fetched_then` replays a past run, without the quotes
+    fetched after its day. With `downloads`, tickers on which the feed is silent are served by the second source.
+    Invalid quotes, unusable files and tickers without data go to the quarantine, once however often the run is retried.
 
     Raises:
         NoDataError: if no source has a quote in range.
     """
-    days = ingest_range(run_date, backfill)
+    days, tag = ingest_range(run_date, backfill), call_tag(JOB_NAME)
 
     def attempt() -> LoadResult:
+        deliveries, problems = feed, []
+        if isinstance(feed, str):
+            deliveries, skipped = read_landed_quotes(store.spark, feed, days, tickers)
+            problems.append((QUOTE_FEED.name, skipped))
+        if as_fetched_then:
+            deliveries = deliveries.where(F.col("fetched_at") < timestamp_literal(run_date + timedelta(days=1)))
+
         with caches() as keep:
-            quotes = log_for_tickers(feed_quotes(feed).where(days.covers("date")), tickers)
+            quotes = log_for_tickers(feed_quotes(deliveries).where(days.covers("date")), tickers)
             # One week is a sliver of the feed and worth caching. All history is quicker to scan again.
             quotes = quotes if backfill else keep(quotes)
-            problems = []
             if downloads is not None:
                 needed = keep(fallback_downloads(log_for_tickers(downloads, tickers), quotes))
                 quotes = quotes.unionByName(keep(csv_quotes(parse_downloads(needed)).where(days.covers("date"))))
@@ -56,7 +66,7 @@ def ingest_quotes(
 
             silent = tickers_without_rows(quotes, tickers).withColumn("run_date", F.lit(run_date))
             problems.append((WATCHLIST.name, silent.withColumn(REJECT_REASON, F.lit("no_data"))))
-            result = merge_quotes(store, quotes.withColumn("run_date", F.lit(run_date)), problems=problems)
+            result = merge_quotes(store, quotes.withColumn("run_date", F.lit(run_date)), problems=problems, tag=tag)
         if not result.total:
             raise NoDataError(f"no quote is dated from {days.first} to {days.last}")
         return result
@@ -65,11 +75,15 @@ def ingest_quotes(
 
 
 def merge_quotes(
-    store: Store, quotes: DataFrame, now: datetime | None = None, problems: Sequence[Problem] = ()
+    store: Store,
+    quotes: DataFrame,
+    now: datetime | None = None,
+    problems: Sequence[Problem] = (),
+    tag: str | None = None,
 ) -> LoadResult:
     """The load step alone: each bar's last valid quote is inserted, or replaces the bar and resets `created_at`."""
     checked = with_reject_reason(quotes, MARKET_DATA)
-    return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER, now=now, problems=problems)
+    return store.merge(MARKET_DATA, checked, last_by=ARRIVAL_ORDER, now=now, problems=problems, tag=tag)
 
 
 def load_record_batches(store: Store, batches: DataFrame) -> LoadResult:

@@ -2,8 +2,9 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import TypeVar
 
 from tickloom.errors import JobError
@@ -15,12 +16,20 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
+RETRY_PAUSE = timedelta(minutes=5)
+
 Result = TypeVar("Result")
 
-_ENTRY_SCHEMA = ddl(tuple(field for field in JOB_RUNS.fields if field.name not in ("id", "created_at")))
+_ENTRY_FIELDS = tuple(field for field in JOB_RUNS.fields if field.name not in ("id", "created_at"))
+_ENTRY_SCHEMA = ddl(_ENTRY_FIELDS + JOB_RUNS.provenance)
 _INT_MAX = 2**31 - 1
 
 
+def call_tag(job_name: str) -> str:
+    """A tag for the writes of one call of a job. Its attempts share it, so a retry appends nothing twice."""
+    return f"{job_name}-{uuid.uuid4().hex}"
+
+
 def run_logged(
     store: Store,
     job_name: str,
@@ -28,16 +37,19 @@ def run_logged(
     attempt: Callable[[], Result],
     records: Callable[[Result], int],
     retries: int = 0,
+    pause: timedelta = RETRY_PAUSE,
 ) -> Result:
     """Run `attempt`, log how it went, and return its result or raise its error.
 
-    A failure is retried up to `retries` times, unless it is a `JobError`, which would only happen again.
-    `records` tells how many rows a result stands for; a count beyond the log's 32 bits is stored as null.
+    A failure is retried up to `retries` times, each after a `pause`, unless it is a `JobError`, which would only happen
+    again. `records` tells how many rows a result stands for. That is logged as `exact_records`, and also as
+    `records_processed` if it fits that column's 32 bits.
     """
     midnight = datetime.combine(run_date, datetime.min.time())
 
     def log_attempt(started: float, status: str, count: int | None = None, error: str | None = None) -> None:
-        entry = (job_name, midnight, status, count, error, round(time.monotonic() - started))
+        narrow = count if (count or 0) <= _INT_MAX else None
+        entry = (job_name, midnight, status, narrow, error, round(time.monotonic() - started), count)
         store[JOB_RUNS].append(small_frame(store.spark, [entry], _ENTRY_SCHEMA))
 
     while True:
@@ -48,10 +60,11 @@ def run_logged(
             log_attempt(started, FAILED, error=f"{type(error).__name__}: {error}")
             if isinstance(error, JobError) or retries <= 0:
                 raise
-            log.warning("%s for %s failed and will be retried: %s", job_name, run_date, error)
+            log.warning("%s for %s failed and will be retried in %s: %s", job_name, run_date, pause, error)
+            time.sleep(pause.total_seconds())
             retries -= 1
         else:
             count = records(result)
             log.info("%s for %s processed %d rows", job_name, run_date, count)
-            log_attempt(started, SUCCESS, count if count <= _INT_MAX else None)
+            log_attempt(started, SUCCESS, count)
             return result

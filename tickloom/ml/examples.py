@@ -1,11 +1,12 @@
 """Labelled examples, their class balance, and an exact stratified split that needs no global sort."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
@@ -14,7 +15,10 @@ from tickloom.operators.features import FEATURES, CustomFeatures, weekly_feature
 from tickloom.operators.ordering import SLICE, number_rows
 from tickloom.session import cached, checkpointed
 
+log = logging.getLogger(__name__)
+
 SEED = 42
+PARTITIONS = 8
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
 
@@ -22,7 +26,6 @@ TRAIN, TEST = "train", "test"
 
 # MLlib keeps about a kilobyte per row while it grows 100 trees, and sends one set of histograms per partition.
 _MAX_ROWS_PER_PARTITION = 250_000
-_MIN_ROWS_PER_PARTITION = 2_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,14 @@ class TrainingSet:
     def classes(self) -> list[str]:
         return list(self.sizes)
 
+    @property
+    def test_size(self) -> int:
+        return sum(holdout_quotas(self.sizes).values())
+
+    @property
+    def train_size(self) -> int:
+        return sum(self.sizes.values()) - self.test_size
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("split") == TRAIN)
@@ -132,7 +143,7 @@ def stratified_split(
 
 
 def prepare_training_set(
-    weekly: DataFrame, custom: CustomFeatures = None, folds: int = FOLDS, seed: int = SEED
+    weekly: DataFrame, custom: CustomFeatures = None, folds: int = FOLDS, seed: int = SEED, partitions: int = PARTITIONS
 ) -> TrainingSet:
     """Derive, split and checkpoint the examples of a weekly table.
 
@@ -143,26 +154,21 @@ def prepare_training_set(
         sizes = class_sizes(examples)
         if not sizes:
             raise NoDataError("the weekly table holds no labelled example")
-        rows = fixed_layout(stratified_split(examples, folds=folds, seed=seed, sizes=sizes), sum(sizes.values()))
+        if (needed := sum(sizes.values()) // _MAX_ROWS_PER_PARTITION) > partitions:
+            log.warning("these examples may not fit in %d partitions; give the forest at least %d", partitions, needed)
+        rows = fixed_layout(stratified_split(examples, folds=folds, seed=seed, sizes=sizes), partitions)
     return TrainingSet(rows, (*FEATURES, *(custom or ())), sizes, folds)
 
 
-def fixed_layout(rows: DataFrame, row_count: int, concurrent_fits: int = 1) -> DataFrame:
-    """Checkpoint weekly rows in partitions sized for tree growing, and in a fixed order.
+def fixed_layout(rows: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
+    """Checkpoint weekly rows in a given number of partitions, and in a fixed order.
 
-    MLlib draws its bootstrap samples by position, so this is what makes a fit repeatable, also when a lost
-    partition is read again. `row_count` need only be about right.
+    MLlib draws its bootstrap samples by position, so this is what makes a fit repeatable: on any cluster, from any
+    layout of the input, and when a lost partition is read again.
     """
-    partitions = partitions_per_fit(rows.sparkSession, row_count, concurrent_fits)
     key = ("ticker", "week_start")
     return checkpointed(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
-def partitions_per_fit(spark: SparkSession, row_count: int, concurrent_fits: int = 1) -> int:
-    """The fewest partitions that fit in memory and give a fit its share of the cores."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    return max(row_count // _MAX_ROWS_PER_PARTITION + 1, min(cores, row_count // _MIN_ROWS_PER_PARTITION))
-
-
 def _by_class(values: Mapping[str, float], target: str = "signal") -> Column:
     return F.coalesce(*(F.when(F.col(target) == signal, values.get(signal, 0)) for signal in SIGNALS))

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
 from tickloom.functions.labels import PROBABILITY_COLUMNS, SIGNALS, label_code, label_name
-from tickloom.ml.examples import SEED, balanced_weight, class_sizes
+from tickloom.ml.examples import PARTITIONS, SEED, balanced_weight, class_sizes
 from tickloom.operators.features import FEATURES
 
 ALGORITHM = "RandomForest"
 
 SCORE_COLUMNS = ("predicted_signal", *PROBABILITY_COLUMNS.values(), "confidence")
 
+# A lost executor replays at most this many levels of tree growing.
+_LEVELS_PER_CHECKPOINT = 6
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -27,6 +30,9 @@ class ForestSettings:
 
     MLlib splits only between `bins` quantiles of a feature. Its default of 32 blurs the two RSI thresholds;
     256 is more accurate and no slower, because the trees become pure sooner.
+
+    Like the seed, the number of `partitions` that the examples are laid out in decides the bootstrap samples. So it is
+    a setting, and is never derived from the cluster or the data. Allow one for every 250,000 examples.
     """
 
     trees: int = 100
@@ -34,6 +40,7 @@ class ForestSettings:
     min_leaf: int = 5
     seed: int = SEED
     bins: int = 256
+    partitions: int = PARTITIONS
 
     def as_params(self) -> dict[str, object]:
         """The settings under the names by which training runs are tracked and compared."""
@@ -45,6 +52,7 @@ class ForestSettings:
             "random_state": self.seed,
             "class_weight": "balanced",
             "max_bins": self.bins,
+            "partitions": self.partitions,
         }
 
 
@@ -83,7 +91,7 @@ def fit_forest(
         maxBins=settings.bins,
         seed=settings.seed,
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=_LEVELS_PER_CHECKPOINT,
     )
     model = forest.fit(assembler.transform(weighted))
     model.setProbabilityCol("_probabilities").setRawPredictionCol("").setPredictionCol("")

@@ -8,15 +8,16 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.errors import ModelNotFoundError
+from tickloom.errors import ModelNotFoundError, ModelReadError
 from tickloom.functions.dates import timestamp_literal, utc_now
 from tickloom.ml.tracking import FINISHED, Run
 from tickloom.operators.ordering import first_per_key, last_per_key, number_rows, with_order_slices
 from tickloom.session import small_frame
 from tickloom.store import Store
+from tickloom.store.folders import path_exists
 from tickloom.tables import MODEL_VERSIONS, TRAINING_RUNS
 
 log = logging.getLogger(__name__)
@@ -106,9 +107,7 @@ def resolve_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def load_model(
-    store: Store, name: str = DEFAULT_MODEL_NAME, version: int | None = None, tiers: tuple[str, ...] = TIERS
-) -> LoadedModel:
+def load_model(store: Store, name: str = DEFAULT_MODEL_NAME, version: int | None = None) -> LoadedModel:
     """Load a pinned version, or else the name's first candidate that can be loaded.
 
     Raises:
@@ -119,18 +118,36 @@ def load_model(
         candidates = versions.where(F.col("version") == version).take(1)
     else:
         runs = store[TRAINING_RUNS].read().where(F.col("experiment") == name)
-        offered = model_candidates(versions, runs).where(F.col("tier").isin(*tiers))
-        candidates = offered.orderBy("preference").take(len(tiers))
+        candidates = model_candidates(versions, runs).orderBy("preference").take(len(TIERS))
 
     for candidate in candidates:
-        if candidate.model_path is not None:
-            try:
-                return LoadedModel(PipelineModel.load(candidate.model_path), candidate.version, candidate.run_id)
-            except (PySparkException, Py4JJavaError, ValueError) as error:
-                log.warning("cannot load the model at %s: %s", candidate.model_path, error)
+        try:
+            if loaded := _load(store, candidate):
+                return loaded
+        except ModelReadError as error:
+            log.warning("%s", error)
     raise ModelNotFoundError(f"no model of {name!r} can be loaded")
 
 
+def load_production_model(store: Store, name: str = DEFAULT_MODEL_NAME) -> LoadedModel | None:
+    """The name's highest Production version, or None if it has none or that version's files are known to be gone.
+
+    Raises:
+        ModelReadError: if the model could not be read for any other reason.
+    """
+    newest = _versions_of(store, name).where(F.col("stage") == PRODUCTION).orderBy(F.desc("version")).first()
+    return _load(store, newest) if newest else None
+
+
+def _load(store: Store, candidate: Row) -> LoadedModel | None:
+    try:
+        if not candidate.model_path or not path_exists(store.spark, candidate.model_path):
+            return None
+        return LoadedModel(PipelineModel.load(candidate.model_path), candidate.version, candidate.run_id)
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        raise ModelReadError(f"cannot load the model at {candidate.model_path}: {error}") from error
+
+
 def _versions_of(store: Store, name: str) -> DataFrame:
     return store[MODEL_VERSIONS].read(provenance=True).where(F.col("name") == name)
 

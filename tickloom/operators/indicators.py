@@ -21,10 +21,14 @@ _MOVES = ("gain", "loss")
 
 
 def with_rsi(
-    closes: DataFrame, time_column: str, rule: RsiRule = DEFAULT_RULE, keys: Sequence[str] = ("ticker",)
+    closes: DataFrame,
+    time_column: str,
+    rule: RsiRule = DEFAULT_RULE,
+    keys: Sequence[str] = ("ticker",),
+    price: str = "close",
 ) -> DataFrame:
-    """Add `avg_gain`, `avg_loss`, `rsi` and `signal` to series that have a `close`."""
-    return _index_of_moves(_with_moves(closes, time_column, keys), time_column, rule, keys)
+    """Add `avg_gain`, `avg_loss`, `rsi` and `signal` to series of the column `price`."""
+    return _index_of_moves(_with_moves(closes, time_column, keys, price), time_column, rule, keys)
 
 
 def resume_rsi(closes: DataFrame, time_column: str, rule: RsiRule = DEFAULT_RULE) -> DataFrame:
@@ -118,8 +122,8 @@ def with_macd(closes: DataFrame, time_column: str, fast: int = 12, slow: int = 2
     return with_recursive_averages(spread.drop("_first", "_move"), trigger, time_column)
 
 
-def _with_moves(closes: DataFrame, time_column: str, keys: Sequence[str]) -> DataFrame:
-    close = F.col("close").cast("double")
+def _with_moves(closes: DataFrame, time_column: str, keys: Sequence[str], price: str = "close") -> DataFrame:
+    close = F.col(price).cast("double")
     changes = closes.withColumn("_change", close - F.lag(close).over(Window.partitionBy(*keys).orderBy(time_column)))
     gain, loss = gain_and_loss(F.col("_change"))
     return changes.withColumns({"_gain": gain, "_loss": loss}).drop("_change")

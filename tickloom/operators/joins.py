@@ -1,16 +1,33 @@
 """Joins whose left side is a log, in which one key may hold a large share of all rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.session import shuffle_partitions
+from tickloom.session import checkpointed, shuffle_partitions
 
-# A key with fewer rows than this is never worth splitting, and no more keys than this are split.
+# No key is split into pieces of fewer rows than this.
 MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+
+PIECES = "_pieces"
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """The hash of each key that exceeds a quarter of one task's fair share, and how many `PIECES` bring it below that.
+
+    There cannot be more than four such keys per shuffle partition, so the result is safe to broadcast.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    total = sizes.agg(F.sum("count")).scalar()
+    piece = F.greatest(total / shuffle_partitions(rows.sparkSession) / 4, F.lit(min_hot_rows))
+    return sizes.select("_key", F.ceil(F.col("count") / piece).cast("int").alias(PIECES)).where(F.col(PIECES) > 1)
+
+
+def with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add `PIECES` from a table of `hot_keys`. It is 1 for every other key."""
+    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+    return marked.select(*rows.columns, F.coalesce(PIECES, F.lit(1)).alias(PIECES))
 
 
 def lookup_join(
@@ -19,22 +36,19 @@ def lookup_join(
     """Join `rows` to a lookup with one row per key, spreading each hot key over as many tasks as it needs.
 
     `how` is inner, left, left_semi or left_anti. Hot keys are counted first, and only their lookup rows are
-    repeated. Salting changes the balance and never the result. Spark still broadcasts the lookup whenever its
-    measured size allows.
+    repeated. Salting changes the balance and never the result. A lookup that Spark will broadcast needs neither.
 
     Adaptive execution cannot be left to do this: it splits no join that has an aggregate on one side, and a
     lookup nearly always is one.
     """
-    key_hash = F.xxhash64(*keys)
-    pieces = _pieces_of_hot_keys(rows, key_hash, min_hot_rows)
-    if not pieces:
+    if _will_be_broadcast(lookup) or (hot := checkpointed(hot_keys(rows, keys, min_hot_rows))).isEmpty():
         return rows.join(lookup, list(keys), how)
 
-    by_hash = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
-    salts = F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1)
     # Unlike a random number, this is the same when a lost task is run again. The partition id parts exact copies.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(PIECES))
+    salted = with_pieces(rows, keys, hot).withColumn("_salt", salt).drop(PIECES)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+    repeated = with_pieces(lookup, keys, hot).withColumn("_salt", every_salt).drop(PIECES)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -56,12 +70,7 @@ def asof_join(rows: DataFrame, series: DataFrame, day: str, series_day: str, max
     return lookup_join(rows, answers.select("ticker", day, "_match.*"), ["ticker", day], "left")
 
 
-def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, min_hot_rows: int) -> dict[int, int]:
-    """For the hash of each hot key, how many pieces bring it down to a quarter of one task's fair share."""
-    all_keys = Observation()
-    sizes = rows.groupBy(key_hash).count().observe(all_keys, F.sum("count").alias("rows"))
-    largest = sizes.where(F.col("count") >= min_hot_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not largest:
-        return {}
-    piece = max(all_keys.get["rows"] / shuffle_partitions(rows.sparkSession) / 4, 1)
-    return {key: math.ceil(size / piece) for key, size in largest if size > piece}
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 ReplaceRule = Callable[[Column, Column], Column]
 
 
-def merge_rows(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    kept: Collection[str] = (),
-    replaces: ReplaceRule | None = None,
-) -> DataFrame:
+def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], kept: Collection[str] = ()) -> DataFrame:
     """`stored` after the rows of `batch` have been inserted or have replaced those with the same key.
 
     Both sides have the same columns and one row per key. A replacing row supplies all its values, nulls too,
-    except for the columns in `kept`. `replaces(new, old)` can refuse a replacement; it sees both rows as structs.
+    except for the columns in `kept`.
     """
-    values = [name for name in stored.columns if name not in key]
     old, new = F.col("_old"), F.col("_new")
-    paired = stored.select(*key, F.struct(*values).alias("_old")).join(
-        batch.select(*key, F.struct(*values).alias("_new")), list(key), "full_outer"
-    )
     replacement = new
-    for name in set(kept) & set(values):
+    for name in set(kept) & set(stored.columns) - set(key):
         replacement = replacement.withField(name, old[name])
-    replaced = new.isNotNull() & replaces(new, old) if replaces else new.isNotNull()
-    merged = F.when(old.isNull(), new).when(replaced, replacement).otherwise(old)
+    merged = F.when(old.isNull(), new).when(new.isNotNull(), replacement).otherwise(old)
+    paired = _paired(batch, stored, key, "full_outer")
     return paired.select(*key, merged.alias("_merged")).select(*key, "_merged.*").select(*stored.columns)
+
+
+def effective_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], replaces: ReplaceRule) -> DataFrame:
+    """The rows of `batch` whose key is new, or for which `replaces(new, old)` holds. It sees both rows as structs."""
+    old, new = F.col("_old"), F.col("_new")
+    paired = _paired(batch, stored, key, "left").where(old.isNull() | replaces(new, old))
+    return paired.select(*key, "_new.*").select(*stored.columns)
+
+
+def _paired(batch: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    values = F.struct(*(name for name in stored.columns if name not in key))
+    return batch.select(*key, values.alias("_new")).join(stored.select(*key, values.alias("_old")), list(key), how)

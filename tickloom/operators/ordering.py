@@ -6,7 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.session import shuffle_partitions
+from tickloom.operators.joins import PIECES, hot_keys, with_pieces
+from tickloom.session import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -55,8 +56,24 @@ def with_order_slices(rows: DataFrame, position: Column, slices: int | None = No
     return bucketizer.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
+def with_hot_key_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """As `with_order_slices`, but only hot keys are cut, into as many slices as they need. Others are in slice 0."""
+    hot = checkpointed(hot_keys(rows, keys))
+    slices = hot.agg(F.sum(PIECES)).first()[0]
+    if not slices:
+        return rows.withColumn(SLICE, F.lit(0))
+    sliced = with_order_slices(with_pieces(rows, keys, hot), F.when(F.col(PIECES) > 1, position), slices)
+    return sliced.fillna({SLICE: 0}).drop(PIECES)
+
+
+def number_all(rows: DataFrame, order: Sequence[Column], number: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with the ranges of a distributed sort as slices."""
+    ranges = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return number_rows(checkpointed(ranges), [], order, number)
+
+
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, after: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str, after: DataFrame | None = None
 ) -> DataFrame:
     """Number each key's rows from 1, as `row_number` would, for keys too large for one task.
 

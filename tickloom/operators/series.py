@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.session import put_library_on_worker_path
+
 SeriesFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, object]]
 
 _RESULTS_PER_BATCH = 256
@@ -47,6 +49,7 @@ def apply_per_series(series: DataFrame, function: SeriesFunction, schema: str, t
         for group in batched(results, _RESULTS_PER_BATCH):
             yield from pa.concat_tables(group).combine_chunks().to_batches()
 
+    put_library_on_worker_path(series.sparkSession)
     return series.repartition("ticker").sortWithinPartitions("ticker", time_column).mapInArrow(run, output)
 
 

@@ -83,13 +83,15 @@ def candles(bars: str = "SELECT * FROM market_data", keys: str = "ticker") -> st
 RSI_OF_AVERAGES = "100 - 100 / (1 + avg_gain / CASE WHEN avg_loss = 0 THEN 1e-10 ELSE avg_loss END)"
 
 
-def with_rsi(series: str, time: str = "week_start", keys: str = "ticker", period: str = "14") -> str:
+def with_rsi(
+    series: str, time: str = "week_start", keys: str = "ticker", period: str = "14", price: str = "close"
+) -> str:
     """The rows of `series` with their averages, RSI and signal, by the recursion itself."""
     return f"""
         WITH RECURSIVE
         numbered AS MATERIALIZED (
             SELECT *, dense_rank() OVER (ORDER BY {keys}) AS series_no, row_number() OVER series AS row_no,
-                   CAST(close AS DOUBLE) - CAST(lag(close) OVER series AS DOUBLE) AS change
+                   CAST({price} AS DOUBLE) - CAST(lag({price}) OVER series AS DOUBLE) AS change
             FROM ({series}) WINDOW series AS (PARTITION BY {keys} ORDER BY {time})),
         averages(series_no, row_no, avg_gain, avg_loss) AS (
             SELECT series_no, row_no, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE) FROM numbered WHERE row_no = 1

@@ -18,6 +18,21 @@ RAW_WEEKLY_CANDLES = f"""
 
 WEEKLY_RSI = f"SELECT * EXCLUDE (bars) FROM ({with_rsi(candles())})"
 
+_ADJUSTED_CLOSES = f"""
+    WITH splits AS (
+        SELECT * FROM corporate_actions WHERE effective_date <= DATE '2022-01-06' AND split_ratio BETWEEN 0.001 AND 1000
+        QUALIFY row_number() OVER (PARTITION BY ticker, effective_date ORDER BY action_id DESC) = 1),
+    last_bars AS (
+        SELECT ticker, date, {week_of("date")} AS week_start, close FROM market_data
+        QUALIFY row_number() OVER (PARTITION BY ticker, week_start ORDER BY date DESC, id DESC) = 1)
+    SELECT last_bars.ticker, week_start, close, coalesce(product(split_ratio), 1) AS split_factor,
+           CAST(close AS DOUBLE) / split_factor AS adjusted_close
+    FROM last_bars LEFT JOIN splits ON splits.ticker = last_bars.ticker AND effective_date > date
+    GROUP BY last_bars.ticker, week_start, close"""
+
+SPLIT_ADJUSTED_RSI = f"""
+    SELECT * EXCLUDE (avg_gain, avg_loss) FROM ({with_rsi(_ADJUSTED_CLOSES, price="adjusted_close")})"""
+
 DAILY_RSI = f"""
     SELECT ticker, date, close, rsi, signal FROM ({with_rsi("SELECT * FROM market_data", time="date")})"""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.reports import market, operations, quality
+from tickloom.reports import backtest, market, operations, quality
 from tickloom.sources.datasets import read_table, read_tables
 from tickloom.sources.quotes import csv_quotes, feed_quotes
 from tickloom.sources.vendor_csv import parse_downloads
@@ -57,6 +57,11 @@ def signal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.signal_streaks(read_table(spark, data_dir, RSI_WEEKLY))
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equity curve of one portfolio that follows the stored signals, against holding every ticker."""
+    return backtest.equal_weight_backtest(read_table(spark, data_dir, RSI_WEEKLY))
+
+
 def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades, from a BUY to the next SELL, that following the stored signals would have given."""
     return market.round_trips(read_table(spark, data_dir, RSI_WEEKLY))

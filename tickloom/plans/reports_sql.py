@@ -14,6 +14,26 @@ WEEKLY_PERFORMANCE = """
            (close - prev_close) / nullif(prev_close, 0) * 100 AS week_return_pct
     FROM rsi_weekly"""
 
+PORTFOLIO_BACKTEST = """
+    WITH weeks AS (
+        SELECT * FROM rsi_weekly WHERE close > 0
+        QUALIFY row_number() OVER (PARTITION BY ticker, week_start ORDER BY id DESC) = 1),
+    moves AS (
+        SELECT weeks.week_start, calls.signal = 'BUY' AS held,
+               weeks.close / lag(weeks.close) OVER (PARTITION BY weeks.ticker ORDER BY weeks.week_start) - 1 AS change
+        FROM weeks ASOF LEFT JOIN (SELECT * FROM weeks WHERE signal IN ('BUY', 'SELL')) calls
+            ON calls.ticker = weeks.ticker AND weeks.week_start > calls.week_start),
+    means AS (
+        SELECT week_start, count(*) AS tickers, count(*) FILTER (held) AS positions,
+               coalesce(avg(change) FILTER (held), 0) AS strategy_return, avg(change) AS benchmark_return
+        FROM moves WHERE change IS NOT NULL GROUP BY week_start),
+    curves AS (
+        SELECT *, product(1 + strategy_return) OVER (ORDER BY week_start) AS strategy_equity,
+               product(1 + benchmark_return) OVER (ORDER BY week_start) AS benchmark_equity
+        FROM means)
+    SELECT *, 1 - strategy_equity / greatest(max(strategy_equity) OVER (ORDER BY week_start), 1) AS drawdown
+    FROM curves"""
+
 RECENT_BARS = f"""
     SELECT ticker, date, open, high, low, close, volume,
            CAST(row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS INTEGER) AS position

@@ -16,33 +16,33 @@ _WEEK = "ticker, week_start, week_end, open, high, low, close, volume"
 _STORED_RSI = as_printed("rsi", "DECIMAL(5,2)")
 
 
-def _weeks_of_runs(run_dates: str) -> str:
+def weeks_of_runs(run_dates: str, daily: str = "market_data") -> str:
     """The weeks that each run computes from its lookback, or from all bars if that is empty."""
     bars = f"""
-        SELECT run_date, market_data.*
+        SELECT run_date, {daily}.*
         FROM (SELECT run_date,
-                     EXISTS (SELECT 1 FROM market_data WHERE date BETWEEN run_date - 180 AND run_date) AS has_bars
+                     EXISTS (SELECT 1 FROM {daily} WHERE date BETWEEN run_date - 180 AND run_date) AS has_bars
               FROM ({run_dates}))
-        JOIN market_data ON date BETWEEN run_date - 180 AND run_date OR NOT has_bars"""
+        JOIN {daily} ON date BETWEEN run_date - 180 AND run_date OR NOT has_bars"""
     keys = "ticker, run_date"
     return f"SELECT {_WEEK}, {_STORED_RSI} AS rsi, signal, run_date FROM ({with_rsi(candles(bars, keys), keys=keys)})"
 
 
 WEEKS_AFTER_SUNDAY_RUN = f"""
-    WITH fresh AS ({_weeks_of_runs("SELECT DATE '2022-01-02' AS run_date")})
+    WITH fresh AS ({weeks_of_runs("SELECT DATE '2022-01-02' AS run_date")})
     SELECT {_WEEK}, rsi, signal FROM fresh
     UNION ALL
     SELECT {_WEEK}, rsi, signal FROM rsi_weekly ANTI JOIN fresh USING (ticker, week_start)"""
 
 SIGNALS_AFTER_REBUILD = f"""
-    WITH fresh AS ({_weeks_of_runs("SELECT DATE '2025-01-05' AS run_date")})
+    WITH fresh AS ({weeks_of_runs("SELECT DATE '2025-01-05' AS run_date")})
     SELECT ticker, run_date AS signal_date, signal, rsi, close AS price, CAST(0.8 AS DECIMAL(5,4)) AS confidence,
            CAST(NULL AS VARCHAR) AS model_version
     FROM fresh WHERE week_start = (SELECT max(week_start) FROM fresh) AND signal <> 'NEUTRAL'"""
 
 WEEKS_AFTER_CATCH_UP = f"""
     SELECT ticker, week_start, close, rsi, signal, run_date
-    FROM ({_weeks_of_runs("SELECT DATE '2021-11-14' + 7 * CAST(range AS INTEGER) AS run_date FROM range(8)")})
+    FROM ({weeks_of_runs("SELECT DATE '2021-11-14' + 7 * CAST(range AS INTEGER) AS run_date FROM range(8)")})
     QUALIFY run_date = max(run_date) OVER (PARTITION BY ticker, week_start)"""
 
 WEEKS_AFTER_STAGED_UPDATES = f"""

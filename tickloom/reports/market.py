@@ -11,7 +11,7 @@ from tickloom.functions.numbers import percent_change
 from tickloom.functions.rsi import classify_signal
 from tickloom.operators.filters import Tickers, for_tickers
 from tickloom.operators.joins import asof_join
-from tickloom.operators.ordering import series_window, top_per_key
+from tickloom.operators.ordering import number_all, series_order, series_window, top_per_key
 from tickloom.operators.signals import weekly_performance
 from tickloom.tables import BAR_COLUMNS
 
@@ -25,10 +25,18 @@ def recent_bars(bars: DataFrame, tickers: Tickers, count: int = 10) -> DataFrame
 
 
 def rsi_history(weekly: DataFrame, tickers: Tickers) -> DataFrame:
-    """Each ticker's stored RSI and signals, with `position` 1 for the newest week."""
+    """Each ticker's stored RSI and signals, sorted for display, with `position` 1 for the newest week."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("week_end"), F.desc("week_start"))
     position = F.row_number().over(newest_first).alias("position")
-    return for_tickers(weekly, tickers).select("ticker", position, "week_end", "rsi", "signal")
+    history = for_tickers(weekly, tickers).select("ticker", position, "week_end", "rsi", "signal")
+    return series_order(history, "position")
+
+
+def performance_board(performance: DataFrame, signals: DataFrame) -> DataFrame:
+    """The two views as one listing: weeks numbered by ticker and newest first, each with its ticker's latest signal."""
+    latest = signals.select("ticker", "signal", "signal_date").toDF("ticker", "latest_signal", "latest_signal_date")
+    numbered = number_all(performance, [F.asc("ticker"), F.desc("week_start")], "position")
+    return numbered.join(latest, "ticker", "left").select("position", *performance.columns, *latest.columns[1:])
 
 
 def threshold_sweep(weekly: DataFrame, buy_below: Sequence[int], sell_above: Sequence[int]) -> DataFrame:

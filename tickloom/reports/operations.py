@@ -56,13 +56,17 @@ def series_coverage(watchlist: DataFrame, bars: DataFrame, weekly: DataFrame) ->
 
 
 def job_health(runs: DataFrame) -> DataFrame:
-    """Each job's attempts, failures, volume and duration, and its `open_days`: those that still lack a success."""
+    """Each job's attempts, failures, volume and duration, and its `open_days`: those that still lack a success.
+
+    Read a store's log with its provenance, which holds the counts that are too large for `records_processed`.
+    """
+    records = F.coalesce(*(name for name in ("exact_records", "records_processed") if name in runs.columns))
     succeeded = F.col("status") == SUCCESS
     days = runs.groupBy("job_name", F.col("run_date").cast("date").alias("day")).agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("status") == FAILED).alias("failures"),
         F.bool_or(succeeded).alias("done"),
-        F.sum(F.when(succeeded, F.col("records_processed"))).alias("records"),
+        F.sum(F.when(succeeded, records)).alias("records"),
         F.sum("execution_time_seconds").alias("seconds"),
         F.count("execution_time_seconds").alias("timed"),
         F.max_by("status", "id").alias("status"),

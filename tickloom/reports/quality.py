@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import week_ending, weekdays_between
 from tickloom.functions.numbers import finite, fits, to_exact
 from tickloom.operators.conform import REJECT_REASON, with_reject_reason
-from tickloom.operators.ordering import SLICE, last_per_key, series_window, with_order_slices
+from tickloom.operators.ordering import SLICE, last_per_key, series_window, with_hot_key_slices, with_order_slices
 from tickloom.sources.json_records import parse_batches, unreadable_batches
 from tickloom.sources.quotes import ARRIVAL_ORDER
 from tickloom.sources.vendor_csv import parse_downloads, skipped_downloads
@@ -70,15 +70,20 @@ def quote_revisions(feed: DataFrame, slices: int | None = None) -> DataFrame:
     """For each bar, how often the feed changed its close and how many days after the bar's date it settled.
 
     One bar may be delivered any number of times, so its deliveries are never put in one task. They are summed
-    up within slices of the arrival order, and the slices' summaries are then chained.
+    up within slices of the arrival order, and the slices' summaries are then chained. Only hot bars are sliced,
+    unless a number of `slices` for all is given.
     """
     usable = feed.dropna(subset=_BAR).where(finite(F.col("close")).isNotNull())
     deliveries = usable.select(*_BAR, "quote_id", "close", F.col("fetched_at").cast("date").alias("fetched_on"))
-    deliveries = with_order_slices(deliveries, F.col("quote_id"), slices).distinct()
+    if slices:
+        deliveries = with_order_slices(deliveries, F.col("quote_id"), slices)
+    else:
+        deliveries = with_hot_key_slices(deliveries, _BAR, F.col("quote_id"))
 
     in_slice = Window.partitionBy(*_BAR, SLICE).orderBy("quote_id")
     summaries = (
-        deliveries.withColumn("revised", F.col("close") != F.lag("close").over(in_slice))
+        deliveries.distinct()
+        .withColumn("revised", F.col("close") != F.lag("close").over(in_slice))
         .groupBy(*_BAR, SLICE)
         .agg(
             F.count("*").alias("deliveries"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tickloom.errors import NoDataError
 from tickloom.functions.dates import parse_leading_date
 from tickloom.functions.numbers import parse_number, parse_whole_number
-from tickloom.functions.payloads import parse_whole_json
+from tickloom.functions.payloads import json_string, parse_whole_json
 from tickloom.operators.conform import REJECT_REASON
 from tickloom.sources.text_files import read_whole_files
-from tickloom.store.folders import Mode, OutputFolder
+from tickloom.store.folders import WHOLE, Mode, OutputFolder
 from tickloom.tables import BAR_COLUMNS, MARKET_DATA, PRICE_COLUMNS, ddl
 
 _EXPORT_SCHEMA = ddl(tuple(field for field in MARKET_DATA.fields if field.name in BAR_COLUMNS))
@@ -24,7 +24,7 @@ def parse_batches(batches: DataFrame) -> DataFrame:
     return distinct.select("batch_id", F.posexplode(_records(BAR_COLUMNS)).alias("index", "record")).select(
         "batch_id",
         (F.col("index") + 1).alias("position"),
-        record["ticker"].alias("ticker"),
+        json_string(record["ticker"]).alias("ticker"),
         parse_leading_date(record["date"]).alias("date"),
         *(parse_number(record[name]).alias(name) for name in PRICE_COLUMNS),
         parse_whole_number(record["volume"]).alias("volume"),
@@ -49,7 +49,7 @@ def export_bars(bars: DataFrame, folder: str) -> str:
     Each export gets a folder of its own inside `folder`, and takes the place of the last only when it is complete.
     """
     exports = OutputFolder(bars.sparkSession, folder)
-    exports.write(exports.writes(), Mode.OVERWRITE, bars.select(*BAR_COLUMNS).write.json)
+    exports.write(exports.latest(), Mode.OVERWRITE, bars.select(*BAR_COLUMNS).write.json)
     return _current_export(exports)
 
 
@@ -59,18 +59,19 @@ def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_export(exports: OutputFolder) -> str:
-    parts = exports.parts(exports.writes())
+    parts = exports.latest().parts
     if not parts:
         raise NoDataError(f"{exports.path} holds no complete export")
-    return parts[None][0]
+    return f"{exports.path}/{parts[WHOLE][0]}"
 
 
 def _records(fields: Sequence[str]) -> Column:
     """The objects in `payload`, or null if it is unreadable or holds anything else.
 
-    Fields are read as text and typed later, so that an unreadable one leaves its neighbours intact.
+    Fields are read as text and typed later, so that an unreadable one leaves its neighbours intact. The ticker is
+    read as a variant, because any JSON value would pass for text.
     """
-    record = ",".join(f"{name}:string" for name in fields)
+    record = ",".join(f"{name}:{'variant' if name == 'ticker' else 'string'}" for name in fields)
     # Wrapped in an array, the parsed value can be both tested and returned without being parsed twice.
     parsed = F.array(parse_whole_json("payload", f"array<struct<{record}>>"))
     return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)

@@ -1,15 +1,26 @@
 """The landing folder of the primary feed: Parquet files, some of which a failed download has left unreadable."""
 
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.functions.dates import ALL_DAYS, DateRange
 from tickloom.operators.conform import REJECT_REASON
 from tickloom.operators.filters import Tickers, log_for_tickers
-from tickloom.session import small_frame
-from tickloom.tables import BAR_COLUMNS, QUOTE_FEED
+from tickloom.session import put_library_on_worker_path, scratch_folder
+from tickloom.tables import BAR_COLUMNS, QUOTE_FEED, ddl
+
+EMPTY, UNREADABLE = "empty", "unreadable"
+
+_DECODED = f"{QUOTE_FEED.schema}, path string, {REJECT_REASON} string"
 
 
 class LandedQuotes(NamedTuple):
@@ -19,24 +30,44 @@ class LandedQuotes(NamedTuple):
     skipped: DataFrame
 
 
-def read_landed_quotes(spark: SparkSession, folder: str) -> LandedQuotes:
-    """Open a landing folder, passing over the files that are empty or are not Parquet.
+def read_landed_quotes(
+    spark: SparkSession, folder: str, days: DateRange = ALL_DAYS, tickers: Tickers = None
+) -> LandedQuotes:
+    """Read the deliveries of some days. A file that is empty or does not decode in full is left out whole.
 
-    Columns are matched by name in any case (`Close` serves as `close`), and others are not read. Subfolders such
-    as `ticker=AAA` or `date=2022-01-03` supply that column, and are pruned by filters on it.
+    Subfolders such as `date=2022-01-03` or `ticker=AAA` supply that column, and the files in those of other days or
+    tickers are never opened. Rows of other tickers in the files that are opened are not filtered out. Columns are
+    matched by name in any case (`Close` serves as `close`) and converted to the feed's types, so volumes may be
+    integers.
 
-    Only a first pass over the files' footers ignores errors. The feed itself is read strictly, so that a fault in
-    the middle of a file is retried or raised, and cannot drop rows unnoticed.
+    Spark's Parquet reader can only fail on a damaged page or keep the rows before it. So Spark fetches each file
+    whole, up to its limit of 2 GB, and the task decodes it. A failed fetch is retried, and never taken for damage.
     """
-    lenient = spark.read.schema(QUOTE_FEED.schema).option("ignoreCorruptFiles", True).parquet(folder)
-    listed = small_frame(spark, ((path,) for path in lenient.inputFiles()), "path string").select(_plain("path"))
-    with_rows = lenient.select(_plain("_metadata.file_path")).distinct()
-    # This is a part of the listing, which Spark holds in full anyway.
-    bad = [path for (path,) in listed.join(with_rows, "path", "left_anti").collect()]
+    files = _open_folder(spark, folder)
+    listed = _listing(files)
+    if "date" in files.columns:
+        files = files.where(days.covers("date"))
+        folder_date = F.regexp_extract("path", r"(?i).*/date=([^/]+)/", 1).try_cast("date")
+        listed = listed.withColumn("date", folder_date).where(days.covers("date"))
+    # Spark lists files of no bytes, but gives no row for them.
+    empty = listed.join(files.select("path"), "path", "left_anti").select("path", F.lit(EMPTY))
+    if "ticker" in files.columns:
+        files = log_for_tickers(files, tickers)
+
+    schema = to_arrow_schema(StructType.fromDDL(_DECODED))
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in zip(*batch.columns):
+                yield from _decode_file(dict(zip(batch.column_names, file)), days, schema)
 
-    feed = spark.read.schema(QUOTE_FEED.schema).parquet(folder).where(~_plain("_metadata.file_path").isin(bad))
-    reasons = [(path, "empty_or_unreadable") for path in bad]
-    return LandedQuotes(feed, small_frame(spark, reasons, f"path string, {REJECT_REASON} string"))
+    put_library_on_worker_path(spark)
+    table = scratch_folder(spark, "landed")
+    files.mapInArrow(decode, _DECODED).write.parquet(table)
+    decoded = spark.read.schema(_DECODED).parquet(table)
+    is_quote = F.col(REJECT_REASON).isNull()
+    skipped = decoded.where(~is_quote).select("path", REJECT_REASON).union(empty)
+    return LandedQuotes(decoded.where(is_quote).select(*QUOTE_FEED.columns), skipped)
 
 
 def scan_quotes(feed: DataFrame, tickers: Tickers = None, days: DateRange = ALL_DAYS) -> DataFrame:
@@ -44,6 +75,52 @@ def scan_quotes(feed: DataFrame, tickers: Tickers = None, days: DateRange = ALL_
     return log_for_tickers(feed.where(days.covers("date")), tickers).select(*BAR_COLUMNS)
 
 
+def _open_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's `path` and `content`, and those of the feed's columns that its subfolders name."""
+    files = spark.read.format("binaryFile").load(folder)
+    named = tuple(field for field in QUOTE_FEED.fields if field.name in map(str.lower, files.columns))
+    if named:
+        # Left to infer the types, Spark would read the ticker 007 as the number 7.
+        files = spark.read.format("binaryFile").schema(f"content binary, {ddl(named)}").load(folder)
+    return files.select(_plain("_metadata.file_path"), "content", *(field.name for field in named))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The `path` of every file in the listing that Spark already holds, without copying that into Python."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_plain("value"))
+
+
+def _decode_file(file: Mapping[str, pa.Scalar], days: DateRange, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """All of a file's quotes in `days`, or else one row with its path and a reject reason."""
+
+    def typed(columns: Mapping[str, pa.Array], rows: int) -> pa.RecordBatch:
+        arrays = [columns.get(field.name, pa.nulls(rows)).cast(field.type, safe=False) for field in schema]
+        return pa.record_batch(arrays, schema=schema)
+
+    def quotes(batch: pa.RecordBatch) -> pa.RecordBatch:
+        from_folder = {name: pa.repeat(file[name], len(batch)) for name in QUOTE_FEED.columns if name in file}
+        rows = typed(dict(zip(map(str.lower, batch.column_names), batch.columns)) | from_folder, len(batch))
+        rows.validate(full=True)
+        if days == ALL_DAYS:
+            return rows
+        from_first = pc.greater_equal(rows["date"], days.first or date.min)
+        return rows.filter(pc.and_(from_first, pc.less_equal(rows["date"], days.last or date.max)))
+
+    try:
+        parquet = pq.ParquetFile(pa.BufferReader(file["content"].as_buffer()), page_checksum_verification=True)
+        needed = [name for name in parquet.schema_arrow.names if name.lower() in QUOTE_FEED.columns]
+        decoded = [(len(batch), quotes(batch)) for batch in parquet.iter_batches(columns=needed, use_threads=False)]
+        if sum(size for size, _ in decoded) == parquet.metadata.num_rows > 0:
+            return [rows for _, rows in decoded]
+        reason = UNREADABLE if parquet.metadata.num_rows else EMPTY
+    except (OSError, ValueError, pa.ArrowTypeError, pa.ArrowNotImplementedError):
+        reason = UNREADABLE
+    return [typed({"path": pa.repeat(file["path"], 1), REJECT_REASON: pa.array([reason])}, 1)]
+
+
 def _plain(path: str) -> Column:
     """The listing and the scan spell an empty authority differently: file:///x and file:/x."""
     return F.regexp_replace(path, ":///", ":/").alias("path")

@@ -1,10 +1,12 @@
 """The store: all tables under one root, loads that quarantine what does not fit, and names for SQL."""
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.payloads import json_object
 from tickloom.operators.conform import REJECT_REASON, accepted, rejected
 from tickloom.operators.merge import ReplaceRule
-from tickloom.operators.ordering import last_per_key
+from tickloom.operators.ordering import last_per_key, series_order
 from tickloom.operators.signals import latest_signals, weekly_performance
 from tickloom.session import run_together, scratch_folder
 from tickloom.store.folders import qualified_path
@@ -26,9 +28,13 @@ Problem = tuple[str, DataFrame]
 
 VIEWS = {
     "latest_signals": (TRADING_SIGNALS, latest_signals),
-    "weekly_performance": (RSI_WEEKLY, weekly_performance),
+    "weekly_performance": (RSI_WEEKLY, lambda weekly: series_order(weekly_performance(weekly), newest_first=True)),
 }
 
+# For each session of this process, the root of the store that each of its SQL names shows.
+_published: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+_publishing = threading.RLock()
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -81,20 +87,36 @@ class Store:
 
         `checked` is read up to three times. Cache it if it takes more than a Parquet scan, which is quicker to repeat.
         """
-
-        def upsert(rows: DataFrame, periods: list[date]) -> None:
-            self[spec].upsert(last_per_key(rows, spec.key, last_by) if last_by else rows, now, replaces, periods)
-
-        return self._load(spec, checked, upsert, now, tag, problems)
+        table, valid = self[spec], F.col(REJECT_REASON).isNull()
+        good, bad, partitions = checked.agg(
+            F.count_if(valid), F.count_if(~valid), F.collect_set(F.when(valid, table.partition()))
+        ).first()
+        log.info("%s: %d rows are valid and %d are not", spec.name, good, bad)
+        if bad:
+            problems = [*problems, (spec.name, rejected(checked))]
+        winners = last_per_key(accepted(checked), spec.key, last_by) if last_by else accepted(checked)
+        run_together(
+            self.spark,
+            lambda: table.upsert(winners, now, replaces, partitions),
+            lambda: self.quarantine(*problems, now=now, tag=tag),
+        )
+        return LoadResult(good, bad)
 
     def add(
         self, spec: TableSpec, checked: DataFrame, *, now: datetime | None = None, tag: str | None = None
     ) -> LoadResult:
-        """As `merge`, for a log: the valid rows are appended."""
-        return self._load(spec, checked, lambda rows, _periods: self[spec].append(rows, now, tag), now, tag)
+        """As `merge`, for a log: the valid rows are appended. The counts are those of the rows written by this call."""
+        counts = run_together(
+            self.spark,
+            lambda: self[spec].append(accepted(checked), now, tag),
+            lambda: self.quarantine((spec.name, rejected(checked)), now=now, tag=tag),
+        )
+        return LoadResult(*counts)
 
     def quarantine(self, *problems: Problem, now: datetime | None = None, tag: str | None = None) -> int:
         """Keep what a job left out, each row as JSON beside its reject reason, and return the number of entries."""
+        if not problems:
+            return 0
         entries = []
         for origin, rows in problems:
             record = json_object(**{name: F.col(name) for name in rows.columns if name != REJECT_REASON})
@@ -107,41 +129,20 @@ class Store:
     def publish(self, *specs: TableSpec) -> None:
         """Make tables, and the views over them, readable by name in this session's SQL.
 
-        The names follow later writes through this object. To see another job's writes, publish again.
+        The names follow every later write that this Spark application makes to the store, from any session. To see
+        the writes of another application, publish again.
         """
-        for spec in specs:
-            rows = self[spec].read()
-            rows.createOrReplaceTempView(spec.name)
-            for name, (source, view) in VIEWS.items():
-                if source.name == spec.name:
-                    view(rows).createOrReplaceTempView(name)
-            self._published.add(spec.name)
+        with _publishing:
+            for spec in specs:
+                rows = self[spec].read()
+                rows.createOrReplaceTempView(spec.name)
+                for name, (source, view) in VIEWS.items():
+                    if source.name == spec.name:
+                        view(rows).createOrReplaceTempView(name)
+                _published.setdefault(self.spark, {})[spec.name] = self.root
 
     def _refresh(self, spec: TableSpec) -> None:
-        if spec.name in self._published:
-            self.publish(spec)
-
-    def _load(
-        self,
-        spec: TableSpec,
-        checked: DataFrame,
-        write: Callable[[DataFrame, list[date]], object],
-        now: datetime | None,
-        tag: str | None,
-        problems: Sequence[Problem] = (),
-    ) -> LoadResult:
-        """Count both kinds of row and find the valid ones' partitions in one pass. Then write both side by side."""
-        valid = F.col(REJECT_REASON).isNull()
-        good, bad, periods = checked.agg(
-            F.count_if(valid), F.count_if(~valid), F.collect_set(F.when(valid, self[spec].period))
-        ).first()
-        log.info("%s: %d rows are valid and %d are not", spec.name, good, bad)
-        if bad:
-            problems = [*problems, (spec.name, rejected(checked))]
-        steps = []
-        if good:
-            steps.append(lambda: write(accepted(checked), periods))
-        if problems:
-            steps.append(lambda: self.quarantine(*problems, now=now, tag=tag))
-        run_together(self.spark, *steps)
-        return LoadResult(good, bad)
+        with _publishing:
+            for session, roots in list(_published.items()):
+                if roots.get(spec.name) == self.root and session.sparkContext is self.spark.sparkContext:
+                    Store(session, self.root).publish(spec)

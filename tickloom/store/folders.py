@@ -3,116 +3,182 @@
     market_data/
         000001-overwrite-5c1e09aa/  period=2021-11-01/  period=2021-12-01/
         000002-replace-77b0d3f1/    period=2021-12-01/  period=2022-01-01/
-        _done/                      one empty file for each finished write
+        _done/000002/write.json     the folders that make up the table after that write
+        _tags/batch-7/000002/       which write was begun under a tag
 
 Nothing is changed in place or deleted. A job that dies leaves an unmarked folder, which readers ignore, and a
 DataFrame that was opened before a write can still recompute lost partitions after it.
 """
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import asdict, dataclass, field
 from enum import StrEnum
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tickloom.errors import ConcurrentWriteError
 
 PERIOD = "period"
 
-Parts = dict[date | None, list[str]]
-
-_MARKER = re.compile(r"(?P<name>(?P<number>\d+)-(?P<mode>[a-z]+)-[0-9a-f]+(-(?P<tag>.+))?)\.(?P<last_id>\d+)")
+# The one partition of a table without a layout.
+WHOLE = ""
 
 
 class Mode(StrEnum):
-    """What a write does to earlier rows: it adds to them, replaces the periods it holds, or replaces them all."""
+    """What a write does to earlier rows: it adds to them, replaces the partitions it holds, or replaces them all."""
 
     APPEND = "append"
     REPLACE = "replace"
     OVERWRITE = "overwrite"
 
 
-@dataclass(frozen=True, order=True)
+class Layout(NamedTuple):
+    """A partition holds one week, month, quarter or year of the tickers that hash to one of `buckets`."""
+
+    grain: str
+    buckets: int = 1
+
+
+@dataclass(frozen=True)
 class Write:
-    """A finished write. `last_id` is the highest row id up to it, which spares the next write a scan for it."""
+    """A finished write, and the table after it: the folders of each partition, and the highest row id so far.
+
+    Number 0 stands for a table that has never been written.
+    """
 
-    number: int
-    name: str
-    mode: Mode
-    tag: str | None
-    last_id: int
+    number: int = 0
+    name: str = ""
+    tag: str | None = None
+    last_id: int = 0
+    layout: Layout | None = None
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
 
 class OutputFolder:
-    """The folder that holds the writes of one table or export. It takes one writer at a time."""
+    """The folder that holds the writes of one table or export."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioned: bool = False):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._partitioned = partitioned
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self._names("_done/*")))
-        return sorted(
-            Write(int(found["number"]), found["name"], Mode(found["mode"]), found["tag"], int(found["last_id"]))
-            for found in markers
-        )
-
-    def parts(self, writes: list[Write]) -> Parts:
-        """The folders that hold each period's rows after `writes`. Unpartitioned rows are under the period None."""
-        start = max((index for index, write in enumerate(writes) if write.mode is Mode.OVERWRITE), default=0)
-        parts = {}
-        for write in writes[start:]:
-            for period, path in self._folders_of(write).items():
-                parts[period] = [*parts.get(period, ()), path] if write.mode is Mode.APPEND else [path]
-        return parts
-
-    def write(self, after: list[Write], mode: Mode, save: Callable[[str], int | None], tag: str | None = None) -> None:
+    def latest(self) -> Write:
+        """The newest finished write. Numbers have no gaps, so it is found by bisection and without any listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._at(_marker(number)))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return self._finished(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1)
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return any(self._finished(int(number)).tag == tag for number in self._names(f"{_tag_folder(tag)}/*"))
+
+    def write(
+        self,
+        after: Write,
+        mode: Mode,
+        save: Callable[[str], int | None],
+        tag: str | None = None,
+        layout: Layout | None = None,
+    ) -> None:
         """Have `save` fill a new folder and return the last id, if rows have one. Then mark the folder done.
 
         Raises:
-            ConcurrentWriteError: if another write has finished since `after` was listed.
+            ConcurrentWriteError: if another write has followed `after` meanwhile.
         """
-        if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"a tag becomes part of a folder name, which rules out {tag!r}")
-        number = after[-1].number + 1 if after else 1
-        name = f"{number:06d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+        number = after.number + 1
+        name = f"{number:06d}-{mode}-{uuid.uuid4().hex[:8]}"
+        if tag is not None:
+            self._files.mkdirs(self._at(f"{_tag_folder(tag)}/{number:06d}"))
         last_id = save(f"{self.path}/{name}") or 0
-        if self.writes() != after:
+
+        parts = {} if mode is Mode.OVERWRITE else dict(after.parts)
+        for partition, folder in self._folders_of(name, layout).items():
+            parts[partition] = [*parts.get(partition, ()), folder] if mode is Mode.APPEND else [folder]
+        if not self._claim(Write(number, name, tag, last_id, layout, parts)):
             raise ConcurrentWriteError(f"another job wrote {self.path} meanwhile")
-        self._files.create(self._hadoop_path(f"{self.path}/_done/{name}.{last_id}")).close()
 
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced or overtaken. They may go once no running job reads them."""
-        writes = self.writes()
-        finished = {write.name: write for write in writes}
-        current = {path for paths in self.parts(writes).values() for path in paths}
+        latest = self.latest()
+        current = {folder for folders in latest.parts.values() for folder in folders}
         found = []
         for name in self._names("[0-9]*-*-*"):
-            if name in finished:
-                found += [path for path in self._folders_of(finished[name]).values() if path not in current]
-            elif any(name.startswith(f"{write.number:06d}-") for write in writes):
-                found.append(f"{self.path}/{name}")
-        return found
-
-    def _folders_of(self, write: Write) -> dict[date | None, str]:
-        folder = f"{self.path}/{write.name}"
-        if not self._partitioned:
-            return {None: folder}
-        names = self._names(f"{write.name}/{PERIOD}=*")
-        return {date.fromisoformat(name.removeprefix(f"{PERIOD}=")): f"{folder}/{name}" for name in names}
+            number = int(name.partition("-")[0])
+            if number <= latest.number:
+                winner = self._finished(number)
+                found += self._folders_of(name, winner.layout).values() if winner.name == name else [name]
+        return [f"{self.path}/{folder}" for folder in found if folder not in current]
+
+    def _claim(self, write: Write) -> bool:
+        """Try to take a write's number, by renaming a folder that already holds its marker.
+
+        Only one such rename can create the name. Any other fails or lands inside the winner's folder.
+        """
+        draft = f"_done/draft-{write.name}"
+        file = self._files.create(self._at(f"{draft}/write.json"))
+        try:
+            file.write(json.dumps(asdict(write)).encode())
+        finally:
+            file.close()
+        self._files.rename(self._at(draft), self._at(_marker(write.number)).getParent())
+        return self._finished(write.number).name == write.name
+
+    def _finished(self, number: int) -> Write:
+        marker = self._at(_marker(number))
+        if not self._files.exists(marker):
+            return Write()
+        file = self._files.open(marker)
+        try:
+            fields = json.loads(file.readAllBytes())
+        finally:
+            file.close()
+        return Write(**fields | {"layout": fields["layout"] and Layout(*fields["layout"])})
+
+    def _folders_of(self, name: str, layout: Layout | None) -> dict[str, str]:
+        if layout is None:
+            return {WHOLE: name}
+        return {part.removeprefix(f"{PERIOD}="): f"{name}/{part}" for part in self._names(f"{name}/{PERIOD}=*")}
 
     def _names(self, pattern: str) -> list[str]:
-        entries = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [entry.getPath().getName() for entry in entries or ()]
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern)) or ()]
+
+    def _at(self, relative: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{relative}")
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path made absolute, with the scheme of its file system."""
+    files, location = _resolved(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`. A file system that cannot be reached is an error."""
+    files, location = _resolved(spark, path)
+    return files.exists(location)
+
+
+def _resolved(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _marker(number: int) -> str:
+    return f"_done/{number:06d}/write.json"
+
+
+def _tag_folder(tag: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", tag):
+        raise ValueError(f"a tag becomes a folder name, which rules out {tag!r}")
+    return f"_tags/{tag}"

@@ -10,39 +10,43 @@ from pyspark.sql import functions as F
 from tickloom.errors import ConcurrentWriteError
 from tickloom.functions.dates import ALL_DAYS, DateRange, timestamp_literal, utc_now
 from tickloom.operators.conform import to_stored_types
-from tickloom.operators.merge import ReplaceRule, merge_rows
-from tickloom.session import small_frame
-from tickloom.store.folders import PERIOD, Mode, OutputFolder, Parts, Write
+from tickloom.operators.merge import ReplaceRule, effective_rows, merge_rows
+from tickloom.session import checkpointed, small_frame
+from tickloom.store.folders import PERIOD, WHOLE, Layout, Mode, OutputFolder, Write
 from tickloom.tables import AUDIT_TIMES, TableSpec, ddl
 
+# How often a write starts again because other jobs finished theirs first.
+MAX_WRITE_ATTEMPTS = 20
+
+GRAINS = ("week", "month", "quarter", "year")
+
 
 class Table:
     """A Parquet table. Every write is all-or-nothing, and a DataFrame once read is not affected by later writes.
 
-    A write may carry a `tag`, such as a stream's batch number. A second write with the same tag does nothing.
+    A write that another overtakes is done again on top of it. A write may carry a `tag`, such as a stream's batch
+    number, and a second write with the same tag does nothing. A partition is named by the first day of its period
+    and, if the table has ticker buckets, by its bucket: `2021-12-01` or `2021-12-01.7`.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_change: Callable[[], None] | None = None):
         self.spark = spark
         self.spec = spec
-        self.folder = OutputFolder(spark, path, partitioned=spec.time_column is not None)
+        self.folder = OutputFolder(spark, path)
         self._fields = (*spec.fields, *spec.provenance)
         self._on_change = on_change
 
-    @property
-    def period(self) -> Column:
-        """The first day of the partition that a row belongs to. Rows without a date share the earliest."""
-        if self.spec.time_column is None:
-            return F.lit(None).cast("date")
-        return F.coalesce(F.trunc(self.spec.time_column, self.spec.grain), F.lit(str(date.min)).cast("date"))
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs to. Rows without a date share the earliest period."""
+        return self._partition(self._layout(self.folder.latest()))
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
-        return bool(self.folder.writes())
+        return self.version() > 0
 
     def version(self) -> int:
         """The number of finished writes."""
-        return len(self.folder.writes())
+        return self.folder.latest().number
 
     def add_tag(self, tag: str) -> None:
         """Record a tag without changing a row."""
@@ -50,72 +54,115 @@ class Table:
 
     def has_tag(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(write.tag == tag for write in self.folder.writes())
+        return self.folder.has_tag(tag)
 
     def last_id(self) -> int:
         """No stored id is higher than this, and every later one will be."""
-        return _last_id(self.folder.writes())
+        return self.folder.latest().last_id
 
     def read(self, days: DateRange = ALL_DAYS, provenance: bool = False) -> DataFrame:
         """The table's rows. For a range of days, only the partitions that can hold them are opened."""
-        parts = self.folder.parts(self.folder.writes())
+        latest = self.folder.latest()
         if days == ALL_DAYS:
-            rows = self._scan(parts, parts)
+            rows = self._scan(latest, latest.parts)
         else:
-            first = max((period for period in parts if period <= (days.first or date.min)), default=date.min)
-            periods = [period for period in parts if first <= period <= (days.last or date.max)]
-            rows = self._scan(parts, periods).where(days.covers(self.spec.time_column))
+            starts = {name: date.fromisoformat(name.partition(".")[0]) for name in latest.parts}
+            first = max((start for start in starts.values() if start <= (days.first or date.min)), default=date.min)
+            wanted = [name for name, start in starts.items() if first <= start <= (days.last or date.max)]
+            rows = self._scan(latest, wanted).where(days.covers(self.spec.time_column))
         return rows if provenance else rows.select(*self.spec.columns)
 
     def read_newest_period(self) -> DataFrame:
-        """The rows of the last partition, which holds the greatest date."""
-        return self.read(DateRange(first=max(self.folder.parts(self.folder.writes()), default=None)))
+        """The rows of the last period, which holds the greatest date."""
+        newest = max(self.folder.latest().parts, default=str(date.min))
+        return self.read(DateRange(first=date.fromisoformat(newest.partition(".")[0])))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with provenance, of just the partitions that the tickers and dates of `rows` fall into."""
+        latest = self.folder.latest()
+        return self._scan(latest, _distinct(rows, self._partition(self._layout(latest))))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all periods, with provenance, of just the buckets that hold the tickers of `rows`."""
+        latest = self.folder.latest()
+        buckets = self._layout(latest).buckets
+        wanted = set(_distinct(rows, _bucket(buckets))) if buckets > 1 else {""}
+        return self._scan(latest, [name for name in latest.parts if name.partition(".")[2] in wanted])
 
     def overwrite(self, rows: DataFrame, now: datetime | None = None, tag: str | None = None) -> int:
         """Make `rows` the table's whole content, and return the number written."""
-        return self._write(self._complete(rows, now), Mode.OVERWRITE, self.folder.writes(), tag)
+        return self._retried(lambda after: self._write(self._complete(rows, now), Mode.OVERWRITE, after, tag))
 
     def append(self, rows: DataFrame, now: datetime | None = None, tag: str | None = None) -> int:
-        """Add `rows`, and return the number written. Logs are shared, so an overtaken append is done again."""
-        while True:
-            with suppress(ConcurrentWriteError):
-                return self._write(self._complete(rows, now), Mode.APPEND, self.folder.writes(), tag)
+        """Add `rows`, and return the number written."""
+        return self._retried(lambda after: self._write(self._complete(rows, now), Mode.APPEND, after, tag))
 
     def upsert(
         self,
         batch: DataFrame,
         now: datetime | None = None,
         replaces: ReplaceRule | None = None,
-        periods: Collection[date] | None = None,
+        partitions: Collection[str] | None = None,
     ) -> None:
-        """Insert or replace by key, rewriting only the partitions that `batch` falls into.
+        """Insert or replace by key, rewriting only the partitions in which `batch` inserts or replaces something.
 
-        `batch` has one row per key. A caller that already knows its `periods` saves a pass over it.
+        `batch` has one row per key. A caller that already knows its `partitions` saves a pass over it.
+        """
+        batch, layout = self._complete(batch, now), self._layout(self.folder.latest())
+        if partitions is None:
+            partitions = _distinct(batch, self._partition(layout)) if layout else [WHOLE]
+
+        def merge(after: Write) -> int:
+            if self._layout(after) != layout:
+                raise ConcurrentWriteError(f"another job changed the layout of {self.folder.path}")
+            rows, touched = batch, set(partitions)
+            if replaces and touched & after.parts.keys():
+                rows = checkpointed(effective_rows(self._scan(after, touched), rows, self.spec.key, replaces))
+                touched = set(_distinct(rows, self._partition(layout)))
+            if not touched:
+                return 0
+            if touched & after.parts.keys():
+                rows = merge_rows(self._scan(after, touched), rows, self.spec.key, self.spec.kept_on_update)
+            # A merge usually touches one or two partitions, which would leave most cores idle during the write.
+            shards = self.spark.sparkContext.defaultParallelism // len(touched)
+            return self._write(rows, Mode.REPLACE, after, shards=shards)
+
+        self._retried(merge)
+
+    def compact(self, grain: str | None = None, buckets: int | None = None) -> None:
+        """Rewrite the table in well-sized files, which is worth doing now and then for one that gets many small writes.
+
+        A table with a time column can be given another `grain` or number of ticker `buckets`, which later writes keep.
+        Smaller partitions make a merge of a few scattered rows cheaper, and a full read dearer.
         """
-        batch = self._complete(batch, now)
-        if self.spec.time_column is None:
-            periods = [None]
-        elif periods is None:
-            periods = batch.agg(F.collect_set(self.period)).first()[0]
-        if not periods:
-            return
-        writes = self.folder.writes()
-        parts = self.folder.parts(writes)
-        if any(period in parts for period in periods):
-            batch = merge_rows(self._scan(parts, periods), batch, self.spec.key, self.spec.kept_on_update, replaces)
-        # A merge usually touches one or two periods, which would leave most cores idle during the write.
-        self._write(batch, Mode.REPLACE, writes, shards=self.spark.sparkContext.defaultParallelism // len(periods))
-
-    def compact(self) -> None:
-        """Rewrite the table in well-sized files. Worth doing now and then for one that gets many small writes."""
-        writes = self.folder.writes()
-        parts = self.folder.parts(writes)
-        rows = self._scan(parts, parts)
-        # Every write of a partitioned table is rebalanced anyway.
-        self._write(rows if self.spec.time_column else rows.hint("rebalance"), Mode.OVERWRITE, writes)
-
-    def _scan(self, parts: Parts, periods: Collection[date | None]) -> DataFrame:
-        paths = [path for period in periods for path in parts.get(period, ())]
+        if grain not in (None, *GRAINS) or (buckets is not None and buckets < 1):
+            raise ValueError(f"a layout needs one of {GRAINS} and at least one bucket")
+
+        def rewrite(after: Write) -> int:
+            rows, layout = self._scan(after, after.parts), self._layout(after)
+            if layout is None:
+                return self._write(rows.hint("rebalance"), Mode.OVERWRITE, after)
+            layout = Layout(grain or layout.grain, buckets or layout.buckets)
+            return self._write(rows, Mode.OVERWRITE, after, layout=layout)
+
+        self._retried(rewrite)
+
+    def require_buckets(self, buckets: int) -> None:
+        """Rewrite the table once if it has fewer ticker buckets than this."""
+        if self._layout(self.folder.latest()).buckets < buckets:
+            self.compact(buckets=buckets)
+
+    def _layout(self, write: Write) -> Layout | None:
+        return write.layout or (Layout(self.spec.grain) if self.spec.time_column else None)
+
+    def _partition(self, layout: Layout | None) -> Column:
+        if layout is None:
+            return F.lit(WHOLE)
+        period = F.coalesce(F.trunc(self.spec.time_column, layout.grain).cast("string"), F.lit(str(date.min)))
+        return period if layout.buckets == 1 else F.concat_ws(".", period, _bucket(layout.buckets))
+
+    def _scan(self, write: Write, partitions: Collection[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{folder}" for name in sorted(partitions) for folder in write.parts.get(name, ())]
         schema = ddl(self._fields)
         if not paths:
             return small_frame(self.spark, [], schema)
@@ -132,33 +179,65 @@ class Table:
         }
         return to_stored_types(rows, self.spec).withColumns(defaults).select(*(field.name for field in self._fields))
 
-    def _write(self, rows: DataFrame, mode: Mode, after: list[Write], tag: str | None = None, shards: int = 1) -> int:
-        if tag is not None and any(write.tag == tag for write in after):
+    def _retried(self, attempt: Callable[[Write], int]) -> int:
+        for _ in range(MAX_WRITE_ATTEMPTS - 1):
+            with suppress(ConcurrentWriteError):
+                return attempt(self.folder.latest())
+        return attempt(self.folder.latest())
+
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: Mode,
+        after: Write,
+        tag: str | None = None,
+        shards: int = 1,
+        layout: Layout | None = None,
+    ) -> int:
+        if tag is not None and self.has_tag(tag):
             return 0
-        if self.spec.time_column:
-            # Rebalancing splits a large period over many tasks and packs small ones together. Sorted by key, a
+        layout = layout or self._layout(after)
+        if layout:
+            # Rebalancing splits a large partition over many tasks and packs small ones together. Sorted by key, a
             # file's statistics let readers skip to a ticker.
-            placed = rows.withColumns({PERIOD: self.period, "_shard": F.pmod(F.hash("ticker"), F.lit(max(shards, 1)))})
+            shard = F.pmod(F.hash("ticker"), F.lit(max(shards, 1)))
+            placed = rows.withColumns({PERIOD: self._partition(layout), "_shard": shard})
             rows = placed.hint("rebalance", PERIOD, "_shard").drop("_shard")
             rows = rows.sortWithinPartitions(PERIOD, *self.spec.key)
 
-        last_id = F.lit(_last_id(after))
+        last_id = F.lit(after.last_id)
         if "id" in self.spec.columns:
             # Numbered after the last shuffle, a task that is run again can only reuse its own ids.
-            rows = rows.withColumn("id", F.coalesce("id", last_id + F.monotonically_increasing_id() + 1))
+            rows = rows.withColumn("_place", F.monotonically_increasing_id())
+            rows = rows.withColumn("id", F.coalesce("id", last_id + _compact_id(F.col("_place")) + 1)).drop("_place")
             last_id = F.greatest(last_id, F.max("id"))
         seen = Observation()
         rows = rows.observe(seen, F.count("*").alias("rows"), last_id.alias("last_id"))
 
         def save(path: str) -> int:
-            rows.write.parquet(path, partitionBy=PERIOD if self.spec.time_column else None)
+            rows.write.parquet(path, partitionBy=PERIOD if layout else None)
             return seen.get["last_id"]
 
-        self.folder.write(after, mode, save, tag)
+        self.folder.write(after, mode, save, tag, layout)
         if self._on_change:
             self._on_change()
         return seen.get["rows"]
 
 
-def _last_id(writes: list[Write]) -> int:
-    return max((write.last_id for write in writes), default=0)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("string")
+
+
+def _distinct(rows: DataFrame, partition: Column) -> list[str]:
+    """Partition or bucket names, of which the calendar and the layout bound the number."""
+    return rows.agg(F.collect_set(partition)).first()[0]
+
+
+def _compact_id(place: Column) -> Column:
+    """Turn Spark's row numbers, which skip 2^33 per task, into ones that skip 2^24 and so last 512 times as long.
+
+    From the top, the bits are: the row's block of 2^24 within its task, 20 bits of task, and the row within its block.
+    """
+    task, row = F.shiftright(place, 33), place % 2**33
+    number = F.shiftleft(F.shiftright(row, 24), 44) + F.shiftleft(task, 24) + row % 2**24
+    return F.when(task < 2**20, number).otherwise(F.raise_error("a write with ids can have at most 2^20 tasks"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.dates import INGEST_OVERLAP_DAYS, days_since_first_monday, week_ending
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
 from tickloom.operators.candles import candle_aggregates
+from tickloom.operators.conform import REJECT_REASON
 from tickloom.operators.indicators import resume_rsi
 from tickloom.store import Store
 from tickloom.streaming.runtime import WeeklyFold, read_once, start_batches
@@ -32,9 +33,13 @@ def closed_candles(bars: DataFrame, lateness_days: int = INGEST_OVERLAP_DAYS) ->
 
 
 def start_closed_candles(store: Store, bars: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each week's final candle to `closed_candles`."""
-    append = read_once(lambda candles, tag: store[CLOSED_CANDLES].append(candles, tag=tag))
-    return start_batches(store, CLOSED_CANDLES.name, closed_candles(bars), append, interval)
+    """Append each week's final candle to `closed_candles`. One whose volume exceeds bigint goes to the quarantine."""
+
+    def append(candles: DataFrame, tag: str) -> None:
+        checked = candles.withColumn(REJECT_REASON, F.when(F.col("volume").isNull(), "volume"))
+        store.add(CLOSED_CANDLES, checked, tag=tag)
+
+    return start_batches(store, CLOSED_CANDLES.name, closed_candles(bars), read_once(append), interval)
 
 
 def start_closed_rsi(

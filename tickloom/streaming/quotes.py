@@ -1,26 +1,33 @@
 """Streams over the raw quote feed. Quotes may repeat, correct each other, and come in any order and at any delay.
 
-No watermark can bound that, so these streams keep their state in the store's keyed tables.
+No watermark can bound that, so these streams keep their state in the store's keyed tables. Those are partitioned by
+period and ticker bucket, and a batch reads and rewrites only the partitions in which it changes something.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.dates import week_ending
 from tickloom.functions.numbers import fits, to_exact
 from tickloom.functions.rsi import DEFAULT_RULE, RsiRule
 from tickloom.jobs.corrections import keeping_rsi_complete, refresh_weeks
 from tickloom.operators.conform import accepted, with_reject_reason
+from tickloom.operators.filters import for_tickers
 from tickloom.operators.indicators import provisional_rsi, rsi_states
 from tickloom.session import checkpointed
 from tickloom.sources.quotes import ARRIVAL_ORDER, feed_quotes
 from tickloom.store import Store
 from tickloom.streaming.runtime import start_batches
-from tickloom.tables import MARKET_DATA, PRICE, RSI_PROVISIONAL
+from tickloom.tables import MARKET_DATA, PRICE, RSI_CURRENT, RSI_PROVISIONAL
+
+# A table with fewer ticker buckets is rewritten when a stream starts. Use `Table.compact` to give a large one more.
+MIN_BUCKETS = 8
 
 
 def start_quote_ingest(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the daily table current: each bar holds its valid quote with the highest id. Others are quarantined."""
+    store[MARKET_DATA].require_buckets(MIN_BUCKETS)
     return start_batches(store, "quote_ingest", _checked(feed), lambda batch, tag: _merge(store, batch, tag), interval)
 
 
@@ -28,6 +35,8 @@ def start_corrected_rsi(
     store: Store, feed: DataFrame, rule: RsiRule = DEFAULT_RULE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily table current, and `rsi_current` with it: a corrected bar revises its ticker's later weeks."""
+    for spec in (MARKET_DATA, RSI_CURRENT):
+        store[spec].require_buckets(MIN_BUCKETS)
 
     def handle(batch: DataFrame, tag: str) -> None:
         with keeping_rsi_complete(store, rule):
@@ -54,10 +63,11 @@ def start_provisional_rsi(
     quotes = usable.select("quote_id", "ticker", "date", to_exact(F.col("close"), PRICE).alias("close"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        # Ids grow with time, so this range lets Parquet's statistics skip nearly all earlier answers.
+        # A repeated quote has the week of its first delivery, and the range of ids lets Parquet skip most of that.
         low, high = batch.agg(F.min("quote_id"), F.max("quote_id")).first()
-        answered = store[RSI_PROVISIONAL].read().where(F.col("quote_id").between(low, high))
-        answers = provisional_rsi(batch, states, rule).distinct()
+        same_weeks = store[RSI_PROVISIONAL].read_partitions_of(batch.withColumn("week_start", week_ending("date")))
+        answered = same_weeks.where(F.col("quote_id").between(low, high))
+        answers = provisional_rsi(batch, for_tickers(states, batch), rule).distinct()
         store[RSI_PROVISIONAL].append(answers.join(answered, "quote_id", "left_anti"), tag=tag)
 
     return start_batches(store, RSI_PROVISIONAL.name, quotes, handle, interval)

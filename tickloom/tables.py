@@ -41,9 +41,9 @@ class TableSpec:
     Attributes:
         key: Columns that identify a row. A table without them is a log, which is only appended to.
         time_column: The date by which the table is partitioned, if any.
-        grain: The span of one partition: week, month, quarter or year.
+        grain: The span of one partition in a new table: week, month, quarter or year.
         kept_on_update: Columns that keep their stored value when a merge replaces the row.
-        provenance: Extra columns that say where a row came from. Readers see them only on request.
+        provenance: Extra columns that say how a row came about. Readers see them only on request.
     """
 
     name: str
@@ -114,6 +114,16 @@ WEEKLY_UPDATES = TableSpec(
     ),
 )
 
+CORPORATE_ACTIONS = TableSpec(
+    "corporate_actions",
+    (
+        Field("action_id", "bigint"),
+        optional("ticker", "string"),
+        optional("effective_date", "date"),
+        optional("split_ratio", "double"),
+    ),
+)
+
 # The tickers that ingest is configured for.
 
 WATCHLIST = TableSpec("watchlist", (Field("ticker", "string"), optional("added_on", "date")))
@@ -189,6 +199,7 @@ JOB_RUNS = TableSpec(
         optional("execution_time_seconds", "int"),
         _CREATED_AT,
     ),
+    provenance=(optional("exact_records", "bigint"),),
 )
 
 CORE_TABLES = (MARKET_DATA, RSI_WEEKLY, TRADING_SIGNALS, MODEL_PREDICTIONS, JOB_RUNS)
@@ -252,10 +263,21 @@ RUN_CONFUSION = TableSpec(
 # Tables that follow corrections and streams. Their RSI covers all history and is not cut to two places.
 
 RSI_CURRENT = TableSpec(
-    "rsi_current", _EXACT_RSI, key=("ticker", "week_start"), time_column="week_start", grain="quarter"
+    "rsi_current",
+    _EXACT_RSI,
+    key=("ticker", "week_start"),
+    time_column="week_start",
+    grain="quarter",
+    provenance=(optional("avg_gain", "double"), optional("avg_loss", "double")),
 )
 
-RSI_PROVISIONAL = TableSpec("rsi_provisional", (Field("quote_id", "bigint"), *_EXACT_RSI), key=("quote_id",))
+RSI_PROVISIONAL = TableSpec(
+    "rsi_provisional",
+    (Field("quote_id", "bigint"), *_EXACT_RSI),
+    key=("quote_id",),
+    time_column="week_start",
+    grain="week",
+)
 
 CURRENT_SIGNALS = TableSpec("current_signals", TRADING_SIGNALS.fields, key=("ticker",))
 
