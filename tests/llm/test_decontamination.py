@@ -6,6 +6,7 @@ from tests.llm.corpora import bag, corpus, prose, runs_python
 from tickloom.llm import corpus as corpus_module
 from tickloom.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contamination
 from tickloom.llm.plans import benchmark_contamination, read_table
+from tickloom.llm.sieve import sieved
 
 WALK = "{} walks {} {} to the market and then {} walks {} {} back along the river. How far is that in all?"
 QUESTION = WALK.format("Tom", 3, "miles", "Tom", 4, "miles")
@@ -40,6 +41,12 @@ def test_copies_and_consistent_variants_are_found_with_either_join(spark, items,
     assert not runs_python(find_benchmark_items(docs, items))
 
 
+def test_the_sieve_passes_every_key_and_few_strangers(spark):
+    rows = spark.range(300_000).selectExpr("id", "xxhash64(id) AS window")
+    passed = bag(sieved(rows, rows.where("id < 20000"), "window"), "id < 20000")
+    assert passed[True,] == 20_000 and passed[False,] < 100
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark, items):
     very_long = f"{prose(1, 150_000)} {QUESTION}"
     rows = [(1, QUESTION), (1, QUESTION), (1, "ok"), (None, QUESTION), (None, "ok"), (2, None), (3, ""), (4, very_long)]

@@ -1,10 +1,8 @@
 """Run NumPy code over a corpus in Arrow blocks of bounded size, and the array helpers that such code shares."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.session import put_library_on_worker_path
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 # A task's memory follows this, or the length of its longest text, and not the size of its partition.
@@ -88,7 +88,7 @@ def map_batches(
 ) -> DataFrame:
     """Turn each partition's batches into any number of column sets with the names and types of `schema`."""
     output = to_arrow_schema(StructType.fromDDL(schema))
-    _put_library_on_worker_path(rows.sparkSession)
+    put_library_on_worker_path(rows.sparkSession)
     if "text" in rows.columns:
         rows = rows.withColumn("text", F.make_valid_utf8("text"))
     return rows.mapInArrow(lambda batches: (_as_batch(columns, output) for columns in work(batches)), schema)
@@ -105,7 +105,7 @@ def text_function(
     """A column function from a text that is never null to the struct `schema`. Other columns stay in the JVM."""
     struct = StructType.fromDDL(schema)
     output = to_arrow_schema(struct)
-    _put_library_on_worker_path(spark)
+    put_library_on_worker_path(spark)
 
     @F.arrow_udf(struct)
     def apply(texts: pa.Array) -> pa.Array:
@@ -120,10 +120,3 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
-
-
-def _put_library_on_worker_path(spark: SparkSession) -> None:
-    """Let workers on this machine import tickloom when it is run from a folder and not installed."""
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))

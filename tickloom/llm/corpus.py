@@ -10,6 +10,9 @@ KEY = ("doc_id", "text_hash")
 
 BROADCAST_ROWS = 500_000
 
+# Rows of intermediate tables may hold long arrays, and a reader can have a whole row group of them in memory.
+_ROW_GROUP_BYTES = 16 << 20
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,15 +54,20 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     setting = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Count a written table of narrow rows, and tell whether it has at most `BROADCAST_ROWS`."""
+    return table.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a written table of narrow rows, and mark it for broadcast if it has at most `BROADCAST_ROWS`."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """Mark a table for broadcast if it `is_small`."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -6,7 +6,6 @@ number twice, the document must too.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import (
     KEY,
     broadcast_if_small,
+    is_small,
     join_on_key,
     key_columns,
     keyed_rows,
@@ -22,6 +22,7 @@ from tickloom.llm.corpus import (
     whole_text,
 )
 from tickloom.llm.expressions import let, positions
+from tickloom.llm.sieve import sieved
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
@@ -83,14 +84,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     """One row for each document and each item of `benchmark` (item_id, text) that it holds.
 
     The columns are doc_id, text_hash, item_id, matched_tokens, coverage and changed_slots, the number of values that
-    the document has replaced. Repeated rows on either side count once, and null or empty texts match nothing. The
-    benchmark's windows are broadcast if they are few enough, and then only matching windows are shuffled.
+    the document has replaced. Repeated rows on either side count once, and null or empty texts match nothing.
+
+    The corpus is read once, and its windows are not shuffled to be joined. If the benchmark has too many windows to
+    broadcast, a filter of fixed size is broadcast instead, and only the windows that pass it go on to the join.
     """
     items = materialized(_item_windows(benchmark, rule), "benchmark-windows")
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [rule.window]
     texts = keyed_texts(docs).select(*KEY, tokens_of(F.col("text")).alias("tokens"))
-    windows = reduce(DataFrame.unionByName, (_windows(texts, width) for width in widths))
-    hits = windows.join(broadcast_if_small(items), "window")
+    windows = _windows(texts, F.lit(widths)).drop("width")
+    if is_small(items):
+        hits = windows.join(F.broadcast(items), "window")
+    else:
+        hits = sieved(windows, items, "window").join(items, "window")
 
     def gathered(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
@@ -142,14 +148,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = D
     return join_on_key(keyed_rows(docs), broadcast_if_small(found), "left_anti").select("row.*")
 
 
-def _windows(texts: DataFrame, width: int | Column) -> DataFrame:
-    """Replace `tokens` by one row per window: its position `at`, template hash `window` and tokens `fillers`."""
-    template = F.transform("tokens", lambda token: F.xxhash64(canonical(token)))
-    starts = texts.withColumn("template", template).withColumn("at", F.explode(positions(F.size("tokens") - width + 1)))
-    first = F.col("at") + 1
-    return starts.withColumns(
-        {"window": F.xxhash64(F.slice("template", first, width)), "fillers": F.slice("tokens", first, width)}
-    ).drop("tokens", "template")
+def _windows(texts: DataFrame, widths: Column) -> DataFrame:
+    """Replace `tokens` by one row per window: its `width`, position `at`, template hash `window` and `fillers`."""
+    first, width = F.col("at") + 1, F.col("width")
+    return (
+        texts.withColumn("template", F.transform("tokens", lambda token: F.xxhash64(canonical(token))))
+        .withColumn("width", F.explode(widths))
+        .withColumn("at", F.explode(positions(F.size("tokens") - width + 1)))
+        .withColumn("window", F.xxhash64(F.slice("template", first, width)))
+        .withColumn("fillers", F.slice("tokens", first, width))
+        .drop("tokens", "template")
+    )
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
@@ -162,8 +171,9 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         "item_id",
         F.xxhash64(text).alias("item_hash"),
         F.explode(F.array(tokens_of(text), tokens_of(F.lower(text)))).alias("tokens"),
-    ).withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(rule.window))})
+    ).withColumn("item_tokens", F.size("tokens"))
+    own_width = F.array(F.least("item_tokens", F.lit(rule.window)))
     slots = F.transform("fillers", lambda token: F.when(canonical(token).isin(*PLACEHOLDERS), F.lower(token)))
-    windows = _windows(readings, F.col("width")).withColumn("slots", slots).withColumnRenamed("at", "item_at")
+    windows = _windows(readings, own_width).withColumn("slots", slots).withColumnRenamed("at", "item_at")
     words = F.col("width") - F.size(F.array_compact("slots"))
     return windows.where(words >= max(rule.min_words, 1)).drop("fillers").distinct()
