@@ -20,6 +20,7 @@ from tickloom.tables import BAR_COLUMNS, QUOTE_FEED, ddl
 
 EMPTY, UNREADABLE = "empty", "unreadable"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _DECODED = f"{QUOTE_FEED.schema}, path string, {REJECT_REASON} string"
 
 
@@ -81,7 +82,7 @@ def _open_folder(spark: SparkSession, folder: str) -> DataFrame:
     named = tuple(field for field in QUOTE_FEED.fields if field.name in map(str.lower, files.columns))
     if named:
         # Left to infer the types, Spark would read the ticker 007 as the number 7.
-        files = spark.read.format("binaryFile").schema(f"content binary, {ddl(named)}").load(folder)
+        files = spark.read.format("binaryFile").schema(f"{_BINARY_FILE}, {ddl(named)}").load(folder)
     return files.select(_plain("_metadata.file_path"), "content", *(field.name for field in named))
 
 
