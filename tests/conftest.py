@@ -1,9 +1,12 @@
 import os
+import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from tests.awkward import write_awkward_dataset
+from tickloom.jobs import runlog
 from tickloom.session import build_session
 from tickloom.store import Store
 from tickloom.store.folders import OutputFolder
@@ -24,6 +27,20 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def no_long_pauses():
+    """Fail at once where a job would wait minutes for its next attempt."""
+
+    def sleep(seconds):
+        if seconds > 5:
+            pytest.fail(f"a job failed and would be retried in {seconds} seconds")
+        time.sleep(seconds)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runlog, "time", SimpleNamespace(sleep=sleep, monotonic=time.monotonic))
+        yield
+
+
 def dataset(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)

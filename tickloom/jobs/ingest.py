@@ -71,7 +71,7 @@ def ingest_quotes(
             raise NoDataError(f"no quote is dated from {days.first} to {days.last}")
         return result
 
-    return run_logged(store, JOB_NAME, run_date, attempt, lambda result: result.accepted, retries)
+    return run_logged(store, JOB_NAME, run_date, attempt, lambda result: result.accepted, retries, pause)
 
 
 def merge_quotes(

@@ -55,7 +55,6 @@ class Store:
         self.spark = spark
         # The registry holds paths, which must mean the same from any working directory.
         self.root = qualified_path(spark, root)
-        self._published: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
