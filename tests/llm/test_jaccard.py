@@ -7,10 +7,12 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import bag, corpus, edited, prose
 from tickloom.llm import corpus as corpus_module
+from tickloom.llm import token_groups
 from tickloom.llm.components import connected_components
-from tickloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
+from tickloom.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from tickloom.llm.plans import near_duplicate_components
 from tickloom.llm.plans_sql import NEAR_DUPLICATE_COMPONENTS
+from tickloom.llm.similarity import Similarity
 from tickloom.session import small_frame
 
 
@@ -63,6 +65,27 @@ def test_classes_and_link_counts_equal_comparing_all_pairs(spark, monkeypatch, s
     assert bag(near_duplicate_classes(corpus(spark, rows), similarity), "*") == brute_force(rows, similarity)
 
 
+def test_dropping_keeps_exactly_the_first_row_of_each_class(spark):
+    similarity = Similarity(group_sets=8)
+    rows = [(doc_id, text) for doc_id, text in hard_rows() if doc_id not in (None, 5000)]
+    firsts = {(doc_id,): 1 for doc_id, _, component, _ in brute_force(rows, similarity) if doc_id == component}
+    assert bag(drop_near_duplicates(corpus(spark, rows), similarity), "doc_id") == firsts
+
+
+def test_a_cloud_of_close_copies_is_counted_exactly_although_its_groups_never_meet(spark, monkeypatch):
+    meetings, compare = [], token_groups._compare
+
+    def counting(pairs, percent):
+        meetings.append(pairs.count())
+        return compare(pairs, percent)
+
+    monkeypatch.setattr(token_groups, "_compare", counting)
+    docs = corpus(spark, [(n, edited(prose("base", 200), n, 2)) for n in range(2000)])
+    classes = near_duplicate_classes(docs, Similarity(group_sets=16))
+    assert bag(classes, "component_id", "n_links") == {(0, 1999): 2000}
+    assert meetings == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = prose(1), prose(2), prose(3)
     rows = [(7, first), (3, edited(first, 0, 1)), (None, first), (4, second), (4, second), (4, third)]
@@ -78,7 +101,7 @@ def test_an_empty_corpus_has_no_rows(spark):
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     edges = [(n, n + 1) for n in range(100)] + [(1000, n) for n in range(1001, 1100)] + [(7, 6), (2000, 2000)]
-    components = connected_components(small_frame(spark, edges, "left long, right long"))
+    components = connected_components(small_frame(spark, edges, "left long, right long").repartition(8))
     assert sorted(bag(components, "component", "vertex >= 1000").values()) == [100, 101]
     assert len(bag(components, "component")) == 2
 

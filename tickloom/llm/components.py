@@ -1,27 +1,35 @@
 """Connected components of a graph that is too large for one machine."""
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.blocks import Columns, extend_hash, hash_buckets, map_batches
 from tickloom.llm.corpus import materialized
 
+# A task contracts this many Arrow batches of edges at a time, which is a million edges by default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For `edges` (left, right), each (vertex, component), where the component is named by one of its vertices.
 
     A vertex with no edge to another is left out. The method is randomised contraction (Bögeholz et al., 2020): each
-    vertex takes the name that hashes lowest among itself and its neighbours, and edges within one name vanish. The
-    graph shrinks by a constant factor in each pass, even if it is one long chain. Every pass is a written table, and
-    the edges of a hub are reduced before the shuffle.
+    vertex takes the name that hashes lowest among all that any one task connects it to, and edges within one name
+    vanish. The graph shrinks by at least a constant factor in each pass, even if it is one long chain. Every pass is a
+    written table, and the edges of a hub are reduced before the shuffle.
     """
     renamings = []
     edges = edges.select("left", "right").where(F.col("left") != F.col("right"))
     for seed in count():
-        hashed = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("left", "right"))
-        ends = edges.select(F.explode(F.array("left", "right")).alias("vertex"), F.least(*hashed).alias("lowest"))
-        names = materialized(ends.groupBy("vertex").agg(F.min("lowest")["name"].alias("component")), "vertex-names")
+        offers = map_batches(edges, partial(_offer_names, seed=seed), "vertex long, rank long, name long")
+        lowest = F.min(F.struct("rank", "name"))["name"].alias("component")
+        names = materialized(offers.groupBy("vertex").agg(lowest), "vertex-names")
         renamings.append(names)
         for end in ("left", "right"):
             edges = _renamed(edges, end, names)
@@ -35,6 +43,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(left: np.ndarray, right: np.ndarray, vertices: int) -> np.ndarray:
+    """For each vertex from 0 up to `vertices`, the lowest one that the edges from `left` to `right` connect it to."""
+    roots = np.arange(vertices)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _offer_names(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[Columns]:
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(some)
+        vertices, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
+        ranks = hash_buckets(extend_hash(vertices.view(np.uint64), np.uint64(seed << 40)), 63)
+        order = np.argsort(ranks, kind="stable")
+        lowest = order[lowest_connected(*np.argsort(order)[ends].reshape(2, -1), len(vertices))]
+        yield {"vertex": vertices[order], "rank": ranks[lowest], "name": vertices[lowest]}
+
+
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the vertices in `column` by their new `names`, if they have one."""
     names = names.select(F.col("vertex").alias(column), F.col("component").alias("new_name"))

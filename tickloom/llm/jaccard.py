@@ -1,54 +1,25 @@
-"""An exact Jaccard self-join on word shingles, by a token-group matrix (Li, Yu and Koudas, 2021).
+"""An exact Jaccard self-join on word shingles.
 
 1. Documents with the same set of shingles become one set.
 2. A set with too many shingles that no other set has cannot reach the threshold, and is set aside.
-3. The others are partitioned into groups of similar sets, of bounded size. Each group stores the union of its tokens.
-4. Groups meet if they share one of their members' rarest tokens. A set's overlap with a group's union bounds its
-   overlap with every member, and the group is opened only for the sets whose bound reaches the threshold.
-5. Each meeting returns a spanning forest and link counts, never its pairs. The forests are merged into components.
+3. The others are linked through the token-group matrix of `tickloom.llm.token_groups`.
+4. The links are merged into components, which are handed back to the documents.
 
 No step loses a link. Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.blocks import Columns, bounds_of, list_column, map_batches, map_blocks
+from tickloom.llm.blocks import Columns, bounds_of, list_column, map_blocks
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import KEY, broadcast_if_small, join_on_key, keyed_rows, keyed_texts, materialized
 from tickloom.llm.shingles import shingle_sets
-
-_MATRIX_COLUMNS = 8192
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of `width`-word shingles share at least `percent` of their union.
-
-    A group has about `group_sets` sets or `group_tokens` tokens, whichever is less. That changes cost, not results.
-    """
-
-    width: int = 5
-    percent: int = 80
-    group_sets: int = 256
-    group_tokens: int = 1 << 18
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need at least one word, and the threshold must be from 1 to 100 percent")
-
-    def needed_overlap(self, size: Column) -> Column:
-        """The fewest tokens that a set of this size has in common with any set that it links to."""
-        return F.floor((self.percent * size + 99) / 100)
-
-
-DEFAULT_SIMILARITY = Similarity()
+from tickloom.llm.similarity import DEFAULT_SIMILARITY, Similarity
+from tickloom.llm.token_groups import link_sets
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
@@ -57,10 +28,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIM
     `component_id` is the smallest id that links lead to, the row's own included, and is null only if all those ids
     are. `n_links` counts the other rows that it links to, repeats of itself among them. A text with fewer words than
     a shingle is one shingle. A null text, or one without words, has none and links to nothing. Rows that share an id
-    are separate documents.
+    are separate documents. A text is shingled in full however long, and an empty corpus gives no rows.
     """
-    return _classify(docs, similarity).select(
-        "doc_id", F.col("size").alias("n_shingles"), F.col("keeper.doc_id").alias("component_id"), "n_links"
+    return _classify(docs, similarity, count_links=True).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("keeper.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
@@ -70,8 +44,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     Null ids come last. Ties go by a hash of the text and then by the other columns. Texts without words all stay.
     """
     is_keeper = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("text_hash") == F.col("keeper.text_hash"))
-    linked = _classify(docs, similarity).where(F.col("n_links") > 0).groupBy(*KEY, is_keeper.alias("keeps_one")).count()
-    surplus = materialized(linked.where(~F.col("keeps_one") | (F.col("count") > 1)).drop("count"), "surplus")
+    linked = _classify(docs, similarity, count_links=False).where(F.col("keeper").isNotNull())
+    keys = linked.groupBy(*KEY, is_keeper.alias("keeps_one")).count()
+    surplus = materialized(keys.where(~F.col("keeps_one") | (F.col("count") > 1)).drop("count"), "surplus")
     rows = keyed_rows(docs)
     sole = join_on_key(rows, broadcast_if_small(surplus), "left_anti")
     repeated = join_on_key(rows, broadcast_if_small(surplus.where("keeps_one")), "left_semi")
@@ -79,35 +54,35 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     return sole.unionByName(chosen).select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key, `size`, `n_links`, and the key of the first document of its component as `keeper`."""
+def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's key and `size`. If it has links, also `n_links` and `keeper`: the first key of its component."""
     rows = materialized(_signatures(docs, similarity), "shingle-signatures")
     own_key = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
     sets = rows.where(F.col("size") > 0).groupBy("digest", "size").agg(
         F.min("row_id").alias("set_id"), F.count("*").alias("copies"), F.min(own_key).alias("first")
     )
     sets = materialized(sets, "shingle-sets")
-
     suspects = materialized(_suspect_tokens(docs, rows, sets, similarity), "suspect-sets")
-    groups = materialized(_token_groups(suspects, similarity), "token-groups")
-    links = materialized(_link_sets(groups, similarity), "set-links")
+    links = materialized(link_sets(suspects, similarity, count_links), "set-links")
 
     components = connected_components(links.select(F.col("set_id").alias("left"), F.col("root").alias("right")))
     degrees = links.groupBy("set_id").agg(F.sum("linked_rows").alias("linked_rows"))
-    labelled = sets.join(components.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-    labelled = labelled.join(degrees, "set_id", "left").select(
-        "digest",
-        "first",
-        F.coalesce("component", "set_id").alias("component"),
-        (F.col("copies") - 1 + F.coalesce("linked_rows", F.lit(0))).alias("n_links"),
+    labelled = (
+        sets.join(components.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .join(degrees, "set_id", "left")
+        .select(
+            "digest",
+            "first",
+            F.coalesce("component", "set_id").alias("component"),
+            (F.col("copies") - 1 + F.coalesce("linked_rows", F.lit(0))).alias("n_links"),
+        )
     )
-    labelled = materialized(labelled.where(F.col("n_links") > 0), "linked-sets")
 
     # Spark splits the hot keys of a join only between plain tables, so these two are written before they are joined.
+    labelled = materialized(labelled, "linked-sets")
     keepers = materialized(labelled.groupBy("component").agg(F.min("first").alias("keeper")), "keepers")
-    return rows.join(labelled.join(keepers, "component"), "digest", "left").select(
-        *KEY, "size", F.coalesce("keeper", own_key).alias("keeper"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return rows.join(labelled.join(keepers, "component"), "digest", "left").select(*KEY, "size", "keeper", "n_links")
 
 
 def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,142 +129,5 @@ def _suspect_tokens(docs: DataFrame, rows: DataFrame, sets: DataFrame, similarit
     return map_blocks(texts, shingle, "set_id long, copies long, tokens array<long>")
 
 
-def _token_groups(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The token-group matrix, one row per group: (group, members, union, probes).
-
-    A token that only one set has counts in that set's size and is not stored. Two sets that link share one of the
-    rarest tokens of each, its probes. A set is grouped by the lowest of its tokens of typical frequency: that is
-    neither boilerplate nor a private edit, so near copies choose the same one. The token's frequency bounds how many
-    sets can have chosen it, and sets the number of groups over which they are spread.
-    """
-    postings = suspects.select("set_id", F.explode("tokens").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked")
-    ranked = postings.join(materialized(shared, "shared-tokens"), "token").groupBy("set_id").agg(by_rarity)
-    ranked = ranked.join(suspects.select("set_id", "copies", F.size("tokens").alias("size")), "set_id")
-
-    n_probes = (F.size("ranked") - similarity.needed_overlap(F.col("size")) + 1).cast("int")
-    median = F.col("ranked")[(F.size("ranked") / 2).cast("int")].holders
-    typical = F.filter("ranked", lambda entry: entry.holders.between(median / 2, median * 2))
-    anchor = F.array_min(F.transform(typical, lambda e: F.struct(e.token.alias("token"), e.holders.alias("holders"))))
-    size_class = F.pow(2, F.ceil(F.log2("size")))
-    share_of_group = F.greatest(size_class / similarity.group_tokens, F.lit(1 / similarity.group_sets))
-    spread = F.ceil(F.col("anchor.holders") * share_of_group)
-    member = F.struct("set_id", "size", "copies", F.col("ranked.token").alias("tokens"), n_probes.alias("n_probes"))
-    sets = ranked.where(n_probes > 0).withColumn("anchor", anchor).select(
-        F.xxhash64("anchor.token", spread, F.pmod(F.xxhash64("set_id"), spread)).alias("group"),
-        member.alias("set"),
-    )
-
-    tokens = F.flatten("sets.tokens")
-    members = F.struct(
-        *(F.col(f"sets.{name}").alias(name) for name in ("set_id", "size", "copies")),
-        F.transform("sets", lambda member: F.size(member.tokens)).alias("n_tokens"),
-        tokens.alias("tokens"),
-    )
-    probes = F.flatten(F.transform("sets", lambda member: F.slice(member.tokens, 1, member.n_probes)))
-    return sets.groupBy("group").agg(F.collect_list("set").alias("sets")).select(
-        "group",
-        members.alias("members"),
-        F.sort_array(F.array_distinct(tokens)).alias("union"),
-        F.array_distinct(probes).alias("probes"),
-    )
-
-
-def _link_sets(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of (set_id, root, linked_rows): a set that links lead to, and a part of the count of rows linked to."""
-    columns = groups.select("group", F.explode("probes").alias("token"))
-    meetings = (
-        columns.withColumnRenamed("group", "visitor")
-        .join(columns, "token")
-        .where(F.col("visitor") <= F.col("group"))
-        .select("visitor", "group")
-        .distinct()
-        .join(groups.select(F.col("group").alias("visitor"), F.col("members").alias("queries")), "visitor")
-        .join(groups.drop("probes"), "group")
-        .select("queries", "members", "union")
-    )
-
-    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            found = [
-                _meet(_Sets.of(queries), _Sets.of(members), union.values.to_numpy(), similarity.percent)
-                for queries, members, union in zip(*batch.columns)
-            ]
-            yield dict(zip(("set_id", "root", "linked_rows"), np.hstack([_NO_LINKS, *found])))
-
-    links = map_batches(meetings, meet, "set_id long, root long, linked_rows long")
-    return links.groupBy("set_id", "root").agg(F.sum("linked_rows").alias("linked_rows"))
-
-
-_NO_LINKS = np.empty((3, 0), np.int64)
-
-
-@dataclass(frozen=True)
-class _Sets:
-    """The members of a group. `tokens` holds `n_tokens` for each set, end to end."""
-
-    set_id: np.ndarray
-    size: np.ndarray
-    copies: np.ndarray
-    n_tokens: np.ndarray
-    tokens: np.ndarray
-
-    @classmethod
-    def of(cls, members: pa.StructScalar) -> "_Sets":
-        return cls(**{name: column.values.to_numpy() for name, column in members.items()})
-
-    def token_owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.set_id)), self.n_tokens)
-
-
-def _meet(queries: _Sets, members: _Sets, union: np.ndarray, percent: int) -> np.ndarray:
-    """Bound each query's overlap with a group, and compare those that qualify with its members."""
-    columns = np.searchsorted(union, queries.tokens).clip(max=len(union) - 1)
-    held = union[columns] == queries.tokens
-    rows, columns = queries.token_owners()[held], columns[held]
-    bounds = np.bincount(rows, minlength=len(queries.size))
-    qualifies = 100 * bounds >= percent * np.maximum(queries.size, members.size.min(), dtype=np.int64)
-    if not qualifies.any():
-        return _NO_LINKS
-
-    query_cells = (np.cumsum(qualifies) - 1)[rows[qualifies[rows]]], columns[qualifies[rows]]
-    member_cells = members.token_owners(), np.searchsorted(union, members.tokens)
-    overlaps = np.zeros((qualifies.sum(), len(members.size)), np.int64)
-    for first in range(0, len(union), _MATRIX_COLUMNS):
-        window = range(first, min(first + _MATRIX_COLUMNS, len(union)))
-        left, right = (_incidence(*cells, n, window) for cells, n in zip((query_cells, member_cells), overlaps.shape))
-        overlaps += (left @ right.T).astype(np.int64)
-
-    query_ids, query_copies = queries.set_id[qualifies], queries.copies[qualifies]
-    linked = 100 * overlaps >= percent * (queries.size[qualifies, None] - overlaps + members.size)
-    linked &= query_ids[:, None] != members.set_id
-    query_roots, member_roots = _smallest_reachable(linked, query_ids, members.set_id)
-    found = np.stack([query_ids, query_roots, linked @ members.copies])
-    meets_itself = queries.set_id[0] == members.set_id[0]
-    if not meets_itself:
-        found = np.hstack([found, np.stack([members.set_id, member_roots, query_copies @ linked])])
-    return found[:, found[2] > 0]
-
-
-def _incidence(rows: np.ndarray, columns: np.ndarray, n_rows: int, window: range) -> np.ndarray:
-    """Some columns of the matrix that has a 1 at each (row, column)."""
-    inside = (columns >= window.start) & (columns < window.stop)
-    matrix = np.zeros((n_rows, len(window)), np.float32)
-    matrix[rows[inside], columns[inside] - window.start] = 1
-    return matrix
-
-
-def _smallest_reachable(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each row and each column of a link matrix, the smallest id in its connected part."""
-    unlinked = np.iinfo(np.int64).max
-    while True:
-        column_ids = np.minimum(column_ids, np.where(linked, row_ids[:, None], unlinked).min(axis=0))
-        lowered = np.minimum(row_ids, np.where(linked, column_ids, unlinked).min(axis=1))
-        if np.array_equal(lowered, row_ids):
-            return row_ids, column_ids
-        row_ids = lowered
-
-
 def _token_lists(sets: list[np.ndarray]) -> pa.Array:
     return list_column(np.concatenate(sets), bounds_of([len(tokens) for tokens in sets]))

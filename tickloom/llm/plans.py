@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tickloom.llm.chat import DEFAULT_TEMPLATE, format_conversations
 from tickloom.llm.corpus import in_fold
 from tickloom.llm.decontamination import flag_contamination
-from tickloom.llm.jaccard import Similarity, near_duplicate_classes
+from tickloom.llm.jaccard import near_duplicate_classes
 from tickloom.llm.language import fit_language_identifier, identify_language
 from tickloom.llm.lattice import PieceModel
 from tickloom.llm.likelihood import score_likelihood
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality import rate_quality
 from tickloom.llm.secrets import BASE_RULES, scan_secrets
+from tickloom.llm.similarity import Similarity
 from tickloom.llm.substrings import remove_repeated_passages
 from tickloom.llm.tokens import TextEncoder, tokenizer_file
 from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
