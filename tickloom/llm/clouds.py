@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import materialized
 from tickloom.llm.similarity import Similarity
 
+# About this many sets of a family, chosen by hash, vote on its centre.
+_VOTERS = 32
+
 
 def with_clouds(sets: DataFrame, similarity: Similarity, mutual: bool) -> DataFrame:
     """Add `hub` and `cloud_rows` to `sets` (set_id, size, copies, tokens, anchor, holders), or nulls outside a cloud.
@@ -40,12 +43,17 @@ def with_clouds(sets: DataFrame, similarity: Similarity, mutual: bool) -> DataFr
 def _centres(sets: DataFrame) -> DataFrame:
     """For each anchor, the `cloud` that it belongs to and that cloud's `centre`, which is under twice a set's size.
 
-    A cloud forms around an anchor that most of its holders have chosen. The members that lack this token have chosen
-    other tokens of the same centre, which is how they are led back to it.
+    Most members of a cloud have the same anchor. Those that lack this token have chosen other tokens of the same
+    centre, so every anchor is led to the largest family whose centre holds it.
     """
-    ballots = sets.select(F.col("anchor").alias("cloud"), "holders", F.explode("tokens").alias("token"))
-    majority = ballots.groupBy("cloud", "holders", "token").count().where(2 * F.col("count") > F.col("holders"))
-    centres = majority.groupBy("cloud").agg(F.collect_list("token").alias("centre"))
-    claim = F.struct(F.col("token") == F.col("cloud"), "count", "cloud")
-    homes = majority.groupBy(F.col("token").alias("anchor")).agg(F.max(claim)["cloud"].alias("cloud"))
-    return homes.join(sets.select("anchor").distinct(), "anchor").join(centres, "cloud")
+    voters = sets.where(F.pmod(F.xxhash64("set_id"), "holders") < _VOTERS)
+    votes = voters.groupBy(F.col("anchor").alias("cloud")).agg(
+        F.sort_array(F.flatten(F.collect_list("tokens"))).alias("votes"),
+        (F.count("*") / 2).cast("int").alias("half"),
+        F.sum("holders").alias("weight"),
+    )
+    majority = F.filter("votes", lambda token, at: token == F.get("votes", at + F.col("half")))
+    centres = votes.select("cloud", "weight", F.array_distinct(majority).alias("centre"))
+    claims = centres.select(F.struct("weight", "cloud").alias("claim"), F.explode("centre").alias("anchor"))
+    homes = claims.groupBy("anchor").agg(F.max("claim")["cloud"].alias("cloud"))
+    return homes.join(sets.select("anchor").distinct(), "anchor").join(centres.drop("weight"), "cloud")
