@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.chat import DEFAULT_TEMPLATE, format_conversations
+from tickloom.llm.chat import DEFAULT_TEMPLATE, as_events, format_conversations
 from tickloom.llm.corpus import in_fold
 from tickloom.llm.decontamination import flag_contamination
 from tickloom.llm.jaccard import near_duplicate_classes
 from tickloom.llm.language import fit_language_identifier, identify_language
 from tickloom.llm.lattice import PieceModel
 from tickloom.llm.likelihood import score_likelihood
-from tickloom.llm.packing import pack_documents
+from tickloom.llm.packing import build_sequences, pack_documents
 from tickloom.llm.quality import rate_quality
 from tickloom.llm.secrets import BASE_RULES, scan_secrets
 from tickloom.llm.similarity import Similarity
@@ -63,6 +63,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's turns as its loss mask."""
+    return format_conversations(as_events(read_table(spark, sf_dir, "conversations")))
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, and digest the turns and the masked text that can be read back from each conversation."""
     formatted = F.col("formatted")
@@ -124,3 +129,9 @@ def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents"), word_encoder()).drop("text_hash")
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of the packed sequences, padded to 2048."""
+    docs, encoder = read_table(spark, sf_dir, "documents"), word_encoder()
+    return build_sequences(docs, pack_documents(docs, encoder), encoder)
