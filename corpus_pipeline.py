@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns they were given, extra ones included, and an empty corpus passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tickloom.llm.language import fit_language_identifier, keep_identified
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.plans import read_table, word_encoder
 from tickloom.llm.secrets import redact_secrets
+from tickloom.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From a raw corpus to packed training sequences.")
+    parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.dataset).write.parquet(options.output)
