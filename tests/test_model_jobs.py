@@ -139,8 +139,11 @@ def test_a_comparison_records_both_models_and_predicts_only_classes_seen(store,
 
 
 def test_a_challenger_must_beat_both_the_champion_and_the_most_common_class(store, weekly):
-    stump, one_split = ForestSettings(trees=1, max_depth=0), ForestSettings(trees=10, max_depth=1)
-    contests = [retrain(store, weekly, day("2021-12-26"), settings=s) for s in (stump, one_split, SMALL_FOREST, stump)]
+    stump = ForestSettings(trees=1, max_depth=0)
+    hesitant_past = F.expr("if(week_start <= '2021-09-26' AND rsi BETWEEN 30 AND 84, 'NEUTRAL', signal)")
+    mislabelled = weekly.withColumn("signal", hesitant_past)
+    entries = [(weekly, stump), (mislabelled, SMALL_FOREST), (weekly, SMALL_FOREST), (weekly, stump)]
+    contests = [retrain(store, weeks, day("2021-12-26"), settings=settings) for weeks, settings in entries]
     outcomes = [(each.champion_version, each.promoted) for each in contests]
     assert outcomes == [(None, False), (None, True), (2, True), (3, False)]
     assert contests[2].challenger_accuracy == contests[3].champion_accuracy > 0.9
