@@ -76,9 +76,10 @@ def hash_buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into blocks with about `max_bytes` in their `text` column."""
+    """Cut batches between rows into even blocks with about `max_bytes` in their `text` column."""
     for batch in batches:
-        block_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
+        bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy())
+        block_of_row = bounds[:-1] * round(bounds[-1] / max_bytes) // (bounds[-1] + 1)
         cuts = np.flatnonzero(np.diff(block_of_row, prepend=-1))
         yield from (batch.slice(start, stop - start) for start, stop in pairwise([*cuts, batch.num_rows]))
 
@@ -88,10 +89,16 @@ def map_batches(
 ) -> DataFrame:
     """Turn each partition's batches into any number of column sets with the names and types of `schema`."""
     output = to_arrow_schema(StructType.fromDDL(schema))
-    put_library_on_worker_path(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     if "text" in rows.columns:
         rows = rows.withColumn("text", F.make_valid_utf8("text"))
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, output) for columns in work(batches)), schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, output) for columns in work(batches))
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -105,7 +112,7 @@ def text_function(
     """A column function from a text that is never null to the struct `schema`. Other columns stay in the JVM."""
     struct = StructType.fromDDL(schema)
     output = to_arrow_schema(struct)
-    put_library_on_worker_path(spark)
+    _prepare_workers(spark)
 
     @F.arrow_udf(struct)
     def apply(texts: pa.Array) -> pa.Array:
@@ -120,3 +127,9 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have the session send workers one block at a time. Every batch is held several times over outside the heap."""
+    put_library_on_worker_path(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES)
