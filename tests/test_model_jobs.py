@@ -172,7 +172,7 @@ def test_a_failed_fit_keeps_its_parameters_and_registers_nothing(store, weekly):
     (run,) = run_summaries(store[TRAINING_RUNS].read(), store[MODEL_VERSIONS].read()).collect()
     assert (run.status, run.n_estimators, run.test_accuracy, run.version) == ("FAILED", 10, None, None)
     assert run.train_size + run.test_size == labelled_examples(weekly).count()
-    assert recorded_param(store, run.run_id, "partitions") == "8" and not store[RUN_METRICS].exists()
+    assert recorded_param(store, run.run_id, "partitions") == "4" and not store[RUN_METRICS].exists()
 
 
 def test_training_gives_the_same_model_on_a_cluster_of_another_size(store, trained, weekly, set_conf, monkeypatch):

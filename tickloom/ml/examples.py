@@ -18,7 +18,7 @@ from tickloom.session import cached, checkpointed
 log = logging.getLogger(__name__)
 
 SEED = 42
-PARTITIONS = 8
+PARTITIONS = 4
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
 
