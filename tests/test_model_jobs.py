@@ -14,7 +14,7 @@ from tests.builders import day, frame, rows_of, sunday, week
 from tests.compare import assert_same_rows
 from tickloom.errors import ModelNotFoundError, ModelReadError, NoDataError
 from tickloom.jobs.full_run import run_all
-from tickloom.jobs.promotion import retrain
+from tickloom.jobs.promotion import due_contests, retrain
 from tickloom.jobs.scoring import score_weeks
 from tickloom.jobs.training import compare_with_boosting, train_model, tune_forest
 from tickloom.ml.boosting import BoostingSettings
@@ -151,6 +151,13 @@ def test_a_challenger_must_beat_both_the_champion_and_the_most_common_class(stor
     assert stages == [(1, "Staging"), (2, "Archived"), (3, "Production"), (4, "Staging")]
 
 
+def test_no_contest_is_due_before_there_are_enough_examples_to_train_on(spark, store):
+    weeks = frame(spark, RSI_WEEKLY, [week("A", sunday(n), rsi=50, signal="NEUTRAL") for n in range(28)])
+    assert due_contests(weeks) == [sunday(27)] and due_contests(weeks.limit(0)) == []
+    contest = retrain(store, weeks, sunday(27), settings=SMALL_FOREST)
+    assert (contest.contest_rows, contest.challenger_accuracy, contest.promoted) == (13, 1, False)
+
+
 def test_a_champion_that_cannot_be_read_keeps_its_place(store, trained, weekly, monkeypatch):
     register_run(store, trained.run, "Production")
     monkeypatch.setattr(PipelineModel, "load", Mock(side_effect=ValueError("the store timed out")))
