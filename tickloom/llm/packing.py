@@ -8,6 +8,7 @@ import heapq
 import math
 import zlib
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -72,8 +73,7 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, capacity: int = SEQUEN
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    pieces = map_blocks(keyed_texts(docs), lambda block: _cut(block, encoder, capacity), _PIECE)
-    pieces = materialized(pieces, "pieces")
+    pieces = materialized(_pieces(keyed_texts(docs), encoder, capacity, _PIECE), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     slot_schema = "slot_length long, first_rank long, packs long, per_pack long, first_sequence long, first_offset long"
     slots = small_frame(docs.sparkSession, _slots(shortest_pack_first(histogram, capacity)), slot_schema)
@@ -97,7 +97,7 @@ def build_sequences(
     should stop.
     """
     texts = keyed_texts(docs).dropDuplicates(list(KEY))
-    ids = map_blocks(texts, lambda block: _cut(block, encoder, capacity), f"{_PIECE}, ids array<int>").alias("cut")
+    ids = _pieces(texts, encoder, capacity, f"{_PIECE}, ids array<int>").alias("cut")
     same_piece = [F.col(f"placed.{name}").eqNullSafe(F.col(f"cut.{name}")) for name in (*KEY, "start", "ids_crc32")]
     found = F.coalesce("ids", F.raise_error("the pieces were placed for other texts, another encoder or capacity"))
     sequences = (
@@ -115,6 +115,12 @@ def build_sequences(
     )
 
 
+def _pieces(texts: DataFrame, encoder: TextEncoder, capacity: int, schema: str) -> DataFrame:
+    """As a broadcast, the encoder stays in a worker from task to task, and is freed when other work arrives."""
+    shared = texts.sparkSession.sparkContext.broadcast(replace(encoder))
+    return map_blocks(texts, lambda block: _cut(block, shared.value, capacity), schema)
+
+
 def _cut(block: pa.RecordBatch, encoder: TextEncoder, capacity: int) -> Columns:
     ids, bounds = encoder.encode(block["text"])
     doc_tokens = np.diff(bounds)

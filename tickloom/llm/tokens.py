@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -13,7 +13,7 @@ from tickloom.llm.blocks import bounds_of, ranges, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, none of them longer than this.
+# An encoder remembers the ids of this many words, none of them longer than this.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_LENGTH = 24
 
@@ -42,45 +42,41 @@ class TextEncoder:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text's."""
         if self.by_word:
             words = split_words(texts)
-            table, bounds = _joined(_encode_words(self.path, words.vocabulary.to_numpy(zero_copy_only=False)))
+            table, bounds = _joined(self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False)))
             lengths = np.diff(bounds)[words.ids]
             ids, bounds = table[ranges(bounds[words.ids], lengths)], bounds_of(lengths)[words.bounds]
         else:
-            ids, bounds = _joined(_encode(self.path, texts.to_pylist()))
+            ids, bounds = _joined(self._encode(texts.to_pylist()))
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@cache
-def _remembered(path: str) -> dict[str, bytes]:
-    return {}
-
-
-def _encode(path: str, texts: list[str]) -> list[bytes]:
-    encode = _tokenizer(path).encode_batch_fast
-    groups = (encode(list(group), add_special_tokens=False) for group in batched(texts, 1024))
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for group in groups for encoding in group]
-
-
-def _encode_words(path: str, words: np.ndarray) -> list[bytes]:
-    remembered = _remembered(path)
-    encoded = list(map(remembered.get, words))
-    missing = [at for at, ids in enumerate(encoded) if ids is None]
-    new_words = words[missing].tolist()
-    for at, word, ids in zip(missing, new_words, _encode(path, new_words)):
-        encoded[at] = ids
-        if len(remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-            remembered[word] = ids
-    return encoded
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _remembered(self) -> dict[str, bytes]:
+        return {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encode = self._tokenizer.encode_batch_fast
+        groups = (encode(list(group), add_special_tokens=False) for group in batched(texts, 1024))
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for group in groups for encoding in group]
+
+    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+        remembered = self._remembered
+        encoded = list(map(remembered.get, words))
+        missing = [at for at, ids in enumerate(encoded) if ids is None]
+        new_words = words[missing].tolist()
+        for at, word, ids in zip(missing, new_words, self._encode(new_words)):
+            encoded[at] = ids
+            if len(remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+                remembered[word] = ids
+        return encoded
 
 
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
