@@ -83,5 +83,11 @@ def test_nulls_ties_repeats_and_long_conversations_have_defined_digests(spark):
     assert found == {expected(None, odd): 1, expected(2, many): 1}
 
 
+def test_finished_turns_are_numbered_folded_and_rendered_in_one_shuffle(spark, capsys):
+    turns = spark.range(100).selectExpr("id DIV 4 AS conv_id", "id % 4 AS turn", "'user' AS role", "'hi' AS text")
+    format_conversations(as_events(turns)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_log_has_no_rows(spark):
     assert format_conversations(corpus(spark, [], EVENTS)).collect() == []

@@ -17,6 +17,8 @@ from tickloom.llm.expressions import running
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
+TURNS_PER_PART = 256
+
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
@@ -73,10 +75,12 @@ DEFAULT_TEMPLATE = ChatTemplate()
 def as_events(turns: DataFrame) -> DataFrame:
     """A table of finished turns (conv_id, turn, role, text) as a log with one `message` event for every row.
 
-    Rows with the same turn number, even identical ones, become separate messages in the order of role and text.
+    Rows with the same turn number, even identical ones, become separate messages in the order of role and text. The
+    log is laid out by conversation part, so that folding and rendering it need no further shuffle.
     """
-    ties = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
-    return turns.select("conv_id", "turn", "role", "text").withColumns(
+    part = _part(TURNS_PER_PART)
+    ties = Window.partitionBy("conv_id", part, "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    return turns.select("conv_id", "turn", "role", "text").repartition("conv_id", part).withColumns(
         {"message_id": F.row_number().over(ties), "seq": F.lit(0), "kind": F.lit(MESSAGE)}
     )
 
@@ -89,33 +93,14 @@ def fold_events(events: DataFrame) -> DataFrame:
     null kind is ignored. A null `seq` is the earliest. At equal `seq`, the greatest (kind, text) sets the message and
     the deltas follow it in the order of their texts. The role is the last one given. Null roles and texts are empty.
     """
-    seq = F.coalesce(F.col("seq").cast("long"), F.lit(_EARLIEST)).alias("seq")
-    text = F.coalesce("text", F.lit("")).alias("text")
-    is_delta = F.col("kind") == DELTA
-    logs = (
-        events.where(F.col("kind").isin(*KINDS))
-        .groupBy("conv_id", "turn", "message_id")
-        .agg(
-            F.max(F.when(~is_delta, F.struct(seq, "kind", text))).alias("version"),
-            F.sort_array(F.collect_set(F.when(is_delta, F.struct(seq, text)))).alias("deltas"),
-            F.max(F.when(F.col("role").isNotNull(), F.struct(seq, "role"))).alias("speaker"),
-        )
-    )
-    streamed = F.filter("deltas", lambda delta: delta.seq >= F.coalesce("version.seq", F.lit(_EARLIEST)))
-    return logs.where(~F.col("version.kind").eqNullSafe(DELETE)).select(
-        "conv_id",
-        "turn",
-        "message_id",
-        F.coalesce("speaker.role", F.lit("")).alias("role"),
-        F.concat_ws("", "version.text", streamed["text"]).alias("text"),
-    )
+    return _fold(events, "conv_id", "turn", "message_id")
 
 
 def format_conversations(
     events: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_role: str = "assistant",
-    turns_per_part: int = 256,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Fold a log and render it, as (conv_id, part, formatted, loss_spans).
 
@@ -133,8 +118,8 @@ def format_conversations(
         text.alias("body"),
         (F.col("role") == trained_role).alias("trained"),
     )
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LATEST)).alias("part")
-    parts = fold_events(events).groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    messages = _fold(events.withColumn("part", _part(turns_per_part)), "conv_id", "part", "turn", "message_id")
+    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def loss_span(turn: Column, turn_end: Column) -> Column:
         end = turn_end - len(template.turn_end)
@@ -150,6 +135,31 @@ def format_conversations(
     )
 
 
+def _fold(events: DataFrame, *keys: str) -> DataFrame:
+    seq = F.coalesce(F.col("seq").cast("long"), F.lit(_EARLIEST)).alias("seq")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    is_delta = F.col("kind") == DELTA
+    logs = (
+        events.where(F.col("kind").isin(*KINDS))
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(~is_delta, F.struct(seq, "kind", text))).alias("version"),
+            F.sort_array(F.collect_set(F.when(is_delta, F.struct(seq, text)))).alias("deltas"),
+            F.max(F.when(F.col("role").isNotNull(), F.struct(seq, "role"))).alias("speaker"),
+        )
+    )
+    streamed = F.filter("deltas", lambda delta: delta.seq >= F.coalesce("version.seq", F.lit(_EARLIEST)))
+    return logs.where(~F.col("version.kind").eqNullSafe(DELETE)).select(
+        *keys,
+        F.coalesce("speaker.role", F.lit("")).alias("role"),
+        F.concat_ws("", "version.text", streamed["text"]).alias("text"),
+    )
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LATEST))
+
+
 def _quoted(literal: str) -> str:
     """A Java pattern that matches exactly `literal`."""
     return "".join(rf"\x{{{ord(character):x}}}" for character in literal)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.chat import DEFAULT_TEMPLATE, as_events, format_conversations
-from tickloom.llm.corpus import in_fold
+from tickloom.llm.corpus import broadcast_if_small, in_fold, materialized
 from tickloom.llm.decontamination import flag_contamination
 from tickloom.llm.jaccard import near_duplicate_classes
 from tickloom.llm.language import fit_language_identifier, identify_language
@@ -69,23 +69,16 @@ def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conversation_digests(events: DataFrame) -> DataFrame:
-    """Format a chat log, and digest the turns and the masked text that can be read back from each conversation."""
-    formatted = F.col("formatted")
-    parts = format_conversations(events).withColumn("turns", DEFAULT_TEMPLATE.parse(formatted))
-    transcript = F.array_join(F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
-    masked = F.array_join(DEFAULT_TEMPLATE.masked_texts(formatted, F.col("loss_spans")), "")
+    """Format a chat log, and digest the turns and the masked text that can be read back from each conversation.
 
-    def digest(text: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("part", text)))[text], ""), 256)
-
-    read_back = parts.withColumns({"transcript": transcript, "masked": masked})
-    return read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("transcript").alias("turns_sha256"),
-        F.sum(F.length("masked")).alias("loss_chars"),
-        digest("masked").alias("loss_sha256"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
+    A digest needs its whole text in one place, so a conversation of several parts is formatted again and joined up.
+    """
+    by_part = materialized(_digests(events, "conv_id", "part"), "part-digests")
+    several = by_part.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > 1)
+    long_ones = broadcast_if_small(materialized(several.select("long_id"), "long-conversations"))
+    is_long = F.col("conv_id").eqNullSafe(long_ones.long_id)
+    rejoined = _digests(events.join(long_ones, is_long, "left_semi"), "conv_id")
+    return by_part.join(long_ones, is_long, "left_anti").drop("part").union(rejoined)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,3 +128,22 @@ def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the packed sequences, padded to 2048."""
     docs, encoder = read_table(spark, sf_dir, "documents"), word_encoder()
     return build_sequences(docs, pack_documents(docs, encoder), encoder)
+
+
+def _digests(events: DataFrame, *keys: str) -> DataFrame:
+    formatted = F.col("formatted")
+    parts = format_conversations(events).withColumn("turns", DEFAULT_TEMPLATE.parse(formatted))
+    transcript = F.array_join(F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
+    masked = F.array_join(DEFAULT_TEMPLATE.masked_texts(formatted, F.col("loss_spans")), "")
+
+    def digest(text: str) -> Column:
+        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("part", text)))[text], ""), 256)
+
+    read_back = parts.withColumns({"transcript": transcript, "masked": masked})
+    return read_back.groupBy(*keys).agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("transcript").alias("turns_sha256"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        digest("masked").alias("loss_sha256"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
