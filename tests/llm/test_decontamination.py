@@ -41,6 +41,27 @@ def test_copies_and_consistent_variants_are_found_with_either_join(spark, items,
     assert not runs_python(find_benchmark_items(docs, items))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_copies_of_items_with_few_plain_words_are_found_whole(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus_module, "BROADCAST_ROWS", broadcast_rows)
+    sizes = {
+        "Tom ran 3 miles on Monday, 5 miles on Tuesday and 7 miles on Friday. How many miles did Tom run?": 21,
+        "Find the median of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39 and 42.": 16,
+        "Did Anna Weiß, Omar Haddad, Li Wei or Maria Costa visit New York?": 13,
+        "Who wrote Pride and Prejudice?": 5,
+        "define osmosis": 2,
+        "17 * 23": 2,
+    }
+    items = spark.createDataFrame(list(enumerate([*sizes, "", "?", None])), "item_id long, text string")
+    copies = [(n, spelt(text)) for n, text in enumerate(sizes) for spelt in (str, str.lower, str.upper)]
+    others = ["Who wrote Romeo and Juliet?", "Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10 and 11.", "17 * 24"]
+    passages = [*copies, *((-1, text) for text in others)]
+    docs = corpus(spark, [(n, f"{prose(n)} {passage} {prose(-n)}") for n, passage in passages])
+    found = bag(find_benchmark_items(docs, items), "doc_id", "item_id", "matched_tokens", "coverage", "changed_slots")
+    assert found == {(n, n, size, 1.0, 0): len({t, t.lower(), t.upper()}) for n, (t, size) in enumerate(sizes.items())}
+    assert bag(drop_contaminated(docs, items), "doc_id") == {(-1,): len(others)}
+
+
 def test_the_sieve_passes_every_key_and_few_strangers(spark):
     rows = spark.range(300_000).selectExpr("id", "xxhash64(id) AS window")
     passed = bag(sieved(rows, rows.where("id < 20000"), "window"), "id < 20000")

@@ -2,7 +2,7 @@
 
 Both sides are reduced to templates, in which those three are typed placeholders. Windows of the templates are hashed
 and joined. A match counts only if the document fills the item's slots consistently: where the item uses one name or
-number twice, the document must too.
+number twice, the document must too. A window that is mostly placeholders is joined by its literal tokens instead.
 """
 
 from dataclasses import dataclass
@@ -49,8 +49,11 @@ class MatchRule:
     """When a document is taken to hold an item.
 
     Windows have `window` tokens, or all of a shorter item. One with fewer than `min_words` tokens that are not
-    placeholders says too little to be used. Windows that match at the same offset form an alignment, whose consistency
-    is the number of the item's distinct slot values over the number of distinct (item value, document value) pairs.
+    placeholders says too little as a template, so it has no slots and matches the same tokens only, in any case. A
+    verbatim copy thus covers its whole item, however short.
+
+    Windows that match at the same offset form an alignment, whose consistency is the number of the item's distinct
+    slot values over the number of distinct (item value, document value) pairs.
     The consistent alignments must together cover `min_tokens` of the item's tokens, or `min_coverage` of them.
     """
 
@@ -90,9 +93,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     broadcast, a filter of fixed size is broadcast instead, and only the windows that pass it go on to the join.
     """
     items = materialized(_item_windows(benchmark, rule), "benchmark-windows")
-    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [rule.window]
+    shapes = sorted(items.select("width", "literal").distinct().collect()) or [(rule.window, False)]
     texts = keyed_texts(docs).select(*KEY, tokens_of(F.col("text")).alias("tokens"))
-    windows = _windows(texts, F.lit(widths)).drop("width")
+    windows = _windows(texts, shapes).drop("width", "literal")
     if is_small(items):
         hits = windows.join(F.broadcast(items), "window")
     else:
@@ -148,21 +151,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = D
     return join_on_key(keyed_rows(docs), broadcast_if_small(found), "left_anti").select("row.*")
 
 
-def _windows(texts: DataFrame, widths: Column) -> DataFrame:
-    """Replace `tokens` by one row per window: its `width`, position `at`, template hash `window` and `fillers`."""
-    first, width = F.col("at") + 1, F.col("width")
+def _windows(texts: DataFrame, shapes: list[tuple[Column | int, bool]]) -> DataFrame:
+    """Replace `tokens` by a row per window of each shape (`width`, `literal`): position `at`, hash `window`, `fillers`.
+
+    The hash is that of the lower-cased tokens if the window is literal, and otherwise that of their template.
+    """
+    first, width, literal = F.col("at") + 1, F.col("width"), F.col("literal")
+    each_shape = (F.struct(F.lit(size).alias("width"), F.lit(exact).alias("literal")) for size, exact in shapes)
+    hashes = F.when(literal, F.slice("spelling", first, width)).otherwise(F.slice("template", first, width))
     return (
         texts.withColumn("template", F.transform("tokens", lambda token: F.xxhash64(canonical(token))))
-        .withColumn("width", F.explode(widths))
+        .withColumn("spelling", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
+        .select("*", F.inline(F.array(*each_shape)))
         .withColumn("at", F.explode(positions(F.size("tokens") - width + 1)))
-        .withColumn("window", F.xxhash64(F.slice("template", first, width)))
+        .withColumn("window", F.xxhash64(literal, hashes))
         .withColumn("fillers", F.slice("tokens", first, width))
-        .drop("tokens", "template")
+        .drop("tokens", "template", "spelling")
     )
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The usable windows of every item, with `slots`: the value under each placeholder, and null under each word.
+    """All windows of every item, with `slots`: the value under each placeholder, and null under each literal token.
 
     An item is also read in lower case, where it has no names, to match copies that are all in one case.
     """
@@ -172,8 +181,14 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         F.xxhash64(text).alias("item_hash"),
         F.explode(F.array(tokens_of(text), tokens_of(F.lower(text)))).alias("tokens"),
     ).withColumn("item_tokens", F.size("tokens"))
-    own_width = F.array(F.least("item_tokens", F.lit(rule.window)))
+    own_width = F.least("item_tokens", F.lit(rule.window))
     slots = F.transform("fillers", lambda token: F.when(canonical(token).isin(*PLACEHOLDERS), F.lower(token)))
-    windows = _windows(readings, own_width).withColumn("slots", slots).withColumnRenamed("at", "item_at")
+    windows = _windows(readings, [(own_width, False), (own_width, True)]).withColumn("slots", slots)
     words = F.col("width") - F.size(F.array_compact("slots"))
-    return windows.where(words >= max(rule.min_words, 1)).drop("fillers").distinct()
+    return (
+        windows.where((F.col("width") > 0) & (F.col("literal") == (words < max(rule.min_words, 1))))
+        .withColumn("slots", F.transform("slots", lambda slot: F.when(~F.col("literal"), slot)))
+        .withColumnRenamed("at", "item_at")
+        .drop("fillers")
+        .distinct()
+    )
