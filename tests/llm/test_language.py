@@ -59,6 +59,17 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     assert identify_language(nothing, fit_language_identifier(nothing)).collect() == []
 
 
+def test_the_rarest_of_hundreds_of_languages_is_learnt(spark):
+    # The numbered language labels are made up for the test.
+    common = [(n, prose(n, 20), f"x{n // 2}") for n in range(420)]
+    rare = [(-1, prose(1, 200, "ru"), "ru"), (-2, prose(2, 200, "de"), "de")]
+    model = fit_language_identifier(corpus(spark, common + rare, LABELLED))
+    unseen = corpus(spark, [(1, prose(3, 50, "ru")), (2, prose(4, 50, "de"))])
+    assert len(model.languages) == 212
+    assert bag(identify_language(unseen, model), "doc_id", "lang_pred") == {(1, "ru"): 1, (2, "de"): 1}
+    assert keep_identified(unseen, model).count() == 2
+
+
 def test_held_out_accuracy(spark, medium_data):
     judged = language_predictions(spark, medium_data).join(read_table(spark, medium_data, "documents"), "doc_id")
     verdicts = bag(judged.where("held_out"), "lang = lang_pred")

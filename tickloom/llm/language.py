@@ -97,26 +97,31 @@ class LanguageIdentifier:
         return np.column_stack([scores, unknown]).astype(np.float32).take(ids, axis=0)
 
 
-def fit_language_identifier(docs: DataFrame, max_languages: int = 200) -> LanguageIdentifier:
-    """Learn from the `text` and `lang` of all rows whose `lang` is one of the `max_languages` most frequent.
+def fit_language_identifier(docs: DataFrame) -> LanguageIdentifier:
+    """Learn every language that labels a row, from the `text` and `lang` of all rows.
 
     A null or `und` label teaches nothing, and with no other the model knows no language. Each task sums its n-grams
     into a fixed number of buckets, so the model's size depends only on the number of languages.
     """
     labelled = docs.select("lang", whole_text().alias("text")).where(F.col("lang") != UNDETERMINED)
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = tuple(row.lang for row in sizes.collect())
     counts = np.zeros((_BUCKETS + SCRIPT_CODES, len(languages)))
     if languages:
         index = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("language")
-        examples = labelled.where(F.col("lang").isin(*languages)).select(index, "text")
+        examples = labelled.select(index, "text")
         partial = map_batches(examples, _count_features, "language int, feature int, count double")
         totals = partial.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
         counts[totals["feature"].to_numpy(), totals["language"].to_numpy()] = totals["count"].to_numpy()
 
-    ngrams, scripts = (part / np.maximum(part.sum(axis=0), 1) for part in np.split(counts, [_BUCKETS]))
+    # The counts take a megabyte per language, so they are turned into probabilities in place.
+    ngrams, scripts = np.split(counts, [_BUCKETS])
+    for part in (ngrams, scripts):
+        part /= np.maximum(part.sum(axis=0), 1)
     background = ngrams.sum(axis=1, keepdims=True) / max(len(languages), 1) + 1 / _BUCKETS
-    log_probs = np.log(0.99 * ngrams + 0.005 * background).astype(np.float32)
+    ngrams *= 0.99
+    ngrams += 0.005 * background
+    log_probs = np.log(ngrams, out=ngrams).astype(np.float32)
     return LanguageIdentifier(languages, log_probs, scripts >= _MIN_SCRIPT_SHARE)
 
 
