@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import corpus, prose
+from tickloom.llm import lattice as lattice_module
 from tickloom.llm.lattice import PieceModel
 from tickloom.llm.likelihood import score_likelihood
 from tickloom.llm.plans import likelihood_scores
@@ -47,6 +48,23 @@ def test_expected_counts_average_over_all_segmentations():
     assert counts[:-1] == pytest.approx([expected[piece] for piece in PIECES])
 
 
+@pytest.mark.parametrize("segment_bytes", [1, 2, 3, 5])
+def test_the_size_of_a_segment_changes_no_result(monkeypatch, segment_bytes):
+    words, weights = pa.array(WORDS), np.arange(1, len(WORDS) + 1)
+    log_probs, counts = MODEL.word_log_probs(words), MODEL.expected_counts(words, weights)
+    monkeypatch.setattr(lattice_module, "SEGMENT_BYTES", segment_bytes)
+    assert MODEL.word_log_probs(words) == pytest.approx(log_probs)
+    assert MODEL.expected_counts(words, weights) == pytest.approx(counts)
+
+
+def test_a_long_word_loses_no_segmentation():
+    # No piece holds "z" and another byte, so each repeat adds the same to the log probability and to the counts.
+    repeats = 5000
+    words = pa.array(["zabab" * n for n in (1, 2, repeats)])
+    for one, two, many in (MODEL.word_log_probs(words), [MODEL.expected_counts(words, only) for only in np.eye(3)]):
+        assert many == pytest.approx(one + (repeats - 1) * (two - one), rel=1e-9)
+
+
 def test_a_word_of_a_million_letters_does_not_underflow():
     (log_prob,) = MODEL.word_log_probs(pa.array(["z" * 10**6]))
     assert log_prob == pytest.approx(math.log(CHANCES[b" "]) + 10**6 * math.log(CHANCES[b"z"]))

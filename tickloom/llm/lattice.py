@@ -1,5 +1,6 @@
 """A unigram model over subword pieces, which sums a word's probability over every way of cutting it into pieces."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -11,9 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tickloom.llm.blocks import bounds_of, owners_of, ranges
+from tickloom.llm.blocks import bounds_of, owners_of
 
-# No piece crosses a multiple of this many bytes within a word, which bounds the recursion on text without spaces.
+# Words of up to this many bytes are one segment each, and are swept together. A longer word is swept alone, holding the
+# edges of one segment at a time. Those reach back into the segments before, so no segmentation is lost.
 SEGMENT_BYTES = 4096
 _LATTICE_BYTES = 1 << 18
 
@@ -26,12 +28,13 @@ class PieceModel:
     """Natural-log probabilities of the pieces, with that of the end of a text last, and a byte trie of the pieces.
 
     Trie node `i + 1` is reached by `branches[i]`, which is 256 times its parent plus a byte. `piece_at` is the piece
-    that ends at each node, or -1. A word is spelt with a space before it.
+    that ends at each node, or -1, and no piece has over `longest` bytes. A word is spelt with a space before it.
     """
 
     log_probs: np.ndarray
     branches: pd.Index
     piece_at: np.ndarray
+    longest: int
 
     @classmethod
     def from_weights(cls, weights: Mapping[bytes, float]) -> "PieceModel":
@@ -48,7 +51,7 @@ class PieceModel:
         piece_at = np.full(len(nodes) + 1, -1)
         piece_at[last_nodes] = np.arange(len(weights))
         masses = np.array([*weights.values(), smallest])
-        return cls(np.log(masses / masses.sum()), pd.Index(list(nodes)), piece_at)
+        return cls(np.log(masses / masses.sum()), pd.Index(list(nodes)), piece_at, max(map(len, weights)))
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "PieceModel":
@@ -77,7 +80,9 @@ class PieceModel:
         """The natural log of each word's marginal probability."""
         totals = np.zeros(len(words))
         for lattice in self._lattices(words):
-            np.add.at(totals, lattice.words, lattice.forward()[lattice.last_nodes])
+            totals[lattice.words] = lattice.forward()[lattice.last_nodes]
+        for word, data in _long_words(words):
+            totals[word] = self._long_forward(data)[-1]
         return totals
 
     def expected_counts(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -88,21 +93,67 @@ class PieceModel:
             through = forward[lattice.sources] + lattice.log_probs + lattice.backward()[lattice.targets]
             posterior = np.exp(through - forward[lattice.last_nodes][lattice.segments])
             counts += np.bincount(lattice.pieces, posterior * weights[lattice.words][lattice.segments], len(counts))
+        for word, data in _long_words(words):
+            counts += weights[word] * self._long_counts(data)
         return counts
 
+    def _long_forward(self, data: np.ndarray) -> np.ndarray:
+        """For each position in one word, the log of the summed probabilities of all paths from its start."""
+        forward = np.full(len(data) + 1, -np.inf)
+        forward[0] = 0
+        totals = memoryview(forward)
+        for first in range(0, len(data), SEGMENT_BYTES):
+            starts, ends, pieces = self._edges_into_segment(data, first)
+            for start, end, log_prob in zip(starts.tolist(), ends.tolist(), self.log_probs[pieces].tolist()):
+                high, low = totals[start] + log_prob, totals[end]
+                if high < low:
+                    high, low = low, high
+                totals[end] = high + math.log1p(math.exp(low - high)) if low > -math.inf else high
+        return forward
+
+    def _long_counts(self, data: np.ndarray) -> np.ndarray:
+        """One word's expected piece counts. From the end back, each position's chance is shared among its edges."""
+        forward, counts, reached = self._long_forward(data), np.zeros(len(self.log_probs)), np.zeros(len(data) + 1)
+        reached[-1] = 1
+        chances = memoryview(reached)
+        for first in reversed(range(0, len(data), SEGMENT_BYTES)):
+            starts, ends, pieces = (values[::-1] for values in self._edges_into_segment(data, first))
+            shares = np.exp(forward[starts] + self.log_probs[pieces] - forward[ends])
+            # Making each position's shares sum to 1 keeps rounding errors from building up along the word.
+            shares /= np.bincount(ends - first, shares)[ends - first]
+            for start, end, share in zip(starts.tolist(), ends.tolist(), shares.tolist()):
+                chances[start] += chances[end] * share
+            np.add.at(counts, pieces, reached[ends] * shares)
+        return counts
+
+    def _edges_into_segment(self, data: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        """The edges of one word whose last byte is in the segment that begins at `first`, ordered by their ends."""
+        origin = max(first - self.longest + 1, 0)
+        stretch = data[origin : first + SEGMENT_BYTES]
+        starts, ends, pieces = self._edges(stretch, np.array([0, len(stretch)]))
+        order = np.argsort(ends, kind="stable")
+        order = order[origin + ends[order] > first]
+        return origin + starts[order], origin + ends[order], pieces[order]
+
     def _lattices(self, words: pa.Array) -> Iterator["_Lattice"]:
-        data = np.frombuffer(" ".join(["", *words.to_numpy(zero_copy_only=False)]).encode(), np.uint8)
-        sizes = pc.binary_length(words).to_numpy() + 1
-        parts = -(-sizes // SEGMENT_BYTES)
-        word = np.repeat(np.arange(len(words)), parts)
-        bounds = np.append(bounds_of(sizes)[word] + SEGMENT_BYTES * ranges(0, parts), len(data))
+        """The lattices of the words that fit in one segment."""
+        sizes = _spelt_sizes(words)
+        short = np.flatnonzero(sizes <= SEGMENT_BYTES)
+        data, bounds = _spelt(words.take(short)), bounds_of(sizes[short])
         cuts = np.flatnonzero(np.diff(bounds[:-1] // _LATTICE_BYTES, prepend=-1))
-        for first, stop in pairwise([*cuts, len(word)]):
+        for first, stop in pairwise([*cuts, len(short)]):
             own = bounds[first : stop + 1]
-            yield self._lattice(data[own[0] : own[-1]], own - own[0], word[first:stop])
+            yield self._lattice(data[own[0] : own[-1]], own - own[0], short[first:stop])
 
     def _lattice(self, data: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> "_Lattice":
-        """Walk down the trie from every byte at once, and note an edge wherever a piece ends."""
+        starts, ends, pieces = self._edges(data, bounds)
+        segments = owners_of(bounds)[starts]
+        node_bounds = bounds + np.arange(len(bounds))
+        sources, targets = starts + segments, ends + segments
+        return _Lattice(words, node_bounds, segments, sources, targets, pieces, self.log_probs[pieces])
+
+    def _edges(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Walk down the trie from every byte at once, and note an edge (start, end, piece) wherever a piece ends."""
         segment_of = owners_of(bounds)
         starts, nodes, length, edges = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
         while len(starts):
@@ -113,11 +164,21 @@ class PieceModel:
             edges.append((found, found + length, pieces[pieces >= 0]))
             goes_on = (nodes > 0) & (starts + length < bounds[segment_of[starts] + 1])
             starts, nodes = starts[goes_on], nodes[goes_on]
-        starts, ends, pieces = map(np.concatenate, zip(*edges))
-        segments = segment_of[starts]
-        node_bounds = bounds + np.arange(len(bounds))
-        sources, targets = starts + segments, ends + segments
-        return _Lattice(words, node_bounds, segments, sources, targets, pieces, self.log_probs[pieces])
+        return tuple(map(np.concatenate, zip(*edges)))
+
+
+def _spelt(words: pa.Array) -> np.ndarray:
+    return np.frombuffer(" ".join(["", *words.to_numpy(zero_copy_only=False)]).encode(), np.uint8)
+
+
+def _spelt_sizes(words: pa.Array) -> np.ndarray:
+    return pc.binary_length(words).to_numpy() + 1
+
+
+def _long_words(words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """The index and the bytes of each word that does not fit in one segment."""
+    for word in np.flatnonzero(_spelt_sizes(words) > SEGMENT_BYTES).tolist():
+        yield word, _spelt(words.slice(word, 1))
 
 
 @dataclass(frozen=True)
