@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.errors import NoDataError
@@ -18,6 +18,8 @@ from tickloom.operators.features import FEATURES
 
 ALGORITHM = "RandomForest"
 
+PARTITIONS_SETTING = "spark.tickloom.forest.partitions"
+
 SCORE_COLUMNS = ("predicted_signal", *PROBABILITY_COLUMNS.values(), "confidence")
 
 # A lost executor replays at most this many levels of tree growing.
@@ -59,6 +61,18 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
+def session_forest(spark: SparkSession) -> ForestSettings:
+    """The default forest, in as many partitions as the session's `PARTITIONS_SETTING` names, if it is set.
+
+    Raises:
+        ValueError: if the setting is not a positive whole number.
+    """
+    value = spark.conf.get(PARTITIONS_SETTING, str(PARTITIONS))
+    if not value.isdecimal() or int(value) < 1:
+        raise ValueError(f"{PARTITIONS_SETTING} must be a positive whole number, not {value!r}")
+    return replace(DEFAULT_FOREST, partitions=int(value))
+
+
 def fit_forest(
     rows: DataFrame,
     settings: ForestSettings = DEFAULT_FOREST,
