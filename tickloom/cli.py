@@ -156,7 +156,7 @@ _RULE = (
 )
 _LOOKBACK = _argument("--lookback", type=_days_or_all, default=LOOKBACK_DAYS, metavar="DAYS|all")
 _PAUSE = _argument("--retry-pause", type=_seconds, default=RETRY_PAUSE, metavar="SECONDS", help="default: 5 minutes")
-_PARTITIONS = _argument("--partitions", type=int, default=DEFAULT_FOREST.partitions, help="one per 250,000 examples")
+_PARTITIONS = _argument("--partitions", type=int, default=DEFAULT_FOREST.partitions, help="the least to fit in")
 _FOREST = (
     _argument("--trees", type=int, default=DEFAULT_FOREST.trees),
     _argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth),
