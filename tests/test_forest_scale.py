@@ -43,3 +43,10 @@ def first_fit(monkeypatch):
 
 def test_feature_elimination_gets_more_tasks_for_more_examples(spark, data, first_fit):
     assert first_fit(learning.feature_elimination, spark, data)[1] == 12
+
+
+@pytest.mark.parametrize(("limit", "cached"), [(287, False), (288, True)])
+def test_only_a_small_fit_stores_a_node_id_per_row_and_tree(spark, data, first_fit, monkeypatch, limit, cached):
+    monkeypatch.setattr("tickloom.ml.forest._MAX_ROWS_WITH_NODE_CACHE", limit, raising=False)
+    estimator, _ = first_fit(learning.scoring_job, spark, data)
+    assert estimator.getCacheNodeIds() == cached
