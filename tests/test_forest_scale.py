@@ -1,8 +1,12 @@
 """What a task holds while trees grow stays bounded as the examples grow. All tickers and prices are made up."""
 
+import time
+from threading import Lock
+
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.builders import arrow_table, plain_signal, sunday, week
 from tickloom.ml import examples
@@ -41,6 +45,32 @@ def first_fit(monkeypatch):
     return reach
 
 
+@pytest.fixture
+def overlaps(monkeypatch):
+    """How many fits were running as each began, on a cluster that one fit fills. Each grows only a stump."""
+    running, counts, lock = set(), [], Lock()
+
+    def watch(kind, trees):
+        fit = kind.fit
+
+        def counted(estimator, rows):
+            with lock:
+                running.add(estimator.uid)
+                counts.append(len(running))
+            time.sleep(0.1)
+            model = fit(estimator.setParams(maxDepth=1, **{trees: 1}), rows)
+            running.remove(estimator.uid)
+            return model
+
+        monkeypatch.setattr(kind, "fit", counted)
+
+    watch(RandomForestClassifier, "numTrees")
+    watch(GBTClassifier, "maxIter")
+    monkeypatch.setattr(examples, "_MAX_ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    return counts
+
+
 def test_feature_elimination_gets_more_tasks_for_more_examples(spark, data, first_fit):
     assert first_fit(learning.feature_elimination, spark, data)[1] == 12
 
@@ -50,3 +80,14 @@ def test_only_a_small_fit_stores_a_node_id_per_row_and_tree(spark, data, first_f
     monkeypatch.setattr("tickloom.ml.forest._MAX_ROWS_WITH_NODE_CACHE", limit, raising=False)
     estimator, _ = first_fit(learning.scoring_job, spark, data)
     assert estimator.getCacheNodeIds() == cached
+
+
+def test_folds_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps):
+    folds = learning.forest_cross_validation(spark, data).collect()
+    assert overlaps == [1] * 5 and sum(fold.fold_rows for fold in folds) == 288
+
+
+@pytest.mark.parametrize(("size", "fits"), [(0, 6), (1_000, 6), (1_000_000, 3), (50_000_000, 1)])
+def test_fits_share_the_cluster_only_while_there_is_room(spark, monkeypatch, size, fits):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    assert examples.fits_at_once(spark, size) == fits
