@@ -91,3 +91,8 @@ def test_folds_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps):
 def test_fits_share_the_cluster_only_while_there_is_room(spark, monkeypatch, size, fits):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
     assert examples.fits_at_once(spark, size) == fits
+
+
+def test_a_large_model_is_not_fitted_beside_its_folds(spark, data, overlaps):
+    metrics = dict(learning.training_job(spark, data).collect())
+    assert overlaps == [1] * 6 and metrics["train_size"] == 288 and "cv_mean_accuracy" in metrics
