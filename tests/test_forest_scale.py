@@ -6,11 +6,15 @@ from threading import Lock
 import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.builders import arrow_table, plain_signal, sunday, week
+from tickloom.jobs.training import train_model
 from tickloom.ml import examples
+from tickloom.ml.forest import ForestSettings
 from tickloom.plans import learning
+from tickloom.sources.datasets import read_table
 from tickloom.tables import RSI_WEEKLY
 
 
@@ -96,3 +100,9 @@ def test_fits_share_the_cluster_only_while_there_is_room(spark, monkeypatch, siz
 def test_a_large_model_is_not_fitted_beside_its_folds(spark, data, overlaps):
     metrics = dict(learning.training_job(spark, data).collect())
     assert overlaps == [1] * 6 and metrics["train_size"] == 288 and "cv_mean_accuracy" in metrics
+
+
+def test_a_large_run_whose_fit_fails_begins_no_other(spark, store, data, overlaps):
+    with pytest.raises(IllegalArgumentException):
+        train_model(store, read_table(spark, data, RSI_WEEKLY), settings=ForestSettings(bins=1))
+    assert overlaps == [1]
