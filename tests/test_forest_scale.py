@@ -106,3 +106,7 @@ def test_a_large_run_whose_fit_fails_begins_no_other(spark, store, data, overlap
     with pytest.raises(IllegalArgumentException):
         train_model(store, read_table(spark, data, RSI_WEEKLY), settings=ForestSettings(bins=1))
     assert overlaps == [1]
+
+
+def test_quarters_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps):
+    assert learning.walk_forward_forecast(spark, data).count() == 170 and overlaps == [1, 1]
