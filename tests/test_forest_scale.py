@@ -110,3 +110,7 @@ def test_a_large_run_whose_fit_fails_begins_no_other(spark, store, data, overlap
 
 def test_quarters_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps):
     assert learning.walk_forward_forecast(spark, data).count() == 170 and overlaps == [1, 1]
+
+
+def test_versions_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps):
+    assert learning.pinned_model_rescore(spark, data).count() == 360 and overlaps == [1, 1]
