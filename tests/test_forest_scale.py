@@ -114,3 +114,7 @@ def test_quarters_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps
 
 def test_versions_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps):
     assert learning.pinned_model_rescore(spark, data).count() == 360 and overlaps == [1, 1]
+
+
+def test_ranking_features_gets_more_tasks_for_more_examples(spark, data, first_fit):
+    assert first_fit(learning.forest_feature_importance, spark, data)[1] == 12
