@@ -118,3 +118,7 @@ def test_versions_that_fill_the_cluster_are_fitted_in_turn(spark, data, overlaps
 
 def test_ranking_features_gets_more_tasks_for_more_examples(spark, data, first_fit):
     assert first_fit(learning.forest_feature_importance, spark, data)[1] == 12
+
+
+def test_holdout_scoring_gets_more_tasks_for_more_examples(spark, data, first_fit):
+    assert first_fit(learning.forest_holdout_scores, spark, data)[1] == 12
