@@ -122,3 +122,7 @@ def test_ranking_features_gets_more_tasks_for_more_examples(spark, data, first_f
 
 def test_holdout_scoring_gets_more_tasks_for_more_examples(spark, data, first_fit):
     assert first_fit(learning.forest_holdout_scores, spark, data)[1] == 12
+
+
+def test_a_large_forest_and_its_rival_boosters_are_fitted_in_turn(spark, data, overlaps):
+    assert learning.boosted_model_comparison(spark, data).count() == 360 and overlaps == [1] * 4

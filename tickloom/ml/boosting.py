@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.ml.examples import SEED, balanced_weight, class_sizes
+from tickloom.ml.examples import SEED, balanced_weight, class_sizes, fits_at_once
 from tickloom.operators.features import FEATURES
 from tickloom.session import run_concurrently
 
@@ -65,7 +65,7 @@ class BoostedModel:
 def fit_boosted(
     rows: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, features: Sequence[str] = FEATURES
 ) -> BoostedModel:
-    """Fit a booster for each class in `rows`, side by side, with balanced class weights."""
+    """Fit a booster for each class in `rows`, side by side while there is room, with balanced class weights."""
     sizes = class_sizes(rows)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
     weighted = assembler.transform(rows).select("_vector", "signal", balanced_weight(sizes).alias("_weight"))
@@ -83,4 +83,6 @@ def fit_boosted(
         model = booster.fit(weighted.withColumn("label", (F.col("signal") == signal).cast("double")))
         return model.setRawPredictionCol(f"_margin_{signal}").setProbabilityCol("").setPredictionCol("")
 
-    return BoostedModel(assembler, dict(zip(sizes, run_concurrently(rows.sparkSession, fit, sizes))))
+    spark = rows.sparkSession
+    boosters = run_concurrently(spark, fit, sizes, fits_at_once(spark, sum(sizes.values())))
+    return BoostedModel(assembler, dict(zip(sizes, boosters)))
