@@ -126,3 +126,7 @@ def test_holdout_scoring_gets_more_tasks_for_more_examples(spark, data, first_fi
 
 def test_a_large_forest_and_its_rival_boosters_are_fitted_in_turn(spark, data, overlaps):
     assert learning.boosted_model_comparison(spark, data).count() == 360 and overlaps == [1] * 4
+
+
+def test_a_grid_that_fills_the_cluster_is_fitted_in_turn(spark, data, overlaps):
+    assert learning.forest_grid_search(spark, data).count() == 4 and overlaps == [1] * 21
