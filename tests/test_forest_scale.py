@@ -130,3 +130,8 @@ def test_a_large_forest_and_its_rival_boosters_are_fitted_in_turn(spark, data, o
 
 def test_a_grid_that_fills_the_cluster_is_fitted_in_turn(spark, data, overlaps):
     assert learning.forest_grid_search(spark, data).count() == 4 and overlaps == [1] * 21
+
+
+def test_training_on_the_past_gets_as_many_tasks_as_those_weeks_need(spark, store, data, first_fit):
+    past = read_table(spark, data, RSI_WEEKLY).where("week_start < '2021-01-01'")
+    assert first_fit(train_model, store, past)[1] == 6
