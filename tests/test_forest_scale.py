@@ -9,13 +9,14 @@ from pyspark import SparkContext
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from tests.builders import arrow_table, plain_signal, sunday, week
+from tests.builders import arrow_table, frame, plain_signal, quote, sunday, week
+from tickloom.jobs.full_run import run_all
 from tickloom.jobs.training import train_model
 from tickloom.ml import examples
 from tickloom.ml.forest import ForestSettings
 from tickloom.plans import learning
 from tickloom.sources.datasets import read_table
-from tickloom.tables import RSI_WEEKLY
+from tickloom.tables import QUOTE_FEED, RSI_WEEKLY
 
 
 class FitReached(BaseException):
@@ -135,3 +136,8 @@ def test_a_grid_that_fills_the_cluster_is_fitted_in_turn(spark, data, overlaps):
 def test_training_on_the_past_gets_as_many_tasks_as_those_weeks_need(spark, store, data, first_fit):
     past = read_table(spark, data, RSI_WEEKLY).where("week_start < '2021-01-01'")
     assert first_fit(train_model, store, past)[1] == 6
+
+
+def test_the_full_run_gets_more_tasks_for_more_quotes(spark, store, first_fit):
+    quotes = [quote(100 * t + n, f"T{t}", sunday(n), 10 + n % 3) for t in range(21) for n in range(40, 51)]
+    assert first_fit(run_all, store, frame(spark, QUOTE_FEED, quotes), None, sunday(52))[1] == 7
