@@ -74,6 +74,20 @@ def test_only_a_hot_bar_is_sliced_and_its_revisions_are_all_counted(spark):
     assert rows_of(quote_revisions(feed).where("ticker = 'HOT'"), "deliveries", "revisions") == [(30_000, 2_999)]
 
 
+def test_a_longer_feed_has_its_revisions_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.reports.quality._DELIVERIES_PER_TASK", 200, raising=False)
+    feed = spark.range(4_000).selectExpr(
+        "id AS quote_id",
+        "string(id % 2000) AS ticker",
+        "DATE '2022-01-03' AS date",
+        "double(id) AS close",
+        "TIMESTAMP_NTZ '2022-01-04' AS fetched_at",
+    )
+    revisions = quote_revisions(feed.union(feed))
+    assert rows_of(revisions, "deliveries", "revisions") == [(2, 1)] * 2_000
+    assert revisions.rdd.getNumPartitions() >= 40
+
+
 def test_a_ticker_table_is_broadcast_only_below_the_limit(log, lookup, shuffled_joins, capsys):
     repeated = lookup.union(lookup)
     for limit, broadcast in [(100_000, True), (10_000, False)]:

@@ -26,10 +26,13 @@ from tickloom.tables import (
 )
 
 _BAR = ["ticker", "date"]
+_DELIVERY = ["quote_id", "close", "fetched_on"]
 
 # 2**14 registers put a distinct count's standard error at 0.8%.
 _SKETCH_BITS = 14
 
+_DELIVERIES_PER_TASK = 500_000
+
 
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """The holes within each ticker's history, in weekdays and in whole weeks. Holidays count as missing."""
@@ -72,7 +75,11 @@ def quote_revisions(feed: DataFrame, slices: int | None = None) -> DataFrame:
     One bar may be delivered any number of times, so its deliveries are never put in one task. They are summed
     up within slices of the arrival order, and the slices' summaries are then chained. Only hot bars are sliced,
     unless a number of `slices` for all is given.
+
+    The number of tasks follows the number of rows. Deliveries compress so well that tasks sized by their shuffled
+    bytes would take many times that much memory to sort and aggregate.
     """
+    tasks = max(feed.sparkSession.sparkContext.defaultParallelism, feed.count() // _DELIVERIES_PER_TASK)
     usable = feed.dropna(subset=_BAR).where(finite(F.col("close")).isNotNull())
     deliveries = usable.select(*_BAR, "quote_id", "close", F.col("fetched_at").cast("date").alias("fetched_on"))
     if slices:
@@ -80,13 +87,18 @@ def quote_revisions(feed: DataFrame, slices: int | None = None) -> DataFrame:
     else:
         deliveries = with_hot_key_slices(deliveries, _BAR, F.col("quote_id"))
 
-    in_slice = Window.partitionBy(*_BAR, SLICE).orderBy("quote_id")
+    # Without a hot bar the slice is a constant. Spark drops that from a window's keys, and would shuffle once more.
+    placed = deliveries.withColumn("_place", F.hash(*_BAR, SLICE)).repartition(tasks, "_place")
+    in_slice = Window.partitionBy("_place", *_BAR, SLICE).orderBy(*_DELIVERY)
+    steps = {
+        "repeated": F.struct(*_DELIVERY).eqNullSafe(F.lag(F.struct(*_DELIVERY)).over(in_slice)),
+        "revised": F.col("close") != F.lag("close").over(in_slice),
+    }
     summaries = (
-        deliveries.distinct()
-        .withColumn("revised", F.col("close") != F.lag("close").over(in_slice))
-        .groupBy(*_BAR, SLICE)
+        placed.withColumns(steps)
+        .groupBy("_place", *_BAR, SLICE)
         .agg(
-            F.count("*").alias("deliveries"),
+            F.count_if(~F.col("repeated")).alias("deliveries"),
             F.count_if("revised").alias("revisions"),
             F.min_by("close", "quote_id").alias("first_close"),
             F.max_by("close", "quote_id").alias("last_close"),
@@ -99,7 +111,8 @@ def quote_revisions(feed: DataFrame, slices: int | None = None) -> DataFrame:
     opens_revised = F.col("first_close") != F.lag("last_close").over(Window.partitionBy(*_BAR).orderBy(SLICE))
     set_on = F.coalesce("revised_on", F.when(F.coalesce("opens_revised", F.lit(True)), F.col("opened_on")))
     return (
-        summaries.withColumn("opens_revised", opens_revised)
+        summaries.repartition(tasks, *_BAR)
+        .withColumn("opens_revised", opens_revised)
         .groupBy(*_BAR)
         .agg(
             F.sum("deliveries").alias("deliveries"),
