@@ -59,8 +59,9 @@ def refresh_weeks(store: Store, touched: DataFrame, rule: RsiRule = DEFAULT_RULE
     """
     with cached(touched.select("ticker", week_ending("date").alias("week_start")).distinct()) as weeks:
         ends = weeks.withColumn("date", F.explode(F.array(F.date_sub("week_start", 6), "week_start")))
-        bars = store[MARKET_DATA].read_partitions_of(ends).withColumn("week_start", week_ending("date"))
-        fresh = weekly_closes(bars.join(weeks, list(RSI_CURRENT.key), "left_semi"))
+        # Rolled up before the join, a week's bars cross the shuffle as one row.
+        stored = weekly_closes(store[MARKET_DATA].read_partitions_of(ends))
+        fresh = stored.join(weeks, list(RSI_CURRENT.key), "left_semi")
 
         since = weeks.groupBy("ticker").agg(F.min("week_start").alias("since"))
         known = store[RSI_CURRENT].read_buckets_of(weeks).drop("rsi", "signal").join(since, "ticker")

@@ -87,9 +87,9 @@ class Store:
         `checked` is read up to three times. Cache it if it takes more than a Parquet scan, which is quicker to repeat.
         """
         table, valid = self[spec], F.col(REJECT_REASON).isNull()
-        good, bad, partitions = checked.agg(
-            F.count_if(valid), F.count_if(~valid), F.collect_set(F.when(valid, table.partition()))
-        ).first()
+        sizes = dict(checked.groupBy(F.when(valid, table.partition())).count().collect())
+        bad = sizes.pop(None, 0)
+        good, partitions = sum(sizes.values()), list(sizes)
         log.info("%s: %d rows are valid and %d are not", spec.name, good, bad)
         if bad:
             problems = [*problems, (spec.name, rejected(checked))]

@@ -230,7 +230,8 @@ def _bucket(buckets: int) -> Column:
 
 def _distinct(rows: DataFrame, partition: Column) -> list[str]:
     """Partition or bucket names, of which the calendar and the layout bound the number."""
-    return rows.agg(F.collect_set(partition)).first()[0]
+    # As a grouping key the name is compiled, whereas `collect_set` would interpret it for every row.
+    return [name for (name,) in rows.select(partition).distinct().collect()]
 
 
 def _compact_id(place: Column) -> Column:
