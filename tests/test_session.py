@@ -1,8 +1,9 @@
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
-from tickloom.session import cached, checkpointed, run_concurrently, scratch_folder, shared_folder
+from tickloom.session import cached, checkpointed, run_concurrently, run_overlapping, scratch_folder, shared_folder
 
 
 def session_on(master, folder=None):
@@ -46,3 +47,22 @@ def test_concurrent_work_keeps_its_order_and_passes_on_errors(spark):
     assert run_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, lambda number: 1 // number, [1, 0])
+
+
+def test_overlapping_work_ends_in_order_and_stops_at_a_failure(spark):
+    begun, ended, first_two = [], [], Barrier(2, timeout=30)
+
+    def work(number, wait):
+        begun.append(number)
+        if number > 0:
+            first_two.wait()
+        if wait:
+            wait()
+        ended.append(6 // number)
+        return -number
+
+    assert run_overlapping(spark, work, [], 2) == []
+    assert run_overlapping(spark, work, [3, 2, -6], 2) == [-3, -2, 6] and ended == [2, 3, -1]
+    with pytest.raises(ZeroDivisionError):
+        run_overlapping(spark, work, [6, 1, 0, -1, -2], 2)
+    assert ended[3:] == [1, 6] and -2 not in begun
